@@ -1,0 +1,21 @@
+"""Broadcast a join side only behind a measured size bound.
+
+``broadcast_if_small`` counts the rows of a side (one cheap job over an
+already-reduced table) and hints a broadcast only when the count is within
+the bound; otherwise the join stays a shuffle join, where adaptive execution
+still splits skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a broadcast side may hold; a few narrow columns each.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

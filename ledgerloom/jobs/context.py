@@ -26,12 +26,13 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, ingested_before: dt.datetime | None = None,
-                 ingested_until: dt.datetime | None = None):
+                 ingested_until: dt.datetime | None = None, ingested_from: dt.datetime | None = None):
         self.spark = prepare(spark)
         self.root = root
         self.tables = Tables(spark, root)
         self.ingested_before = ingested_before
         self.ingested_until = ingested_until
+        self.ingested_from = ingested_from
 
     def raw(self, name: str) -> DataFrame:
         df = getattr(self.tables, name)
@@ -39,6 +40,8 @@ class Warehouse:
             df = df.where(F.col("_ingested_at") < F.lit(self.ingested_before).cast("timestamp"))
         if self.ingested_until is not None:
             df = df.where(F.col("_ingested_at") <= F.lit(self.ingested_until).cast("timestamp"))
+        if self.ingested_from is not None:
+            df = df.where(F.col("_ingested_at") >= F.lit(self.ingested_from).cast("timestamp"))
         return df
 
     # silver

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import close_open_interval, scd_version_key
 from ledgerloom.operators.dedup import latest_per_key
-from ledgerloom.operators.sizing import broadcast_if_small
 
 RUN_DAY = "_run_day"
 
@@ -96,7 +95,8 @@ def check_history(
     """
     rows = _with_run_day(typed.where(F.col(key).isNotNull()), ingested_col)
     per_day = latest_per_key(rows, [key, RUN_DAY], [ingested_col], drop_null_keys=False)
-    runs = broadcast_if_small(run_times(typed, ingested_col))
+    # One row per UTC day of landing: bounded by the calendar, not the data.
+    runs = F.broadcast(run_times(typed, ingested_col))
     w = Window.partitionBy(key).orderBy(RUN_DAY)
     staged = per_day.join(runs, RUN_DAY).select(
         "*", *[F.lag(c).over(w).alias("_prev_" + c) for c in tracked_cols], F.row_number().over(w).alias("_n")
@@ -118,8 +118,9 @@ def presence_history(
     a returning key opens a new version at the run where it reappears.
     """
     runs = run_times(typed, ingested_col)
-    runs = runs.withColumn("_seq", F.row_number().over(Window.orderBy(RUN_DAY)))
-    runs = broadcast_if_small(runs)
+    # One row per UTC day of landing (bounded by the calendar), so a single
+    # ordered window numbers the runs and the table is broadcast.
+    runs = F.broadcast(runs.withColumn("_seq", F.row_number().over(Window.orderBy(RUN_DAY))))
     rows = _with_run_day(typed.where(F.col(key).isNotNull()), ingested_col)
     per_day = latest_per_key(rows, [key, RUN_DAY], [ingested_col], drop_null_keys=False).join(runs, RUN_DAY)
     w = Window.partitionBy(key).orderBy("_seq")
@@ -139,7 +140,7 @@ def presence_history(
         F.max("_seq").alias("_last_seq"),
     )
     ends = runs.select((F.col("_seq") - 1).alias("_last_seq"), F.col("_run_at").alias("valid_to"))
-    closed = versions.join(broadcast_if_small(ends), "_last_seq", "left")
+    closed = versions.join(F.broadcast(ends), "_last_seq", "left")
     return closed.select(
         key,
         *[F.col("_first." + c).alias(c) for c in attr_cols],

@@ -17,7 +17,6 @@ from pyspark.sql.types import (
 
 from ledgerloom.functions.columns import day_date, day_start, safe_rate
 from ledgerloom.operators.asof import point_in_time_join
-from ledgerloom.operators.sizing import broadcast_if_small
 
 FACT_SCHEMA = StructType(
     [
@@ -69,9 +68,14 @@ def resolve_wallet_and_customer(
 
 
 def lookup_type1(events: DataFrame, dim: DataFrame, key: str, cols: dict[str, str]) -> DataFrame:
-    """Left join to a small current-state dimension, broadcast after a size check."""
+    """Left join to a current-state dimension.
+
+    No hint is given: the planner broadcasts the side when its estimated
+    size is under the broadcast threshold, and adaptive execution re-checks
+    the measured size after the shuffle, so a dimension that outgrows the
+    threshold falls back to a sort-merge join instead of overloading memory.
+    """
     d = dim.select(F.col(key).alias("_d_key"), *[F.col(c).alias(o) for c, o in cols.items()])
-    d = broadcast_if_small(d)
     return events.join(d, F.col(key) == F.col("_d_key"), "left").drop("_d_key")
 
 
@@ -97,7 +101,6 @@ def fact_transactions(
 def mart_daily_transaction_summary(fact: DataFrame, dim_merchant: DataFrame) -> DataFrame:
     """Daily totals by as-was merchant category, city and currency; NULL is a group."""
     m = dim_merchant.select(F.col("merchant_sk").alias("_m_sk"), "merchant_category")
-    m = broadcast_if_small(m)
     joined = fact.join(m, F.col("merchant_sk") == F.col("_m_sk"), "left")
     agg = joined.groupBy(
         day_start("transaction_timestamp").alias("transaction_date"),
@@ -119,7 +122,6 @@ def mart_daily_transaction_summary(fact: DataFrame, dim_merchant: DataFrame) ->
 def customer_totals(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Lifetime totals per customer id over all versions (inner join on the key)."""
     d = dim_customers.select(F.col("customer_sk").alias("_c_sk"), "customer_id")
-    d = broadcast_if_small(d)
     j = fact.join(d, F.col("customer_sk") == F.col("_c_sk"), "inner")
     return j.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("_n"),
@@ -165,7 +167,6 @@ def mart_customer_summary(fact: DataFrame, dim_customers: DataFrame) -> DataFram
 def current_wallet_totals(fact: DataFrame, dim_wallet: DataFrame) -> DataFrame:
     """Current wallets with lifetime count and amount over every version; zero when none."""
     d = dim_wallet.select(F.col("wallet_sk").alias("_w_sk"), "wallet_id")
-    d = broadcast_if_small(d)
     totals = (
         fact.where(F.col("wallet_sk").isNotNull())
         .join(d, F.col("wallet_sk") == F.col("_w_sk"), "inner")

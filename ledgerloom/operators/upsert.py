@@ -69,9 +69,13 @@ def upsert_table(
         spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(f'`{c}` {types[c]}' for c in new_cols)})")
         target = spark.table(table)
     touched = touched_partitions(target, source, keys, partition_col).checkpoint()
-    in_touched = target.join(touched, partition_col, "left_semi")
+    in_touched = _semi_null_safe(target, touched, partition_col)
     content = upsert(in_touched, source, keys, check_keys=False).select(*target.columns).checkpoint()
-    emptied = [r[0] for r in touched.join(content.select(partition_col).distinct(), partition_col, "left_anti").collect()]
+    present = content.select(F.col(partition_col).alias("_p")).distinct()
+    emptied = [
+        r[0]
+        for r in touched.join(present, touched[partition_col].eqNullSafe(present["_p"]), "left_anti").collect()
+    ]
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
@@ -83,6 +87,12 @@ def upsert_table(
     return emptied
 
 
+def _semi_null_safe(df: DataFrame, values: DataFrame, col: str) -> DataFrame:
+    """Rows of ``df`` whose ``col`` is among ``values`` (NULL matches NULL)."""
+    v = values.select(F.col(col).alias("_v"))
+    return df.join(v, df[col].eqNullSafe(v["_v"]), "left_semi")
+
+
 def _sql_literal(v) -> str:
     if v is None:
         return "NULL"

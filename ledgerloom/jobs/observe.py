@@ -17,6 +17,25 @@ KEY_TABLES = {
 }
 
 
+# Reconciliation per load in SQL, over the landed load_counts table.
+RECONCILIATION_SQL = """
+SELECT run_id, table_name, source_system, max(checked_at) AS checked_at,
+       sum(extracted_count) AS extracted_count, sum(written_count) AS written_count,
+       sum(quarantined_count) AS quarantined_count,
+       sum(extracted_count) - (sum(written_count) + sum(quarantined_count)) AS unexplained_gap,
+       sum(extracted_count) - (sum(written_count) + sum(quarantined_count)) = 0 AS matched
+FROM load_counts
+GROUP BY run_id, table_name, source_system
+"""
+
+# Quarantined row count and latest time per run and table, in SQL.
+QUARANTINE_SUMMARY_SQL = """
+SELECT run_id, table_name, count(*) AS quarantined_row_count, max(quarantined_at) AS last_quarantined_at
+FROM quarantine_log
+GROUP BY run_id, table_name
+"""
+
+
 def reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return observe.reconcile(Warehouse(spark, root).raw("load_counts"))
 

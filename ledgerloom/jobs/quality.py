@@ -58,6 +58,16 @@ def fact_not_null(spark: SparkSession, root: str) -> DataFrame:
     return checks.not_null(fact, list(FACT_NOT_NULL), "transaction_id", FACT_NOT_NULL)
 
 
+# Transaction ids repeated within one landed batch, in SQL.
+BATCH_DUPLICATE_IDS_SQL = """
+SELECT source_system, batch_id, transaction_id, count(*) AS occurrences
+FROM raw_transactions
+WHERE transaction_id IS NOT NULL
+GROUP BY source_system, batch_id, transaction_id
+HAVING count(*) > 1
+"""
+
+
 def batch_duplicate_ids(spark: SparkSession, root: str) -> DataFrame:
     """Transaction ids landed more than once within one batch."""
     raw = Warehouse(spark, root).raw("raw_transactions")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.plans import gold, history, silver
-from ledgerloom.session import prepare
+from ledgerloom.session import prepare, scratch_path
 from ledgerloom.sources.tables import Tables
 
 
@@ -112,15 +112,30 @@ class Warehouse:
         return history.customer_windows(self.customer_history)
 
     # gold
+    def materialize(self, df: DataFrame) -> DataFrame:
+        """Write a frame read several times once, as Parquet in the shared checkpoint folder.
+
+        Unlike an RDD checkpoint this computes the frame once, and later reads
+        prune columns and push filters into the files.
+        """
+        path = scratch_path(self.spark, "stage")
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
     def fact_for(self, transactions: DataFrame) -> DataFrame:
-        """Resolve staged transactions into fact rows against this warehouse's dimensions."""
+        """Resolve staged transactions into fact rows against this warehouse's dimensions.
+
+        The staged rows are materialised once: every point-in-time lookup
+        reads their key days as well as the rows themselves.
+        """
         return gold.fact_transactions(
-            transactions,
+            self.materialize(transactions),
             self.wallet_windows,
             self.customer_windows,
             self.merchant_history,
             self.dim_device,
             self.dim_payment_method,
+            materialize=self.materialize,
         )
 
     @cached_property

@@ -71,16 +71,20 @@ def point_in_time_join(
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
     max_broadcast_rows: int | None = None,
+    event_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Left as-of join; ``payload`` maps version columns to output names.
 
     Versions of one key must not overlap (histories guarantee it), so each
     event row matches at most one version and the row count is preserved.
+    ``event_keys`` may supply the (``event_key``, ``event_time``) pairs from a
+    cheaper, already materialised frame than ``events`` itself.
     """
     ev = events.withColumn("_ev_day", F.date_trunc("day", event_time))
+    src = event_keys if event_keys is not None else events
     event_days = (
-        ev.where(F.col(event_key).isNotNull() & F.col(event_time).isNotNull())
-        .select(F.col(event_key).alias("_k"), F.col("_ev_day").alias("_day"))
+        src.where(F.col(event_key).isNotNull() & F.col(event_time).isNotNull())
+        .select(F.col(event_key).alias("_k"), F.date_trunc("day", event_time).alias("_day"))
         .distinct()
     )
     v = versions.where(F.col(version_key).isNotNull() & F.col(valid_from).isNotNull()).select(

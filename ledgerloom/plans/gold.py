@@ -43,11 +43,17 @@ FACT_COLUMNS = tuple(f.name for f in FACT_SCHEMA.fields)
 
 
 def resolve_wallet_and_customer(
-    transactions: DataFrame, wallet_windows: DataFrame, customer_windows: DataFrame
+    transactions: DataFrame,
+    wallet_windows: DataFrame,
+    customer_windows: DataFrame,
+    materialize=None,
 ) -> DataFrame:
     """Wallet version at the event time, then the owner's customer version at the same time.
 
-    No wallet version means no customer.
+    No wallet version means no customer.  The customer lookup needs the
+    owners found by the wallet lookup, so ``materialize`` (for example
+    ``DataFrame.checkpoint``) may persist the wallet-resolved rows once
+    instead of recomputing them for the customer key days.
     """
     with_wallet = point_in_time_join(
         transactions,
@@ -57,6 +63,8 @@ def resolve_wallet_and_customer(
         "wallet_id",
         {"wallet_sk": "wallet_sk", "customer_id": "_owner_id", "valid_from": "wallet_valid_from"},
     )
+    if materialize is not None:
+        with_wallet = materialize(with_wallet)
     return point_in_time_join(
         with_wallet,
         customer_windows,
@@ -86,12 +94,19 @@ def fact_transactions(
     merchant_history: DataFrame,
     dim_device: DataFrame,
     dim_payment_method: DataFrame,
+    materialize=None,
 ) -> DataFrame:
-    """One row per staged transaction with five surrogate keys resolved at its time."""
-    f = resolve_wallet_and_customer(stg_transactions, wallet_windows, customer_windows)
+    """One row per staged transaction with five surrogate keys resolved at its time.
+
+    The merchant lookup runs first, taking its key days straight from the
+    staged rows; ``materialize`` persists intermediate rows that later steps
+    read twice (see ``resolve_wallet_and_customer``).
+    """
     f = point_in_time_join(
-        f, merchant_history, "merchant_id", "transaction_timestamp", "merchant_id", {"scd_id": "merchant_sk"}
+        stg_transactions, merchant_history, "merchant_id", "transaction_timestamp", "merchant_id",
+        {"scd_id": "merchant_sk"},
     )
+    f = resolve_wallet_and_customer(f, wallet_windows, customer_windows, materialize)
     f = lookup_type1(f, dim_device, "device_id", {"device_sk": "device_sk"})
     f = lookup_type1(f, dim_payment_method, "payment_method_id", {"payment_method_sk": "payment_method_sk"})
     f = f.withColumn("transaction_date", day_date("transaction_timestamp"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import close_open_interval, day_date, day_start, safe_rate
+from ledgerloom.jobs import sql_fragments as sqlf
 from ledgerloom.jobs.context import Warehouse
 from ledgerloom.operators.asof import point_in_time_join
 from ledgerloom.operators.lookback import lookback_slice
@@ -20,6 +21,10 @@ FACT_CUT = dt.datetime(2024, 3, 1, tzinfo=UTC)
 
 
 # ---- silver -------------------------------------------------------------
+# Silver transactions in SQL: typed, latest ingested row per id.
+STG_TRANSACTIONS_SQL = sqlf.stg_transactions()
+
+
 def stg_transactions(spark: SparkSession, root: str) -> DataFrame:
     return Warehouse(spark, root).stg_transactions
 
@@ -199,6 +204,44 @@ def lookback_increment(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---- small column jobs -----------------------------------------------------
+# UTC day of each silver transaction, as a date and a midnight timestamp, in SQL.
+DAY_BUCKET_SQL = f"""
+SELECT transaction_id, CAST(transaction_timestamp AS DATE) AS transaction_date,
+       date_trunc('day', transaction_timestamp) AS day_start
+FROM ({sqlf.stg_transactions()})
+"""
+
+# Per-day transaction, exact-'Success' and fraud counts, in SQL.
+CONDITIONAL_COUNTS_SQL = f"""
+SELECT CAST(transaction_timestamp AS DATE) AS transaction_date, count(*) AS transaction_count,
+       count(*) FILTER (WHERE status = 'Success') AS successful_count,
+       count(*) FILTER (WHERE fraud_flag) AS fraud_count
+FROM ({sqlf.stg_transactions()})
+GROUP BY 1
+"""
+
+# Success rate per merchant with integer half-up rounding, in SQL.
+MERCHANT_SUCCESS_RATE_SQL = f"""
+SELECT merchant_id, count(*) AS total, count(*) FILTER (WHERE status = 'Success') AS successful,
+       CASE WHEN count(*) = 0 THEN NULL ELSE
+         floor((count(*) FILTER (WHERE status = 'Success') * 20000 + count(*)) / (2 * count(*))) / 10000.0 END
+         AS success_rate
+FROM ({sqlf.stg_transactions()})
+GROUP BY merchant_id
+"""
+
+# Rows a refresh reprocesses: silver rows within three days of the newest time before the cut.
+LOOKBACK_INCREMENT_SQL = f"""
+WITH before AS (
+  SELECT coalesce(max(transaction_timestamp), TIMESTAMP '1900-01-01') AS m
+  FROM ({sqlf.stg_transactions("(SELECT * FROM raw_transactions WHERE _ingested_at < TIMESTAMPTZ '2024-03-01 00:00:00+00')")})
+)
+SELECT transaction_id, transaction_timestamp, status, amount, _ingested_at, batch_id
+FROM ({sqlf.stg_transactions()}), before
+WHERE transaction_timestamp >= m - INTERVAL 3 DAY
+"""
+
+
 def day_bucket(spark: SparkSession, root: str) -> DataFrame:
     t = Warehouse(spark, root).stg_transactions
     return t.select(

@@ -29,6 +29,34 @@ def stg_transactions(spark: SparkSession, root: str) -> DataFrame:
     return Warehouse(spark, root).stg_transactions
 
 
+# Silver customers, wallets, merchants, devices and payment methods in SQL.
+STG_CUSTOMERS_SQL = sqlf.stg_customers()
+STG_WALLET_ACCOUNTS_SQL = sqlf.stg_wallets()
+STG_MERCHANTS_SQL = sqlf.stg_merchants()
+STG_DEVICES_SQL = sqlf.stg_simple("raw_devices", "device_id", ["device_type", "operating_system"])
+STG_PAYMENT_METHODS_SQL = sqlf.stg_simple("raw_payment_methods", "payment_method_id", ["payment_method", "provider"])
+
+# Raw transaction rows, untouched, latest ingested per id.
+DEDUP_LATEST_INGESTED_SQL = sqlf.latest(
+    "SELECT transaction_id, wallet_id, merchant_id, payment_method_id, device_id, transaction_timestamp, amount, "
+    "transaction_fee, cashback, loyalty_points, status, transaction_type, location_city, currency, fraud_flag, "
+    "_ingested_at, source_system, batch_id FROM raw_transactions",
+    "transaction_id", "_ingested_at DESC NULLS LAST",
+    ["wallet_id", "merchant_id", "payment_method_id", "device_id", "transaction_timestamp", "amount",
+     "transaction_fee", "cashback", "loyalty_points", "status", "transaction_type", "location_city", "currency",
+     "fraud_flag", "source_system", "batch_id"],
+)
+
+# Raw wallet rows, newest parsed version per wallet, then latest ingested.
+DEDUP_LATEST_VERSION_SQL = sqlf.latest(
+    f"SELECT wallet_id, customer_id, wallet_type, wallet_status, currency, current_balance, created_at, updated_at, "
+    f"{sqlf.ts('updated_at')} AS updated_at_parsed, _ingested_at, source_system, batch_id FROM raw_wallets",
+    "wallet_id", "updated_at_parsed DESC NULLS LAST, _ingested_at DESC NULLS LAST",
+    ["customer_id", "wallet_type", "wallet_status", "currency", "current_balance", "created_at", "updated_at",
+     "source_system", "batch_id"],
+)
+
+
 def stg_customers(spark: SparkSession, root: str) -> DataFrame:
     return Warehouse(spark, root).stg_customers
 

@@ -67,3 +67,65 @@ def stg_transactions(src: str = "raw_transactions") -> str:
   SELECT *, row_number() OVER (PARTITION BY transaction_id
       ORDER BY _ingested_at DESC NULLS LAST, {ties(TX_TIES, 'transaction_id')}) AS rn
   FROM ({typed_transactions(src)}) WHERE transaction_id IS NOT NULL) WHERE rn = 1"""
+
+
+def latest(typed_sql: str, key: str, order: str, cols: list[str]) -> str:
+    """One row per non-NULL ``key``: first by ``order``, then the other columns ascending."""
+    tie = ", ".join(f"{c} ASC NULLS FIRST" for c in cols)
+    return f"""SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}, {tie}) AS rn
+  FROM ({typed_sql}) WHERE {key} IS NOT NULL) WHERE rn = 1"""
+
+
+def typed_customers(src: str = "raw_customers") -> str:
+    return f"""SELECT customer_id, first_name, last_name, gender, {date('date_of_birth')} AS date_of_birth,
+       {email('email')} AS email, phone, occupation, income_level, risk_level, kyc_status, city, country,
+       {date('registration_date')} AS registration_date, {ts('created_at')} AS created_at,
+       {ts('updated_at')} AS updated_at, _ingested_at, source_system, batch_id
+FROM {src}"""
+
+
+CUSTOMER_TIES = ["first_name", "last_name", "gender", "date_of_birth", "email", "phone", "occupation", "income_level",
+                 "risk_level", "kyc_status", "city", "country", "registration_date", "created_at", "source_system",
+                 "batch_id"]
+
+
+def stg_customers(src: str = "raw_customers") -> str:
+    return latest(typed_customers(src), "customer_id", "updated_at DESC NULLS LAST, _ingested_at DESC NULLS LAST",
+                  CUSTOMER_TIES)
+
+
+def typed_wallets(src: str = "raw_wallets") -> str:
+    return f"""SELECT wallet_id, customer_id, wallet_type, wallet_status, currency,
+       {dec('current_balance', 18, 2)} AS current_balance, {ts('created_at')} AS created_at,
+       {ts('updated_at')} AS updated_at, _ingested_at, source_system, batch_id
+FROM {src}"""
+
+
+WALLET_TIES = ["customer_id", "wallet_type", "wallet_status", "currency", "current_balance", "created_at",
+               "source_system", "batch_id"]
+
+
+def stg_wallets(src: str = "raw_wallets") -> str:
+    return latest(typed_wallets(src), "wallet_id", "updated_at DESC NULLS LAST, _ingested_at DESC NULLS LAST",
+                  WALLET_TIES)
+
+
+def typed_merchants(src: str = "raw_merchants") -> str:
+    return f"""SELECT merchant_id, merchant_name, merchant_category, city, country,
+       {dec('merchant_rating', 3, 2)} AS merchant_rating, {date('joined_date')} AS joined_date,
+       _ingested_at, source_system, batch_id
+FROM {src}"""
+
+
+MERCHANT_TIES = ["merchant_name", "merchant_category", "city", "country", "merchant_rating", "joined_date",
+                 "source_system", "batch_id"]
+
+
+def stg_merchants(src: str = "raw_merchants") -> str:
+    return latest(typed_merchants(src), "merchant_id", "_ingested_at DESC NULLS LAST", MERCHANT_TIES)
+
+
+def stg_simple(src: str, key: str, cols: list[str]) -> str:
+    typed = f"SELECT {key}, {', '.join(cols)}, _ingested_at, source_system, batch_id FROM {src}"
+    return latest(typed, key, "_ingested_at DESC NULLS LAST", [*cols, "source_system", "batch_id"])

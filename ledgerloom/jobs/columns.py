@@ -19,12 +19,76 @@ from ledgerloom.functions.parsing import (
     parse_int,
     parse_timestamp_multi,
 )
+from ledgerloom.jobs import sql_fragments as sqlf
 from ledgerloom.jobs.context import Warehouse
 from ledgerloom.operators.lineage import missing_columns, stamp_lineage
 from ledgerloom.operators.quarantine import quarantine_records, split_quarantined
 from ledgerloom.plans.schema import FULL_LOAD_TABLES, REQUIRED_COLUMNS, SOURCES
 
 
+# Every distinct raw date text with its parsed date, in SQL.
+PARSE_DATES_SQL = f"""
+SELECT text, {sqlf.date('text')} AS parsed FROM (
+  SELECT date_of_birth AS text FROM raw_customers UNION SELECT registration_date FROM raw_customers
+  UNION SELECT joined_date FROM raw_merchants) WHERE text IS NOT NULL
+"""
+
+# Every distinct raw timestamp text with its parsed instant, in SQL.
+PARSE_TIMESTAMPS_SQL = f"""
+SELECT text, {sqlf.ts('text')} AS parsed FROM (
+  SELECT transaction_timestamp AS text FROM raw_transactions
+  UNION SELECT created_at FROM raw_customers UNION SELECT updated_at FROM raw_customers
+  UNION SELECT created_at FROM raw_wallets UNION SELECT updated_at FROM raw_wallets) WHERE text IS NOT NULL
+"""
+
+# Every distinct raw e-mail with its normalised form, in SQL.
+NORMALIZED_EMAILS_SQL = f"""
+SELECT DISTINCT email, {sqlf.email('email')} AS normalized FROM raw_customers WHERE email IS NOT NULL
+"""
+
+# Every distinct money and rating text with its fixed-precision value as text, in SQL.
+DECIMAL_TEXTS_SQL = f"""
+SELECT DISTINCT kind, text, value_text FROM (
+  SELECT 'amount' AS kind, amount AS text, CAST({sqlf.dec('amount', 18, 2)} AS VARCHAR) AS value_text FROM raw_transactions
+  UNION ALL SELECT 'fee', transaction_fee, CAST({sqlf.dec('transaction_fee', 18, 4)} AS VARCHAR) FROM raw_transactions
+  UNION ALL SELECT 'fee', cashback, CAST({sqlf.dec('cashback', 18, 4)} AS VARCHAR) FROM raw_transactions
+  UNION ALL SELECT 'balance', current_balance, CAST({sqlf.dec('current_balance', 18, 2)} AS VARCHAR) FROM raw_wallets
+  UNION ALL SELECT 'rating', merchant_rating, CAST({sqlf.dec('merchant_rating', 3, 2)} AS VARCHAR) FROM raw_merchants
+) WHERE text IS NOT NULL
+"""
+
+# Every distinct fraud-flag and points text with its typed value, in SQL.
+SCALAR_TEXTS_SQL = f"""
+SELECT DISTINCT 'fraud_flag' AS kind, fraud_flag AS text, {sqlf.boolean('fraud_flag')} AS bool_value,
+       CAST(NULL AS INTEGER) AS int_value FROM raw_transactions WHERE fraud_flag IS NOT NULL
+UNION ALL
+SELECT DISTINCT 'loyalty_points', loyalty_points, CAST(NULL AS BOOLEAN), {sqlf.integer('loyalty_points')}
+FROM raw_transactions WHERE loyalty_points IS NOT NULL
+"""
+
+# Rows with a NULL transaction or wallet id and the reason naming them, in SQL.
+TRANSACTION_KEY_REASONS_SQL = """
+SELECT batch_id, transaction_id, wallet_id,
+       'null natural key column(s): ' || concat_ws(', ', CASE WHEN transaction_id IS NULL THEN 'transaction_id' END,
+                                                  CASE WHEN wallet_id IS NULL THEN 'wallet_id' END) AS reason
+FROM raw_transactions WHERE transaction_id IS NULL OR wallet_id IS NULL
+"""
+
+# Every landed transaction row on its side of the NULL-key split, in SQL.
+TRANSACTION_QUARANTINE_SPLIT_SQL = """
+SELECT CASE WHEN transaction_id IS NULL THEN 'rejected' ELSE 'clean' END AS side,
+       CASE WHEN transaction_id IS NULL THEN 'null natural key column(s): transaction_id' END AS reason,
+       transaction_id, batch_id
+FROM raw_transactions
+"""
+
+# Greatest parsed cursor per landed batch, in SQL.
+BATCH_HIGH_WATERMARKS_SQL = f"""
+SELECT source_system, batch_id, count(*) AS row_count, max({sqlf.ts('transaction_timestamp')}) AS max_cursor
+FROM raw_transactions GROUP BY source_system, batch_id
+"""
+
+
 def _distinct_texts(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:

@@ -36,6 +36,59 @@ GROUP BY run_id, table_name
 """
 
 
+# Latest control row per load key, in SQL.
+WATERMARK_STATE_SQL = """
+SELECT key, value, pending_batch_id, pending_value FROM (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY recorded_at DESC NULLS LAST, value ASC NULLS FIRST,
+                               pending_batch_id ASC NULLS FIRST, pending_value ASC NULLS FIRST) AS rn
+  FROM watermark_log WHERE key IS NOT NULL) WHERE rn = 1
+"""
+
+# Pass, fail and warn counts and the outcome per build stage run, in SQL.
+STAGE_ROLLUP_SQL = """
+WITH r AS (
+  SELECT run_id, stage, started_at, run_results,
+         json_extract_string(run_results, '$.results[*].status') AS st
+  FROM stage_results)
+SELECT run_id, stage, started_at,
+       CASE WHEN run_results IS NULL OR len(list_filter(coalesce(st, []), lambda x: x IN ('fail', 'error'))) > 0
+            THEN 'failed' ELSE 'success' END AS status,
+       len(list_filter(coalesce(st, []), lambda x: x IN ('pass', 'success'))) AS tests_passed,
+       len(list_filter(coalesce(st, []), lambda x: x IN ('fail', 'error'))) AS tests_failed,
+       len(list_filter(coalesce(st, []), lambda x: x = 'warn')) AS tests_warned
+FROM r
+"""
+
+# Batch health per run and table from the run log, reconciliation and quarantine summary, in SQL.
+BATCH_HEALTH_SQL = f"""
+WITH p AS (SELECT * FROM run_log WHERE stage = 'ingestion' AND table_name IS NOT NULL),
+r AS ({RECONCILIATION_SQL}),
+q AS ({QUARANTINE_SUMMARY_SQL}),
+pr AS (
+  SELECT coalesce(p.run_id, r.run_id) AS run_id, coalesce(p.table_name, r.table_name) AS table_name,
+         p.pipeline_name, p.status AS pipeline_status, p.started_at, p.ended_at, p.duration_seconds,
+         p.error_message AS pipeline_error_message, r.source_system, r.extracted_count, r.written_count,
+         r.unexplained_gap, r.matched AS reconciliation_matched, r.checked_at AS reconciled_at,
+         r.quarantined_count AS r_quarantined
+  FROM p FULL OUTER JOIN r ON p.run_id = r.run_id AND p.table_name = r.table_name)
+SELECT coalesce(pr.run_id, q.run_id) AS run_id, coalesce(pr.table_name, q.table_name) AS table_name,
+       pipeline_name, pipeline_status, started_at, ended_at, duration_seconds, pipeline_error_message,
+       source_system, extracted_count, written_count, unexplained_gap, reconciliation_matched, reconciled_at,
+       coalesce(q.quarantined_row_count, r_quarantined, 0) AS quarantined_row_count, q.last_quarantined_at,
+       CASE WHEN pipeline_status = 'failed' THEN 'pipeline_failed'
+            WHEN reconciliation_matched = false THEN 'reconciliation_mismatch'
+            WHEN q.quarantined_row_count > 0 THEN 'quarantined_rows_present'
+            WHEN pipeline_status = 'success' AND reconciliation_matched THEN 'clean'
+            ELSE 'incomplete_data' END AS batch_health_status
+FROM pr FULL OUTER JOIN q ON pr.run_id = q.run_id AND pr.table_name = q.table_name
+"""
+
+# Health rows per status, in SQL.
+HEALTH_STATUS_SQL = f"""
+SELECT batch_health_status, count(*) AS row_count FROM ({BATCH_HEALTH_SQL}) GROUP BY batch_health_status
+"""
+
+
 def reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return observe.reconcile(Warehouse(spark, root).raw("load_counts"))
 

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.jobs import sql_fragments as sqlf
 from ledgerloom.jobs.context import Warehouse
 from ledgerloom.operators import checks
 from ledgerloom.operators.checks import Check
@@ -53,6 +54,56 @@ FRESHNESS = (
 FRESHNESS_AS_OF = dt.datetime(2024, 4, 1, 6, 0, tzinfo=UTC)
 
 
+# Values outside the accepted lists of four silver columns, in SQL.
+SILVER_ACCEPTED_VALUES_SQL = f"""
+SELECT 'stg_transactions' AS table_name, 'status' AS column_name, status AS value, count(*) AS row_count,
+       'error' AS severity
+FROM ({sqlf.stg_transactions()}) WHERE status NOT IN ('Success', 'Failed', 'Pending', 'Reversed') GROUP BY status
+UNION ALL
+SELECT 'stg_customers', 'kyc_status', kyc_status, count(*), 'error'
+FROM ({sqlf.stg_customers()}) WHERE kyc_status NOT IN ('Verified', 'Failed', 'Pending', 'Expired') GROUP BY kyc_status
+UNION ALL
+SELECT 'stg_customers', 'risk_level', risk_level, count(*), 'warn'
+FROM ({sqlf.stg_customers()}) WHERE risk_level NOT IN ('Low', 'Medium', 'High') GROUP BY risk_level
+UNION ALL
+SELECT 'stg_wallet_accounts', 'wallet_status', wallet_status, count(*), 'warn'
+FROM ({sqlf.stg_wallets()}) WHERE wallet_status NOT IN ('Active', 'Inactive', 'Suspended', 'Closed')
+GROUP BY wallet_status
+"""
+
+
+def _orphans_sql(child: str, child_sql: str, col: str, parent_sql: str, pcol: str) -> str:
+    return f"""SELECT '{child}' AS child_table, '{col}' AS column_name, c.{col} AS value, count(*) AS row_count
+FROM ({child_sql}) c WHERE c.{col} IS NOT NULL AND c.{col} NOT IN (SELECT {pcol} FROM ({parent_sql}) p
+                                                                   WHERE {pcol} IS NOT NULL)
+GROUP BY c.{col}"""
+
+
+# Silver foreign keys without a parent row, in SQL.
+SILVER_ORPHANS_SQL = "\nUNION ALL\n".join([
+    _orphans_sql("stg_transactions", sqlf.stg_transactions(), "wallet_id", sqlf.stg_wallets(), "wallet_id"),
+    _orphans_sql("stg_transactions", sqlf.stg_transactions(), "merchant_id", sqlf.stg_merchants(), "merchant_id"),
+    _orphans_sql("stg_transactions", sqlf.stg_transactions(), "device_id",
+                 sqlf.stg_simple("raw_devices", "device_id", ["device_type", "operating_system"]), "device_id"),
+    _orphans_sql("stg_transactions", sqlf.stg_transactions(), "payment_method_id",
+                 sqlf.stg_simple("raw_payment_methods", "payment_method_id", ["payment_method", "provider"]),
+                 "payment_method_id"),
+    _orphans_sql("stg_wallet_accounts", sqlf.stg_wallets(), "customer_id", sqlf.stg_customers(), "customer_id"),
+])
+
+# Freshness of the three incremental landed tables at the fixed check time, in SQL.
+LANDED_FRESHNESS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{table}' AS table_name, max(_ingested_at) AS max_ingested_at,
+       (epoch_us(TIMESTAMPTZ '2024-04-01 06:00:00+00') - epoch_us(max(_ingested_at))) / 3.6e9 AS age_hours,
+       CASE WHEN (epoch_us(TIMESTAMPTZ '2024-04-01 06:00:00+00') - epoch_us(max(_ingested_at))) / 3.6e9 > {err}
+            THEN 'error'
+            WHEN (epoch_us(TIMESTAMPTZ '2024-04-01 06:00:00+00') - epoch_us(max(_ingested_at))) / 3.6e9 > {warn}
+            THEN 'warn' ELSE 'pass' END AS status
+FROM {raw}"""
+    for table, raw, warn, err in FRESHNESS
+)
+
+
 def fact_not_null(spark: SparkSession, root: str) -> DataFrame:
     fact = Warehouse(spark, root).fact
     return checks.not_null(fact, list(FACT_NOT_NULL), "transaction_id", FACT_NOT_NULL)

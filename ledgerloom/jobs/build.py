@@ -101,6 +101,96 @@ def build_silver(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---- histories and dimensions -------------------------------------------
+# Histories in SQL, replaying every run's cumulative source literally (one source per run and key).
+SNAPSHOT_CUSTOMERS_SQL = sqlf.snapshot_customers()
+SNAPSHOT_WALLETS_SQL = sqlf.snapshot_wallets()
+SNAPSHOT_MERCHANTS_SQL = sqlf.snapshot_merchants()
+SCD2_HARD_DELETE_SQL = sqlf.snapshot_merchants_by_file()
+
+# Dimensions over the histories, in SQL.
+DIM_CUSTOMERS_SQL = f"""
+SELECT scd_id AS customer_sk, customer_id, first_name, last_name, gender, date_of_birth, email, phone, occupation,
+       income_level, risk_level, kyc_status, city, country, registration_date, valid_from, valid_to,
+       valid_to IS NULL AS is_current
+FROM ({SNAPSHOT_CUSTOMERS_SQL})
+"""
+DIM_WALLET_SQL = f"""
+SELECT scd_id AS wallet_sk, wallet_id, customer_id, wallet_type, wallet_status, currency, current_balance,
+       valid_from, valid_to, valid_to IS NULL AS is_current
+FROM ({SNAPSHOT_WALLETS_SQL})
+"""
+DIM_MERCHANT_SQL = f"""
+SELECT scd_id AS merchant_sk, merchant_id, merchant_name, merchant_category, city, country, merchant_rating,
+       valid_from, valid_to, valid_to IS NULL AS is_current
+FROM ({SNAPSHOT_MERCHANTS_SQL})
+"""
+BACKDATE_FIRST_VERSION_SQL = f"""
+SELECT scd_id AS wallet_sk, wallet_id, customer_id, valid_from, valid_to
+FROM ({sqlf.backdated(SNAPSHOT_WALLETS_SQL, "wallet_id", "customer_id")})
+"""
+CLOSE_OPEN_INTERVAL_SQL = f"""
+SELECT customer_id, valid_from, coalesce(valid_to, TIMESTAMP '9999-12-31 00:00:00') AS valid_to_closed
+FROM ({SNAPSHOT_CUSTOMERS_SQL})
+"""
+
+# The fact and what is built on it, in SQL with plain range joins.
+FACT_TRANSACTIONS_SQL = sqlf.fact()
+MART_DAILY_TRANSACTION_SUMMARY_SQL = f"""
+SELECT date_trunc('day', f.transaction_timestamp) AS transaction_date, m.merchant_category, f.location_city,
+       f.currency, count(*) AS transaction_count, sum(f.amount) AS total_amount, sum(f.transaction_fee) AS total_fees,
+       sum(f.cashback) AS total_cashback, sum(f.loyalty_points) AS total_loyalty_points,
+       count(*) FILTER (WHERE f.fraud_flag) AS fraud_count,
+       count(*) FILTER (WHERE f.status = 'Success') AS successful_count,
+       floor((count(*) FILTER (WHERE f.status = 'Success') * 20000 + count(*)) / (2 * count(*))) / 10000.0
+         AS success_rate
+FROM ({FACT_TRANSACTIONS_SQL}) f LEFT JOIN ({DIM_MERCHANT_SQL}) m ON m.merchant_sk = f.merchant_sk
+GROUP BY ALL
+"""
+MART_CUSTOMER_SUMMARY_SQL = f"""
+WITH tot AS (
+  SELECT d.customer_id, count(*) AS n, sum(f.amount) AS spend, count(f.amount) AS n_amount,
+         min(f.transaction_timestamp) AS first_at, max(f.transaction_timestamp) AS last_at,
+         count(*) FILTER (WHERE f.fraud_flag) AS fraud, count(*) FILTER (WHERE f.status = 'Success') AS success
+  FROM ({FACT_TRANSACTIONS_SQL}) f JOIN ({DIM_CUSTOMERS_SQL}) d ON d.customer_sk = f.customer_sk
+  GROUP BY d.customer_id)
+SELECT c.customer_id, c.first_name, c.last_name, c.risk_level, c.kyc_status, c.country,
+       coalesce(n, 0) AS lifetime_transaction_count, coalesce(spend, 0) AS lifetime_spend,
+       round(spend / nullif(n_amount, 0), 6) AS avg_transaction_amount, first_at AS first_transaction_at,
+       last_at AS last_transaction_at, coalesce(fraud, 0) AS fraud_transaction_count,
+       coalesce(success, 0) AS successful_transaction_count
+FROM ({DIM_CUSTOMERS_SQL}) c LEFT JOIN tot ON tot.customer_id = c.customer_id
+WHERE c.is_current
+"""
+MERCHANT_CATEGORY_AT_TIME_SQL = f"""
+SELECT t.transaction_id, t.merchant_id, t.transaction_timestamp, m.valid_from AS merchant_valid_from,
+       m.merchant_category
+FROM ({sqlf.stg_transactions()}) t LEFT JOIN ({SNAPSHOT_MERCHANTS_SQL}) m
+  ON m.merchant_id = t.merchant_id AND m.valid_from <= t.transaction_timestamp
+ AND (m.valid_to IS NULL OR t.transaction_timestamp < m.valid_to)
+"""
+WALLET_AND_CUSTOMER_AT_TIME_SQL = f"""
+SELECT t.transaction_id, t.wallet_id, w.valid_from AS wallet_valid_from, w.customer_id,
+       c.valid_from AS customer_valid_from
+FROM ({sqlf.stg_transactions()}) t
+LEFT JOIN ({sqlf.backdated(SNAPSHOT_WALLETS_SQL, "wallet_id", "customer_id")}) w
+  ON w.wallet_id = t.wallet_id AND w.valid_from <= t.transaction_timestamp AND t.transaction_timestamp < w.valid_to
+LEFT JOIN ({sqlf.backdated(SNAPSHOT_CUSTOMERS_SQL, "customer_id", "1 AS one")}) c
+  ON c.customer_id = w.customer_id AND c.valid_from <= t.transaction_timestamp AND t.transaction_timestamp < c.valid_to
+"""
+CUSTOMER_ATTRIBUTES_AS_WAS_SQL = f"""
+SELECT f.transaction_id, d.customer_id, d.risk_level, d.kyc_status
+FROM ({FACT_TRANSACTIONS_SQL}) f JOIN ({DIM_CUSTOMERS_SQL}) d ON d.customer_sk = f.customer_sk
+"""
+CURRENT_WALLET_TOTALS_SQL = f"""
+WITH tot AS (
+  SELECT d.wallet_id, count(*) AS n, sum(f.amount) AS total, count(f.amount) AS n_amount
+  FROM ({FACT_TRANSACTIONS_SQL}) f JOIN ({DIM_WALLET_SQL}) d ON d.wallet_sk = f.wallet_sk
+  GROUP BY d.wallet_id)
+SELECT w.wallet_id, w.wallet_status, coalesce(n, 0) AS transaction_count, coalesce(total, 0) AS total_amount,
+       round(total / nullif(n_amount, 0), 6) AS avg_amount
+FROM ({DIM_WALLET_SQL}) w LEFT JOIN tot ON tot.wallet_id = w.wallet_id
+WHERE w.is_current
+"""
 def snapshot_customers(spark: SparkSession, root: str) -> DataFrame:
     return Warehouse(spark, root).customer_history
 

@@ -177,6 +177,24 @@ LEFT JOIN ({sqlf.backdated(SNAPSHOT_WALLETS_SQL, "wallet_id", "customer_id")}) w
 LEFT JOIN ({sqlf.backdated(SNAPSHOT_CUSTOMERS_SQL, "customer_id", "1 AS one")}) c
   ON c.customer_id = w.customer_id AND c.valid_from <= t.transaction_timestamp AND t.transaction_timestamp < c.valid_to
 """
+DEVICE_AND_PAYMENT_LOOKUP_SQL = f"""
+SELECT t.transaction_id, d.device_id AS device_sk, d.device_type, p.payment_method_id AS payment_method_sk,
+       p.payment_method
+FROM ({sqlf.stg_transactions()}) t
+LEFT JOIN ({sqlf.stg_simple("raw_devices", "device_id", ["device_type", "operating_system"])}) d
+  ON d.device_id = t.device_id
+LEFT JOIN ({sqlf.stg_simple("raw_payment_methods", "payment_method_id", ["payment_method", "provider"])}) p
+  ON p.payment_method_id = t.payment_method_id
+"""
+BUILD_SILVER_SQL = f"""
+SELECT 'stg_transactions' AS view_name, count(*) AS row_count FROM ({sqlf.stg_transactions()})
+UNION ALL SELECT 'stg_customers', count(*) FROM ({sqlf.stg_customers()})
+UNION ALL SELECT 'stg_wallet_accounts', count(*) FROM ({sqlf.stg_wallets()})
+UNION ALL SELECT 'stg_merchants', count(*) FROM ({sqlf.stg_merchants()})
+UNION ALL SELECT 'stg_devices', count(*) FROM (SELECT DISTINCT device_id FROM raw_devices WHERE device_id IS NOT NULL)
+UNION ALL SELECT 'stg_payment_methods', count(*) FROM (SELECT DISTINCT payment_method_id FROM raw_payment_methods
+                                                       WHERE payment_method_id IS NOT NULL)
+"""
 CUSTOMER_ATTRIBUTES_AS_WAS_SQL = f"""
 SELECT f.transaction_id, d.customer_id, d.risk_level, d.kyc_status
 FROM ({FACT_TRANSACTIONS_SQL}) f JOIN ({DIM_CUSTOMERS_SQL}) d ON d.customer_sk = f.customer_sk

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.parsing import parse_timestamp_multi
+from ledgerloom.jobs import sql_fragments as sqlf
 from ledgerloom.jobs.context import Warehouse
 from ledgerloom.operators.bronze import append_batch
 from ledgerloom.operators.lineage import require_columns
@@ -183,6 +184,48 @@ BACKFILL_LO = dt.datetime(2024, 2, 1, tzinfo=UTC)
 BACKFILL_HI = dt.datetime(2024, 2, 8, tzinfo=UTC)
 
 
+# The fixed backfill window over silver transactions, in SQL.
+BACKFILL_WINDOW_SQL = f"""
+SELECT transaction_id, transaction_timestamp, amount, status, 'backfill-manual' AS batch_id
+FROM ({sqlf.stg_transactions()})
+WHERE transaction_timestamp >= TIMESTAMP '2024-02-01 00:00:00' AND transaction_timestamp < TIMESTAMP '2024-02-08 00:00:00'
+"""
+
+# Per landed batch of every source table: extracted, quarantined and written counts, in SQL.
+INGEST_TABLES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{table}' AS table_name, source_system, batch_id, count(*) AS extracted_count,
+       count({key}) AS written_count, count(*) - count({key}) AS quarantined_count, true AS matched
+FROM {raw} GROUP BY source_system, batch_id"""
+    for table, (raw, key, _) in SOURCES.items()
+)
+INGEST_REFERENCE_FILES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{table}' AS table_name, source_system, batch_id, count(*) AS extracted_count,
+       count({key}) AS written_count, count(*) - count({key}) AS quarantined_count, true AS matched
+FROM {raw} GROUP BY source_system, batch_id"""
+    for table, (raw, key, _) in SOURCES.items() if raw in FULL_LOAD_TABLES
+)
+
+
+def _watermark_sql(raw: str, key: str, cursor: str) -> str:
+    return f"""WITH per AS (
+  SELECT batch_id, min(_ingested_at) AS first_at, count(*) AS extracted_count,
+         count(*) - count({key}) AS quarantined_count, max({sqlf.ts(cursor)}) AS batch_max
+  FROM {raw} GROUP BY batch_id)
+SELECT batch_id, extracted_count, extracted_count - quarantined_count AS written_count, quarantined_count,
+       max(CASE WHEN NOT starts_with(batch_id, 'backfill-') THEN batch_max END)
+         OVER (ORDER BY first_at, batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS watermark_after
+FROM per"""
+
+
+# Per database batch of transactions: counts and the committed cursor after it, in SQL.
+TRANSACTIONS_DATABASE_SQL = _watermark_sql("raw_transactions", "transaction_id", "transaction_timestamp")
+CUSTOMERS_WALLETS_SQL = f"""
+SELECT 'customers' AS table_name, * FROM ({_watermark_sql("raw_customers", "customer_id", "updated_at")})
+UNION ALL
+SELECT 'wallet_accounts', * FROM ({_watermark_sql("raw_wallets", "wallet_id", "updated_at")})
+"""
+
+
 def backfill_window(spark: SparkSession, root: str) -> DataFrame:
     """Current transactions of a fixed half-open window, re-extracted as batch 'backfill-manual'."""
     t = Warehouse(spark, root).stg_transactions

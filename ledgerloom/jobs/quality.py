@@ -104,6 +104,37 @@ FROM {raw}"""
 )
 
 
+# Fact rows with a NULL in a declared not-null column, in SQL.
+FACT_NOT_NULL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, transaction_id, '{sev}' AS severity FROM ({sqlf.fact()}) WHERE {c} IS NULL"
+    for c, sev in FACT_NOT_NULL.items()
+)
+
+# Transaction ids occurring more than once in the fact, in SQL.
+FACT_FANOUT_SQL = f"""
+SELECT transaction_id, count(*) AS row_count FROM ({sqlf.fact()}) GROUP BY transaction_id HAVING count(*) > 1
+"""
+
+# Natural keys with more than one current version, in SQL.
+MULTIPLE_CURRENT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{entity}' AS entity, {key} AS natural_key, count(*) AS current_count
+FROM ({hist}) WHERE valid_to IS NULL GROUP BY {key} HAVING count(*) > 1"""
+    for entity, key, hist in (("customers", "customer_id", sqlf.snapshot_customers()),
+                              ("wallets", "wallet_id", sqlf.snapshot_wallets()),
+                              ("merchants", "merchant_id", sqlf.snapshot_merchants()))
+)
+
+# Overlapping version pairs of one key, by a plain self-join, in SQL.
+HISTORY_OVERLAPS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{entity}' AS entity, a.{key} AS natural_key, a.valid_from AS a_valid_from, b.valid_from AS b_valid_from
+FROM ({hist}) a JOIN ({hist}) b ON a.{key} = b.{key} AND a.valid_from < b.valid_from
+ AND coalesce(a.valid_to, TIMESTAMP '9999-12-31 00:00:00') > b.valid_from"""
+    for entity, key, hist in (("customers", "customer_id", sqlf.snapshot_customers()),
+                              ("wallets", "wallet_id", sqlf.snapshot_wallets()),
+                              ("merchants", "merchant_id", sqlf.snapshot_merchants()))
+)
+
+
 def fact_not_null(spark: SparkSession, root: str) -> DataFrame:
     fact = Warehouse(spark, root).fact
     return checks.not_null(fact, list(FACT_NOT_NULL), "transaction_id", FACT_NOT_NULL)

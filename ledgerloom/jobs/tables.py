@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import day_date
+from ledgerloom.jobs import sql_fragments as sqlf
 from ledgerloom.jobs.context import Warehouse
 from ledgerloom.operators import checks
 from ledgerloom.operators.bronze import append_batch, rollback_batch
@@ -28,6 +29,25 @@ FACT_CUT = dt.datetime(2024, 3, 1, tzinfo=UTC)
 MERGE_CUT = dt.datetime(2024, 2, 15, tzinfo=UTC)
 
 
+# Merging later batches into the earlier table gives silver over all rows, in SQL.
+MERGE_UPSERT_SQL = f"""SELECT transaction_id, transaction_timestamp, amount, status, _ingested_at, batch_id
+FROM ({sqlf.stg_transactions()})"""
+MERGE_NEW_COLUMNS_SQL = f"""
+SELECT t.transaction_id, t.transaction_timestamp, t.amount, t.status, s.location_city
+FROM ({sqlf.stg_transactions()}) t
+LEFT JOIN ({sqlf.stg_transactions("(SELECT * FROM raw_transactions WHERE _ingested_at >= TIMESTAMPTZ '2024-02-15 00:00:00+00')")}) s
+  ON s.transaction_id = t.transaction_id
+"""
+PARTITIONED_FACT_SQL = f"SELECT transaction_id, transaction_date, amount, status FROM ({sqlf.fact()})"
+BRONZE_TRANSACTIONS_SQL = """SELECT transaction_id, wallet_id, merchant_id, payment_method_id, device_id,
+       transaction_timestamp, amount, transaction_fee, cashback, loyalty_points, status, transaction_type,
+       location_city, currency, fraud_flag, _ingested_at, source_system, batch_id FROM raw_transactions"""
+ROLLED_BACK_TRANSACTIONS_SQL = f"""{BRONZE_TRANSACTIONS_SQL}
+WHERE batch_id IS DISTINCT FROM (
+  SELECT batch_id FROM raw_transactions WHERE NOT starts_with(batch_id, 'backfill-')
+  GROUP BY batch_id ORDER BY min(_ingested_at), batch_id LIMIT 1)"""
+
+
 def _table(spark: SparkSession, db: str, name: str) -> str:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     return f"{db}.{name}_{uuid.uuid4().hex[:10]}"

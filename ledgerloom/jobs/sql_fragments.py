@@ -179,9 +179,9 @@ def snapshot_wallets() -> str:
     return timestamp_snapshot(typed_wallets(), "raw_wallets", "wallet_id", WALLET_ATTRS, WALLET_TIES)
 
 
-def snapshot_merchants() -> str:
+def snapshot_merchants(raw: str = "raw_merchants") -> str:
     """Check strategy over cumulative sources: a version whenever tracked values change between runs."""
-    src = source_per_run(typed_merchants(), "raw_merchants", "merchant_id", "t._ingested_at DESC NULLS LAST",
+    src = source_per_run(typed_merchants(raw), raw, "merchant_id", "t._ingested_at DESC NULLS LAST",
                          MERCHANT_TIES)
     changed = " OR ".join(f"{c} IS DISTINCT FROM prev_{c}" for c in MERCHANT_TRACKED)
     lags = ", ".join(f"lag({c}) OVER w AS prev_{c}" for c in MERCHANT_TRACKED)

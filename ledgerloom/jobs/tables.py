@@ -48,6 +48,40 @@ WHERE batch_id IS DISTINCT FROM (
   GROUP BY batch_id ORDER BY min(_ingested_at), batch_id LIMIT 1)"""
 
 
+_CUT = "(SELECT * FROM {t} WHERE _ingested_at < TIMESTAMPTZ '2024-03-01 00:00:00+00')"
+
+
+def _fact_before_cut() -> str:
+    return sqlf.fact(
+        stg_sql=sqlf.stg_transactions(_CUT.format(t="raw_transactions")),
+        wallets=sqlf.timestamp_snapshot(sqlf.typed_wallets(_CUT.format(t="raw_wallets")), _CUT.format(t="raw_wallets"),
+                                        "wallet_id", sqlf.WALLET_ATTRS, sqlf.WALLET_TIES),
+        customers=sqlf.timestamp_snapshot(sqlf.typed_customers(_CUT.format(t="raw_customers")),
+                                          _CUT.format(t="raw_customers"), "customer_id", sqlf.CUSTOMER_ATTRS,
+                                          sqlf.CUSTOMER_TIES),
+        merchants=sqlf.snapshot_merchants(_CUT.format(t="raw_merchants")),
+        devices=sqlf.stg_simple(_CUT.format(t="raw_devices"), "device_id", ["device_type", "operating_system"]),
+        methods=sqlf.stg_simple(_CUT.format(t="raw_payment_methods"), "payment_method_id",
+                                ["payment_method", "provider"]),
+    )
+
+
+# The fact at the cut merged with a three-day lookback slice resolved today, in SQL.
+INCREMENTAL_FACT_SQL = f"""
+WITH target AS ({_fact_before_cut()}),
+bound AS (SELECT coalesce(max(transaction_timestamp), TIMESTAMP '1900-01-01') - INTERVAL 3 DAY AS b FROM target),
+slice AS (SELECT f.* FROM ({sqlf.fact()}) f, bound WHERE f.transaction_timestamp >= bound.b)
+SELECT * FROM target WHERE transaction_id NOT IN (SELECT transaction_id FROM slice)
+UNION ALL SELECT * FROM slice
+"""
+FACT_ROW_COUNT_PARITY_SQL = f"""
+SELECT * FROM (
+  SELECT (SELECT count(*) FROM ({INCREMENTAL_FACT_SQL})) AS fact_row_count,
+         (SELECT count(DISTINCT transaction_id) FROM raw_transactions) AS staging_row_count)
+WHERE fact_row_count <> staging_row_count
+"""
+
+
 def _table(spark: SparkSession, db: str, name: str) -> str:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     return f"{db}.{name}_{uuid.uuid4().hex[:10]}"

@@ -19,6 +19,7 @@ from ledgerloom.jobs.context import Warehouse
 from ledgerloom.operators import checks
 from ledgerloom.operators.bronze import append_batch, rollback_batch
 from ledgerloom.operators.layout import zorder_rewrite
+from ledgerloom.operators.publish import publish_table
 from ledgerloom.operators.lookback import lookback_slice
 from ledgerloom.operators.upsert import upsert_table
 from ledgerloom.plans.schema import LINEAGE, TRANSACTION_COLUMNS
@@ -158,10 +159,9 @@ def partitioned_fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_silver_merchants(spark: SparkSession, root: str) -> DataFrame:
-    """Publish stg_merchants as silver.stg_merchants, replacing previous content."""
-    spark.sql("CREATE DATABASE IF NOT EXISTS silver")
-    Warehouse(spark, root).stg_merchants.write.mode("overwrite").format("parquet").saveAsTable("silver.stg_merchants")
-    return spark.table("silver.stg_merchants")
+    """Publish stg_merchants as silver.stg_merchants, replacing previous content atomically."""
+    table = publish_table(spark, Warehouse(spark, root).stg_merchants, "silver", "stg_merchants")
+    return spark.table(table)
 
 
 def _raw_transactions(spark: SparkSession, root: str) -> DataFrame:

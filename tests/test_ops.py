@@ -142,3 +142,12 @@ def test_control_table_two_phase(spark):
     ct.begin("m/postgres.customers", "b3", "2024-01-03", D(2024, 1, 3))
     stopped = stopped_loads(spark.table("t_ctl.wm")).collect()
     assert [(r.pending_batch_id, r.still_pending) for r in stopped] == [("b3", True)]
+
+
+def test_publish_twice_leaves_one_copy(spark):
+    from ledgerloom.operators.publish import publish_table
+
+    df = spark.createDataFrame([("m1", "a"), ("m2", "b")], "merchant_id string, name string")
+    publish_table(spark, df, "t_pub", "merchants")
+    publish_table(spark, df.where("merchant_id = 'm1'"), "t_pub", "merchants")
+    assert [r.merchant_id for r in spark.table("t_pub.merchants").collect()] == ["m1"]

@@ -212,3 +212,75 @@ def compact_gold(spark: SparkSession, root: str) -> DataFrame:
         after = spark.table(rewritten).count()
         rows.append((name, before, after))
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
+
+
+def incremental_fact_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the daily lookback-and-merge over every landing run; returns the final fact.
+
+    See ``ledgerloom.plans.replay`` for the two phases.  The result is
+    written partitioned by transaction date and read back.
+    """
+    from ledgerloom.operators.dedup import latest_per_key
+    from ledgerloom.operators.scd2 import RUN_DAY, check_history, run_times, timestamp_history
+    from ledgerloom.plans import history, replay, silver
+    from ledgerloom.plans.gold import FACT_COLUMNS, FACT_SCHEMA
+    from ledgerloom.session import scratch_path
+
+    checkpoint_dir(spark)
+    wh = Warehouse(spark, root)
+    raw_tx = wh.raw("raw_transactions")
+    runs = F.broadcast(replay.numbered_runs(raw_tx))
+    run_count = runs.count()
+    typed = silver.type_transactions(raw_tx).where(F.col("transaction_id").isNotNull())
+    typed = typed.withColumn(RUN_DAY, F.to_date("_ingested_at")).join(runs.select(RUN_DAY, "_seq"), RUN_DAY)
+    states = latest_per_key(typed.drop(RUN_DAY), ["transaction_id", "_seq"], ["_ingested_at"], drop_null_keys=False)
+    path = scratch_path(spark, "replay-states")
+    states.write.parquet(path)
+    states = spark.read.parquet(path)
+    last = replay.last_writes(spark, states.select("transaction_id", "_seq", "transaction_timestamp"), run_count,
+                              "transaction_timestamp")
+    rows = last.select("transaction_id", F.col("_state_seq").alias("_seq"), "_last_run").join(
+        states, ["transaction_id", "_seq"]
+    ).join(runs.select(F.col("_seq").alias("_last_run"), F.col("_run_at").alias("_cut")), "_last_run")
+
+    raw_w, raw_c, raw_m = wh.raw("raw_wallets"), wh.raw("raw_customers"), wh.raw("raw_merchants")
+    cuts = rows.select("_cut").distinct()
+    partial = None
+    for landed in (raw_w, raw_c, raw_m, wh.raw("raw_devices"), wh.raw("raw_payment_methods")):
+        p = replay.partial_day_cuts(landed, cuts)
+        partial = p if partial is None else partial.unionByName(p)
+    partial_cuts = [r[0] for r in partial.distinct().collect()]
+
+    wallets = replay.visible_versions(
+        timestamp_history(silver.type_wallets(raw_w), "wallet_id", history.WALLET_ATTRS, keep_open_day=True),
+        "wallet_id", run_times(raw_w))
+    customers = replay.visible_versions(
+        timestamp_history(silver.type_customers(raw_c), "customer_id", history.CUSTOMER_ATTRS, keep_open_day=True),
+        "customer_id", run_times(raw_c))
+    typed_m = silver.type_merchants(raw_m).withColumn("joined_date", F.col("joined_date").cast("timestamp"))
+    merchants = replay.visible_versions(
+        check_history(typed_m, "merchant_id", history.MERCHANT_TRACKED, (*history.MERCHANT_TRACKED, "joined_date"),
+                      keep_open_day=True),
+        "merchant_id", run_times(raw_m))
+
+    exact = rows.where(~F.col("_cut").isin(*partial_cuts)) if partial_cuts else rows
+    f = replay.join_as_of_cut(exact, merchants, "merchant_id", "merchant_id", "transaction_timestamp", "_cut",
+                              {"scd_id": "merchant_sk"}, backdate=False)
+    f = replay.join_as_of_cut(f, wallets, "wallet_id", "wallet_id", "transaction_timestamp", "_cut",
+                              {"scd_id": "wallet_sk", "customer_id": "_owner_id"}, backdate=True)
+    f = replay.join_as_of_cut(f, customers, "_owner_id", "customer_id", "transaction_timestamp", "_cut",
+                              {"scd_id": "customer_sk"}, backdate=True)
+    for key, sk, landed in (("device_id", "device_sk", wh.raw("raw_devices")),
+                            ("payment_method_id", "payment_method_sk", wh.raw("raw_payment_methods"))):
+        seen = replay.first_seen(landed, key).withColumnRenamed(key, "_seen_key")
+        f = f.join(seen, (F.col(key) == F.col("_seen_key")) & (F.col("_first_seen") <= F.col("_cut")), "left")
+        f = f.withColumn(sk, F.col("_seen_key")).drop("_seen_key", "_first_seen")
+    f = f.withColumn("transaction_date", F.to_date("transaction_timestamp"))
+    out = f.select(*[F.col(c).cast(FACT_SCHEMA[c].dataType) for c in FACT_COLUMNS])
+    for cut in partial_cuts:
+        ids = rows.where(F.col("_cut") == F.lit(cut)).drop("_seq", "_last_run", "_cut")
+        at_cut = Warehouse(spark, root, ingested_until=cut)
+        out = out.unionByName(at_cut.fact_for(ids))
+    table = _table(spark, "gold", "fact_replayed")
+    out.repartition("transaction_date").write.partitionBy("transaction_date").saveAsTable(table)
+    return spark.table(table).select(*FACT_COLUMNS)

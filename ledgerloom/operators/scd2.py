@@ -38,15 +38,16 @@ def _with_run_day(df: DataFrame, ingested_col: str) -> DataFrame:
     return df.withColumn(RUN_DAY, F.to_date(ingested_col))
 
 
-def _finish(versions: DataFrame, key: str, attr_cols: Sequence[str], valid_to: Column | None = None) -> DataFrame:
+def _finish(versions: DataFrame, key: str, attr_cols: Sequence[str], keep_open_day: bool = False) -> DataFrame:
     w = Window.partitionBy(key).orderBy("valid_from")
-    end = valid_to if valid_to is not None else F.lead("valid_from").over(w)
+    extra = [F.col(RUN_DAY).alias("opened_day")] if keep_open_day else []
     return versions.select(
         key,
         *attr_cols,
         "valid_from",
-        end.alias("valid_to"),
+        F.lead("valid_from").over(w).alias("valid_to"),
         scd_version_key([key], "valid_from").alias("scd_id"),
+        *extra,
     )
 
 
@@ -56,6 +57,7 @@ def timestamp_history(
     attr_cols: Sequence[str],
     updated_col: str = "updated_at",
     ingested_col: str = "_ingested_at",
+    keep_open_day: bool = False,
 ) -> DataFrame:
     """Replay daily runs with the timestamp strategy.
 
@@ -70,7 +72,7 @@ def timestamp_history(
     opened = per_day.withColumn("_prev_max", F.max(updated_col).over(w)).where(
         F.col("_prev_max").isNull() | (F.col(updated_col) > F.col("_prev_max"))
     )
-    return _finish(opened.withColumn("valid_from", F.col(updated_col)), key, attr_cols)
+    return _finish(opened.withColumn("valid_from", F.col(updated_col)), key, attr_cols, keep_open_day)
 
 
 def _changed(tracked_cols: Sequence[str], prefix: str = "_prev_") -> Column:
@@ -86,6 +88,7 @@ def check_history(
     tracked_cols: Sequence[str],
     attr_cols: Sequence[str],
     ingested_col: str = "_ingested_at",
+    keep_open_day: bool = False,
 ) -> DataFrame:
     """Replay daily runs with the check strategy over cumulative sources.
 
@@ -102,7 +105,7 @@ def check_history(
         "*", *[F.lag(c).over(w).alias("_prev_" + c) for c in tracked_cols], F.row_number().over(w).alias("_n")
     )
     opened = staged.where((F.col("_n") == 1) | _changed(tracked_cols)).withColumn("valid_from", F.col("_run_at"))
-    return _finish(opened, key, attr_cols)
+    return _finish(opened, key, attr_cols, keep_open_day)
 
 
 def presence_history(

@@ -7,9 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.jobs.context import Warehouse
-from ledgerloom.plans.schema import TRANSACTION_COLUMNS
 from ledgerloom.session import checkpoint_dir, scratch_path
-from ledgerloom.streaming.api_pages import start_api_stream
+from ledgerloom.streaming.api_pages import bronze_rows, start_api_stream
 from ledgerloom.streaming.silver import STATE_COLUMNS, start_silver_stream
 
 
@@ -36,9 +35,8 @@ def api_pages_to_bronze_stream(spark: SparkSession, root: str) -> DataFrame:
     checkpoint_dir(spark)
     wh = Warehouse(spark, root)
     path = root
-    store, bronze, landed, qtable = _names(spark, "bronze", "api_page_store", "api_transactions", "api_landed_pages",
-                                           "api_quarantine")
-    q = start_api_stream(spark, path, store, bronze, landed, qtable, scratch_path(spark, "api-stream"),
+    store, landing = _names(spark, "bronze", "api_page_store", "api_landing")
+    q = start_api_stream(spark, path, store, landing, scratch_path(spark, "api-stream"),
                          wh.raw("api_pages").schema, file_glob="api_pages.parquet")
     q.awaitTermination()
-    return spark.table(bronze).select(*TRANSACTION_COLUMNS, "source_system", "batch_id")
+    return bronze_rows(spark, landing)

@@ -79,7 +79,7 @@ def upsert_table(
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        content.write.insertInto(table, overwrite=True)
+        content.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
     for v in emptied:

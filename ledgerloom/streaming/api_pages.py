@@ -4,8 +4,13 @@ Pages arrive in micro-batches in fetch order.  Every page is kept in a page
 store (overwritten per micro-batch id, so replays are idempotent); after each
 micro-batch the runs it touched are re-examined and the rows of pages that
 are now reachable (pages 1..n all present and none before n ending the
-sequence) and not yet landed are appended to bronze.  After the whole table
-has streamed through, bronze equals the batch flatten of the same pages.
+sequence) and not yet landed are appended, clean and rejected rows together,
+to one landing table in a single write.  Which pages are landed is read back
+from that table, so a micro-batch replayed after a crash finds its pages
+landed (the write committed) or not (it did not) and never lands them twice.
+Bronze and the quarantine log are the two sides of the landing table.
+After the whole table has streamed through, bronze equals the batch flatten
+of the same pages.
 """
 
 from __future__ import annotations
@@ -13,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.quarantine import quarantine_records, split_quarantined
+from ledgerloom.operators.quarantine import split_quarantined
 from ledgerloom.plans.api import API_SOURCE, parse_pages, type_api_rows
 from ledgerloom.plans.schema import TRANSACTION_COLUMNS
 
@@ -33,44 +38,48 @@ def reachable_pages(pages: DataFrame) -> DataFrame:
     ).select("run_id", "page")
 
 
-def start_api_stream(spark: SparkSession, pages_path: str, page_store: str, bronze: str, landed_pages: str,
-                     quarantine_table: str, checkpoint: str, schema, max_files_per_trigger: int = 1,
-                        file_glob: str | None = None):
+def start_api_stream(spark: SparkSession, pages_path: str, page_store: str, landing: str,
+                     checkpoint: str, schema, max_files_per_trigger: int = 1,
+                     file_glob: str | None = None):
     """Start the stream with ``availableNow``; returns the streaming query."""
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         runs = batch.select("run_id").distinct()
         stored = batch.withColumn("epoch_id", F.lit(epoch_id))
-        prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        session = batch.sparkSession
+        prev = session.conf.get("spark.sql.sources.partitionOverwriteMode")
+        session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
             if spark.catalog.tableExists(page_store):
-                stored.write.insertInto(page_store, overwrite=True)
+                stored.write.option("partitionOverwriteMode", "dynamic").insertInto(page_store, overwrite=True)
             else:
                 stored.write.partitionBy("epoch_id").saveAsTable(page_store)
         finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+            session.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
         pages = spark.table(page_store).join(runs, "run_id", "left_semi").dropDuplicates(["fetch_id"])
         reach = reachable_pages(pages)
-        if spark.catalog.tableExists(landed_pages):
-            reach = reach.join(spark.table(landed_pages), ["run_id", "page"], "left_anti")
-        reach = reach.checkpoint(eager=True)
+        if spark.catalog.tableExists(landing):
+            done = spark.table(landing).select(F.col("batch_id").alias("run_id"), "page").distinct()
+            reach = reach.join(done, ["run_id", "page"], "left_anti")
         new_pages = pages.join(reach, ["run_id", "page"], "left_semi")
         parsed = parse_pages(new_pages)
-        rows = parsed.select("run_id", F.explode("_body.data").alias("_r"), "fetched_at").select(
-            "run_id", "fetched_at", *[F.col("_r." + c).alias(c) for c in TRANSACTION_COLUMNS]
+        rows = parsed.select("run_id", "page", F.explode("_body.data").alias("_r"), "fetched_at").select(
+            "run_id", "page", "fetched_at", *[F.col("_r." + c).alias(c) for c in TRANSACTION_COLUMNS]
         )
         typed = type_api_rows(rows).select(
             *TRANSACTION_COLUMNS, F.lit(API_SOURCE).alias("source_system"), F.col("run_id").alias("batch_id"),
-            F.col("fetched_at").alias("_fetched_at"),
+            "page", F.col("fetched_at").alias("_fetched_at"),
         )
         clean, rejected = split_quarantined(typed, ["transaction_id"])
-        mode = "append"
-        clean.write.mode(mode).partitionBy("source_system", "batch_id").saveAsTable(bronze)
-        quarantine_records(rejected, "transactions", quarantined_at=F.col("_fetched_at")).write.mode(mode).saveAsTable(
-            quarantine_table
+        landed = clean.withColumn("_rejected", F.lit(False)).withColumn("reason", F.lit(None).cast("string")).withColumn(
+            "row_data", F.lit(None).cast("string")
+        ).unionByName(
+            rejected.withColumn("_rejected", F.lit(True)).withColumn(
+                "row_data", F.to_json(F.struct(*[F.col(c) for c in [*TRANSACTION_COLUMNS, "source_system", "batch_id"]]),
+                                      {"ignoreNullFields": "false"})
+            )
         )
-        reach.write.mode(mode).saveAsTable(landed_pages)
+        landed.write.mode("append").partitionBy("source_system", "batch_id").saveAsTable(landing)
 
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
@@ -82,3 +91,17 @@ def start_api_stream(spark: SparkSession, pages_path: str, page_store: str, bron
         .trigger(availableNow=True)
         .start()
     )
+
+
+def bronze_rows(spark: SparkSession, landing: str) -> DataFrame:
+    """Clean landed rows: the bronze side of the landing table."""
+    return spark.table(landing).where(~F.col("_rejected")).select(*TRANSACTION_COLUMNS, "source_system", "batch_id")
+
+
+def quarantined_rows(spark: SparkSession, landing: str) -> DataFrame:
+    """Rejected landed rows in the quarantine log shape."""
+    t = spark.table(landing).where(F.col("_rejected"))
+    return t.select(
+        F.col("batch_id").alias("run_id"), F.lit("transactions").alias("table_name"), "source_system",
+        F.col("_fetched_at").alias("quarantined_at"), "reason", "row_data",
+    )

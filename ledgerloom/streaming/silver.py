@@ -48,15 +48,16 @@ def start_silver_stream(spark: SparkSession, landed_path: str, table: str, quara
         rec = quarantine_records(rejected, "transactions", row_cols=batch.columns).withColumn(
             "epoch_id", F.lit(epoch_id)
         )
-        prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        session = batch.sparkSession
+        prev = session.conf.get("spark.sql.sources.partitionOverwriteMode")
+        session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
             if spark.catalog.tableExists(quarantine_table):
-                rec.write.insertInto(quarantine_table, overwrite=True)
+                rec.write.option("partitionOverwriteMode", "dynamic").insertInto(quarantine_table, overwrite=True)
             else:
                 rec.write.partitionBy("epoch_id").saveAsTable(quarantine_table)
         finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+            session.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
         merge_latest(spark, table, type_transactions(clean))
 
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)

@@ -226,6 +226,32 @@ SELECT 'wallet_accounts', * FROM ({_watermark_sql("raw_wallets", "wallet_id", "u
 """
 
 
+# Flattened API rows with NULL keys quarantined, in SQL.
+API_TRANSACTIONS_SQL = f"""
+SELECT transaction_id, wallet_id, merchant_id, payment_method_id, device_id, transaction_timestamp, amount,
+       transaction_fee, cashback, loyalty_points, status, transaction_type, location_city, currency, fraud_flag,
+       'transactions_api' AS source_system, run_id AS batch_id
+FROM ({sqlf.api_rows()}) WHERE transaction_id IS NOT NULL
+"""
+
+# Per daily run: database load if it succeeded, else the API fallback, else failed, in SQL.
+FAILOVER_LOADS_SQL = f"""
+WITH runs AS (
+  SELECT run_id, max(CASE WHEN pipeline_name = 'db_load' AND status = 'success' THEN 1 ELSE 0 END) AS db_ok
+  FROM run_log WHERE stage = 'ingestion' AND table_name = 'transactions' GROUP BY run_id),
+db AS (SELECT batch_id AS run_id, count(*) AS n FROM raw_transactions WHERE transaction_id IS NOT NULL
+       GROUP BY batch_id),
+pages AS (SELECT DISTINCT run_id FROM api_pages),
+api AS (SELECT run_id, count(*) AS n FROM ({sqlf.api_rows()}) WHERE transaction_id IS NOT NULL GROUP BY run_id)
+SELECT r.run_id,
+       CASE WHEN r.db_ok = 1 THEN 'postgres' WHEN p.run_id IS NOT NULL THEN 'transactions_api' END AS source_used,
+       CASE WHEN r.db_ok = 1 THEN coalesce(db.n, 0) WHEN p.run_id IS NOT NULL THEN coalesce(api.n, 0) ELSE 0 END
+         AS rows_loaded,
+       CASE WHEN r.db_ok = 1 OR p.run_id IS NOT NULL THEN 'success' ELSE 'failed' END AS status
+FROM runs r LEFT JOIN db USING (run_id) LEFT JOIN pages p USING (run_id) LEFT JOIN api USING (run_id)
+"""
+
+
 def backfill_window(spark: SparkSession, root: str) -> DataFrame:
     """Current transactions of a fixed half-open window, re-extracted as batch 'backfill-manual'."""
     t = Warehouse(spark, root).stg_transactions

@@ -249,3 +249,36 @@ LEFT JOIN ({mh}) m ON m.merchant_id = t.merchant_id AND m.valid_from <= t.transa
                   AND (m.valid_to IS NULL OR t.transaction_timestamp < m.valid_to)
 LEFT JOIN ({dv}) dv ON dv.device_id = t.device_id
 LEFT JOIN ({pm}) pm ON pm.payment_method_id = t.payment_method_id"""
+
+
+def api_rows() -> str:
+    """Typed elements of every API page up to its run's stop page (DuckDB JSON functions)."""
+    return f"""WITH p AS (
+  SELECT run_id, page, page_size, date_from, fetched_at, body,
+         json_extract(body, '$.links') AS links, json_extract_string(body, '$.links.next') AS nxt,
+         json_extract(body, '$.pagination') AS pag,
+         TRY_CAST(json_extract_string(body, '$.pagination.total_pages') AS INTEGER) AS total_pages,
+         coalesce(json_array_length(json_extract(body, '$.data')), 0) AS n
+  FROM api_pages),
+e AS (
+  SELECT *, CASE WHEN links IS NOT NULL AND json_type(links) <> 'NULL' THEN nxt IS NULL
+                 WHEN pag IS NOT NULL AND json_type(pag) <> 'NULL' THEN page >= total_pages
+                 ELSE n < page_size END AS ends
+  FROM p),
+stop AS (SELECT run_id, min(page) AS s FROM e WHERE ends GROUP BY run_id),
+seq AS (SELECT e.* FROM e LEFT JOIN stop USING (run_id) WHERE stop.s IS NULL OR e.page <= stop.s),
+items AS (SELECT run_id, date_from, fetched_at, unnest(json_extract(body, '$.data[*]')) AS item FROM seq),
+raw AS (
+  SELECT run_id, date_from, fetched_at,
+         {", ".join(f"json_extract_string(item, '$.{c}') AS {c}" for c in (
+             "transaction_id", "wallet_id", "merchant_id", "payment_method_id", "device_id",
+             "transaction_timestamp", "amount", "transaction_fee", "cashback", "loyalty_points", "status",
+             "transaction_type", "location_city", "currency", "fraud_flag"))}
+  FROM items)
+SELECT run_id, date_from, fetched_at, transaction_id, wallet_id, merchant_id, payment_method_id, device_id,
+       CASE WHEN regexp_matches(transaction_timestamp, '^\\d{{4}}-\\d{{1,2}}-\\d{{1,2}}[T ]\\d{{1,2}}:\\d{{2}}')
+            THEN try_cast(transaction_timestamp AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS transaction_timestamp,
+       {dec('amount', 18, 2)} AS amount, {dec('transaction_fee', 18, 4)} AS transaction_fee,
+       {dec('cashback', 18, 4)} AS cashback, {integer('loyalty_points')} AS loyalty_points,
+       status, transaction_type, location_city, currency, {boolean('fraud_flag')} AS fraud_flag
+FROM raw"""

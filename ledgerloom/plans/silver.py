@@ -111,8 +111,14 @@ def type_payment_methods(raw: DataFrame) -> DataFrame:
 
 
 def stg_transactions(raw: DataFrame) -> DataFrame:
-    """One row per transaction id: the most recently ingested version, typed."""
-    return latest_per_key(type_transactions(raw), ["transaction_id"], ["_ingested_at"])
+    """One row per transaction id: the most recently ingested version, typed.
+
+    Rows are shuffled by id before they are typed: the dedup needs that
+    shuffle anyway, and parsing then runs in every reduce task instead of in
+    however few tasks read the landed files.  Ids hold a handful of rows each,
+    so no partial top-1 is needed before the shuffle.
+    """
+    return latest_per_key(type_transactions(raw.repartition("transaction_id")), ["transaction_id"], ["_ingested_at"])
 
 
 def stg_customers(raw: DataFrame) -> DataFrame:
@@ -140,7 +146,8 @@ def stg_payment_methods(raw: DataFrame) -> DataFrame:
 
 def dedup_latest_ingested(raw: DataFrame) -> DataFrame:
     """Raw transaction rows, untouched, reduced to the latest ingested per id."""
-    return latest_per_key(raw.select(*TRANSACTION_COLUMNS, *LINEAGE), ["transaction_id"], ["_ingested_at"])
+    rows = raw.select(*TRANSACTION_COLUMNS, *LINEAGE).repartition("transaction_id")
+    return latest_per_key(rows, ["transaction_id"], ["_ingested_at"])
 
 
 def dedup_latest_version(raw: DataFrame) -> DataFrame:

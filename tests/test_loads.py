@@ -87,8 +87,11 @@ def test_failed_rollback_keeps_the_marker(spark, monkeypatch):
 
 
 def test_fallback_only_when_primary_fails():
-    ok = lambda: LoadResult("transactions", "postgres", "r", "success")
-    api = lambda: LoadResult("transactions", "transactions_api", "r", "success")
+    def ok():
+        return LoadResult("transactions", "postgres", "r", "success")
+
+    def api():
+        return LoadResult("transactions", "transactions_api", "r", "success")
 
     def fail():
         raise ConnectionError("database down")

@@ -22,14 +22,25 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+class CheckpointDirMissing(RuntimeError):
+    """A cluster session names no shared checkpoint folder."""
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, setting a local one only if unset."""
+    """Return the shared checkpoint folder (``spark.checkpoint.dir``).
+
+    A local folder is created only for a local-mode session that names none
+    (tests, single-machine runs); a cluster session without the setting is an
+    error, since executors cannot share a machine-local folder.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise CheckpointDirMissing("set spark.checkpoint.dir to a folder shared by all executors")
         configured = tempfile.mkdtemp(prefix="ledgerloom-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

@@ -133,6 +133,11 @@ SELECT customer_id, valid_from, coalesce(valid_to, TIMESTAMP '9999-12-31 00:00:0
 FROM ({SNAPSHOT_CUSTOMERS_SQL})
 """
 
+DIM_DEVICE_SQL = f"""SELECT device_id AS device_sk, device_id, device_type, operating_system
+FROM ({sqlf.stg_simple("raw_devices", "device_id", ["device_type", "operating_system"])})"""
+DIM_PAYMENT_METHOD_SQL = f"""SELECT payment_method_id AS payment_method_sk, payment_method_id, payment_method, provider
+FROM ({sqlf.stg_simple("raw_payment_methods", "payment_method_id", ["payment_method", "provider"])})"""
+
 # The fact and what is built on it, in SQL with plain range joins.
 FACT_TRANSACTIONS_SQL = sqlf.fact()
 MART_DAILY_TRANSACTION_SUMMARY_SQL = f"""

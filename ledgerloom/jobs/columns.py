@@ -89,6 +89,23 @@ FROM raw_transactions GROUP BY source_system, batch_id
 """
 
 
+# Row count per landed table and whether its load may pass, in SQL.
+ROW_GATES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count, '{kind}' AS load_kind, "
+    f"{'true' if kind == 'incremental' else 'count(*) > 0'} AS ok FROM {name}"
+    for name, kind in (("raw_customers", "incremental"), ("raw_wallets", "incremental"),
+                       ("raw_transactions", "incremental"), ("raw_merchants", "full"), ("raw_devices", "full"),
+                       ("raw_payment_methods", "full"))
+)
+
+# Devices stamped with the fixed lineage of the example, in SQL.
+STAMPED_DEVICES_SQL = """
+SELECT device_id, device_type, operating_system, TIMESTAMP '2024-04-01 02:00:00' AS _ingested_at,
+       'csv' AS source_system, 'manual-0001' AS batch_id
+FROM raw_devices
+"""
+
+
 def _distinct_texts(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:

@@ -59,6 +59,41 @@ SELECT run_id, stage, started_at,
 FROM r
 """
 
+# One row per build node that did not pass, in SQL.
+STAGE_DETAIL_SQL = """
+WITH r AS (SELECT run_id, stage, started_at, unnest(json_extract(run_results, '$.results[*]')) AS n
+           FROM stage_results WHERE run_results IS NOT NULL)
+SELECT run_id, stage, json_extract_string(n, '$.unique_id') AS table_name, json_extract_string(n, '$.status') AS status,
+       started_at,
+       CASE WHEN json_extract_string(n, '$.execution_time') IS NOT NULL
+            THEN started_at + to_microseconds(CAST(round(CAST(json_extract_string(n, '$.execution_time') AS DOUBLE)
+                                                       * 1000000) AS BIGINT)) END AS ended_at,
+       TRY_CAST(json_extract_string(n, '$.failures') AS BIGINT) AS rows_processed,
+       json_extract_string(n, '$.message') AS error_message
+FROM r
+WHERE json_extract_string(n, '$.status') IS NULL OR json_extract_string(n, '$.status') NOT IN ('pass', 'success')
+"""
+
+# Loads that began and never committed, with the landed rows to remove, in SQL.
+PENDING_RECOVERY_SQL = """
+WITH w AS (
+  SELECT *, lead(value) OVER k AS next_value, lead(pending_batch_id) OVER k AS next_pb,
+         lead(pending_value) OVER k AS next_pv, lead(recorded_at) OVER k IS NULL AS still_pending
+  FROM watermark_log WINDOW k AS (PARTITION BY key ORDER BY recorded_at)),
+stopped AS (
+  SELECT key, pending_batch_id, pending_value, still_pending,
+         regexp_extract(key, '/([^.]*)\.', 1) AS src, regexp_extract(key, '/[^.]*\.(.*)$', 1) AS tbl
+  FROM w WHERE pending_batch_id IS NOT NULL
+   AND NOT (next_pb IS NULL AND next_pv IS NULL AND next_value IS NOT DISTINCT FROM pending_value
+            AND NOT still_pending)),
+landed AS (
+  SELECT 'customers' AS tbl, source_system, batch_id, count(*) AS n FROM raw_customers GROUP BY ALL
+  UNION ALL SELECT 'wallet_accounts', source_system, batch_id, count(*) FROM raw_wallets GROUP BY ALL
+  UNION ALL SELECT 'transactions', source_system, batch_id, count(*) FROM raw_transactions GROUP BY ALL)
+SELECT s.key, s.pending_batch_id, s.pending_value, s.still_pending, coalesce(l.n, 0) AS rows_to_remove
+FROM stopped s LEFT JOIN landed l ON l.tbl = s.tbl AND l.source_system = s.src AND l.batch_id = s.pending_batch_id
+"""
+
 # Batch health per run and table from the run log, reconciliation and quarantine summary, in SQL.
 BATCH_HEALTH_SQL = f"""
 WITH p AS (SELECT * FROM run_log WHERE stage = 'ingestion' AND table_name IS NOT NULL),

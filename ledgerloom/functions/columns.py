@@ -33,14 +33,16 @@ def day_start(c) -> Column:
 
 
 def safe_rate(numerator, denominator, digits: int = 4) -> Column:
-    """Ratio rounded half up to ``digits`` places; NULL on a zero denominator.
+    """Ratio of two non-negative counts rounded half up to ``digits`` places; NULL on a zero denominator.
 
-    Rounding happens on a decimal so that halves round up exactly, then the
-    result is a double.
+    Rounded as ``floor((a * 2 * 10^d + b) / (2 * b)) / 10^d``: the quotient of two
+    exactly representable integers is correctly rounded, so no intermediate
+    rounding can push a half the wrong way.
     """
-    num = _col(numerator).cast("decimal(38,0)")
-    den = F.nullif(_col(denominator), F.lit(0)).cast("decimal(38,0)")
-    return F.round(F.try_divide(num, den), digits).cast("double")
+    scale = 10 ** digits
+    a = _col(numerator).cast("long")
+    b = F.nullif(_col(denominator).cast("long"), F.lit(0))
+    return (F.floor((a * F.lit(2 * scale) + b) / (b * F.lit(2))) / F.lit(float(scale))).cast("double")
 
 
 def scd_version_key(key_cols: Sequence[str], valid_from) -> Column:

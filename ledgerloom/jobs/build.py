@@ -13,6 +13,7 @@ from ledgerloom.jobs.context import Warehouse
 from ledgerloom.operators.asof import point_in_time_join
 from ledgerloom.operators.lookback import lookback_slice
 from ledgerloom.plans import gold, history, silver
+from ledgerloom.functions.parsing import parse_timestamp_multi
 from ledgerloom.plans.schema import LINEAGE
 
 UTC = dt.timezone.utc
@@ -383,6 +384,40 @@ WHERE transaction_timestamp >= m - INTERVAL 3 DAY
 """
 
 
+# Lateness of landed transactions per landing day, in SQL.
+LATE_ARRIVALS_SQL = f"""
+WITH t AS (
+  SELECT CAST(_ingested_at AS DATE) AS landing_date, _ingested_at, {sqlf.ts('transaction_timestamp')} AS ts
+  FROM raw_transactions WHERE transaction_id IS NOT NULL),
+h AS (SELECT landing_date, ts, (epoch_us(_ingested_at) - epoch_us(ts)) / 3.6e9 AS lateness FROM t)
+SELECT landing_date, count(*) AS landed_rows, count(ts) AS timed_rows,
+       count(*) FILTER (WHERE lateness > 72) AS late_rows, max(lateness) AS max_lateness_hours,
+       CASE WHEN count(ts) = 0 THEN NULL ELSE
+         floor((count(*) FILTER (WHERE lateness > 72) * 20000 + count(ts)) / (2 * count(ts))) / 10000.0 END
+         AS late_share
+FROM h GROUP BY landing_date
+"""
+
+# Landed rows later than the refresh lookback (three days) may be missed by the incremental fact.
+LATE_AFTER_HOURS = 72
+
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing day: rows landed, rows with a time, rows landed more than three days after
+    their event (outside the fact refresh's lookback), the worst lateness and the late share."""
+    raw = Warehouse(spark, root).raw("raw_transactions").where(F.col("transaction_id").isNotNull())
+    ts = parse_timestamp_multi("transaction_timestamp")
+    lateness = (F.unix_micros("_ingested_at") - F.unix_micros(ts)) / F.lit(3.6e9)
+    rows = raw.select(F.to_date("_ingested_at").alias("landing_date"), ts.alias("_ts"), lateness.alias("_late"))
+    agg = rows.groupBy("landing_date").agg(
+        F.count(F.lit(1)).alias("landed_rows"),
+        F.count("_ts").alias("timed_rows"),
+        F.count_if(F.col("_late") > LATE_AFTER_HOURS).alias("late_rows"),
+        F.max("_late").cast("double").alias("max_lateness_hours"),
+    )
+    return agg.withColumn("late_share", safe_rate("late_rows", "timed_rows"))
+
+
 def day_bucket(spark: SparkSession, root: str) -> DataFrame:
     t = Warehouse(spark, root).stg_transactions
     return t.select(

@@ -75,6 +75,7 @@ def test_null_key_reason_in_declared_order(spark):
 
 
 def test_safe_rate_rounds_half_up_and_handles_zero(spark):
-    df = spark.createDataFrame([(3, 20000), (1, 3), (0, 0)], "a long, b long")
+    df = spark.createDataFrame([(3, 20000), (1, 3), (0, 0), (11, 222), (2, 3)], "a long, b long")
     got = [r[0] for r in df.select(safe_rate("a", "b")).collect()]
-    assert got == [0.0002, 0.3333, None]
+    # 11/222 = 0.049549...: rounding through six places first would give 0.0496
+    assert got == [0.0002, 0.3333, None, 0.0495, 0.6667]

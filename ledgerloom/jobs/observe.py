@@ -75,7 +75,7 @@ WHERE json_extract_string(n, '$.status') IS NULL OR json_extract_string(n, '$.st
 """
 
 # Loads that began and never committed, with the landed rows to remove, in SQL.
-PENDING_RECOVERY_SQL = """
+PENDING_RECOVERY_SQL = r"""
 WITH w AS (
   SELECT *, lead(value) OVER k AS next_value, lead(pending_batch_id) OVER k AS next_pb,
          lead(pending_value) OVER k AS next_pv, lead(recorded_at) OVER k IS NULL AS still_pending

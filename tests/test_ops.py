@@ -151,3 +151,15 @@ def test_publish_twice_leaves_one_copy(spark):
     publish_table(spark, df, "t_pub", "merchants")
     publish_table(spark, df.where("merchant_id = 'm1'"), "t_pub", "merchants")
     assert [r.merchant_id for r in spark.table("t_pub.merchants").collect()] == ["m1"]
+
+
+def test_log_writes_are_swallowed(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS t_log")
+    rows = observe.to_run_log(spark.createDataFrame([("r1", "ingestion", "success")], "run_id string, stage string, status string"))
+    assert rows.select("rows_processed").first()[0] is None
+    assert observe.append_log(rows, "t_log.run_log")
+    assert spark.table("t_log.run_log").count() == 1
+    bad = spark.createDataFrame([("x",)], "only string")
+    assert observe.append_log(bad, "t_log.run_log") is False
+    with pytest.raises(Exception):
+        observe.append_log(bad, "t_log.run_log", swallow_errors=False)

@@ -19,7 +19,7 @@ from ledgerloom.jobs import sql_fragments as sqlf
 from ledgerloom.jobs.context import Warehouse
 from ledgerloom.operators.bronze import append_batch
 from ledgerloom.operators.lineage import require_columns
-from ledgerloom.operators.observe import to_run_log
+from ledgerloom.operators.observe import append_log, to_run_log
 from ledgerloom.operators.quarantine import quarantine_records, split_quarantined
 from ledgerloom.plans.api import API_SOURCE, api_bronze_rows
 from ledgerloom.plans.schema import FULL_LOAD_TABLES, REQUIRED_COLUMNS, SOURCES, TRANSACTION_COLUMNS
@@ -81,8 +81,8 @@ def _ingest(spark: SparkSession, root: str, tables) -> DataFrame:
         except Exception as e:  # one table failing must not stop the others
             run_rows.append((table_name, "failed", str(e)[:500]))
     log = spark.createDataFrame(run_rows, "table_name string, status string, error_message string")
-    to_run_log(log.withColumns({"stage": F.lit("ingestion"), "pipeline_name": F.lit("bronze_ingestion"),
-                                "run_id": F.lit(prefix)})).write.saveAsTable(f"{prefix}_run_log")
+    append_log(to_run_log(log.withColumns({"stage": F.lit("ingestion"), "pipeline_name": F.lit("bronze_ingestion"),
+                                           "run_id": F.lit(prefix)})), f"{prefix}_run_log")
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)

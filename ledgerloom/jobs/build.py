@@ -311,14 +311,15 @@ def customer_attributes_as_was(spark: SparkSession, root: str) -> DataFrame:
     d = wh.dim_customers.select(
         F.col("customer_sk").alias("_sk"), "customer_id", "risk_level", "kyc_status"
     )
-    return wh.fact.join(d, F.col("customer_sk") == F.col("_sk"), "inner").select(
+    f = wh.with_wallet_and_customer_keys()
+    return f.join(d, F.col("customer_sk") == F.col("_sk"), "inner").select(
         "transaction_id", "customer_id", "risk_level", "kyc_status"
     )
 
 
 def current_wallet_totals(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
-    return gold.current_wallet_totals(wh.fact, wh.dim_wallet)
+    return gold.current_wallet_totals(wh.with_wallet_and_customer_keys(), wh.dim_wallet)
 
 
 # ---- fact and marts --------------------------------------------------------
@@ -327,13 +328,15 @@ def fact_transactions_full(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mart_daily_transaction_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mart over the fact's rows; only the merchant key is needed, so only it is resolved."""
     wh = Warehouse(spark, root)
-    return gold.mart_daily_transaction_summary(wh.fact, wh.dim_merchant)
+    return gold.mart_daily_transaction_summary(wh.with_merchant_key(), wh.dim_merchant)
 
 
 def mart_customer_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Customer mart over the fact's rows; only the wallet and customer keys are resolved."""
     wh = Warehouse(spark, root)
-    return gold.mart_customer_summary(wh.fact, wh.dim_customers)
+    return gold.mart_customer_summary(wh.with_wallet_and_customer_keys(), wh.dim_customers)
 
 
 def lookback_increment(spark: SparkSession, root: str) -> DataFrame:

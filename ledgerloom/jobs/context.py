@@ -141,3 +141,20 @@ class Warehouse:
     @cached_property
     def fact(self) -> DataFrame:
         return self.fact_for(self.stg_transactions)
+
+    def with_merchant_key(self) -> DataFrame:
+        """Staged transactions with only ``merchant_sk`` resolved (what the daily mart needs).
+
+        Each key of the fact is resolved independently of the others, so a
+        job that needs one key skips the other lookups.
+        """
+        return gold.point_in_time_join(
+            self.stg_transactions, self.merchant_history, "merchant_id", "transaction_timestamp", "merchant_id",
+            {"scd_id": "merchant_sk"},
+        )
+
+    def with_wallet_and_customer_keys(self) -> DataFrame:
+        """Staged transactions with ``wallet_sk`` and ``customer_sk`` resolved."""
+        return gold.resolve_wallet_and_customer(
+            self.stg_transactions, self.wallet_windows, self.customer_windows, materialize=self.materialize
+        )

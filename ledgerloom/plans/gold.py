@@ -137,7 +137,8 @@ def mart_daily_transaction_summary(fact: DataFrame, dim_merchant: DataFrame) ->
 def customer_totals(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Lifetime totals per customer id over all versions (inner join on the key)."""
     d = dim_customers.select(F.col("customer_sk").alias("_c_sk"), "customer_id")
-    j = fact.join(d, F.col("customer_sk") == F.col("_c_sk"), "inner")
+    cols = ["customer_sk", "amount", "transaction_timestamp", "fraud_flag", "status"]
+    j = fact.select(*cols).join(d, F.col("customer_sk") == F.col("_c_sk"), "inner")
     return j.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("amount").alias("_spend"),
@@ -184,6 +185,7 @@ def current_wallet_totals(fact: DataFrame, dim_wallet: DataFrame) -> DataFrame:
     d = dim_wallet.select(F.col("wallet_sk").alias("_w_sk"), "wallet_id")
     totals = (
         fact.where(F.col("wallet_sk").isNotNull())
+        .select("wallet_sk", "amount")
         .join(d, F.col("wallet_sk") == F.col("_w_sk"), "inner")
         .groupBy("wallet_id")
         .agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_sum"), F.count("amount").alias("_n_amount"))

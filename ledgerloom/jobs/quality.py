@@ -168,10 +168,14 @@ def silver_accepted_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Orphan foreign keys; each child view is read once for all of its key columns."""
     wh = Warehouse(spark, root)
-    out = None
+    by_child: dict[str, dict[str, DataFrame]] = {}
     for child, col, parent, pcol in RELATIONSHIPS:
-        part = checks.orphans(getattr(wh, child), child, col, getattr(wh, parent), pcol)
+        by_child.setdefault(child, {})[col] = getattr(wh, parent).select(pcol)
+    out = None
+    for child, parents in by_child.items():
+        part = checks.orphans_many(getattr(wh, child), child, parents)
         out = part if out is None else out.unionByName(part)
     return out
 

@@ -47,13 +47,15 @@ def resolve_wallet_and_customer(
     wallet_windows: DataFrame,
     customer_windows: DataFrame,
     materialize=None,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Wallet version at the event time, then the owner's customer version at the same time.
 
     No wallet version means no customer.  The customer lookup needs the
     owners found by the wallet lookup, so ``materialize`` (for example
     ``DataFrame.checkpoint``) may persist the wallet-resolved rows once
-    instead of recomputing them for the customer key days.
+    instead of recomputing them for the customer key days.  ``key_source``
+    supplies the wallet key days from a cheaper frame than ``transactions``.
     """
     with_wallet = point_in_time_join(
         transactions,
@@ -62,6 +64,7 @@ def resolve_wallet_and_customer(
         "transaction_timestamp",
         "wallet_id",
         {"wallet_sk": "wallet_sk", "customer_id": "_owner_id", "valid_from": "wallet_valid_from"},
+        event_keys=key_source,
     )
     if materialize is not None:
         with_wallet = materialize(with_wallet)
@@ -106,7 +109,7 @@ def fact_transactions(
         stg_transactions, merchant_history, "merchant_id", "transaction_timestamp", "merchant_id",
         {"scd_id": "merchant_sk"},
     )
-    f = resolve_wallet_and_customer(f, wallet_windows, customer_windows, materialize)
+    f = resolve_wallet_and_customer(f, wallet_windows, customer_windows, materialize, key_source=stg_transactions)
     f = lookup_type1(f, dim_device, "device_id", {"device_sk": "device_sk"})
     f = lookup_type1(f, dim_payment_method, "payment_method_id", {"payment_method_sk": "payment_method_sk"})
     f = f.withColumn("transaction_date", day_date("transaction_timestamp"))

@@ -6,12 +6,18 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.jobs import sql_fragments as sqlf
 from ledgerloom.jobs.context import Warehouse
 from ledgerloom.session import checkpoint_dir, scratch_path
 from ledgerloom.streaming.api_pages import bronze_rows, start_api_stream
 from ledgerloom.streaming.silver import STATE_COLUMNS, start_silver_stream
 
 
+# After the whole table has streamed, the latest-state table equals silver transactions, in SQL.
+SILVER_STREAM_SQL = f"""SELECT transaction_id, transaction_timestamp, amount, status, fraud_flag, _ingested_at, batch_id
+FROM ({sqlf.stg_transactions()})"""
+
+
 def _names(spark: SparkSession, db: str, *names: str) -> list[str]:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     tag = uuid.uuid4().hex[:10]

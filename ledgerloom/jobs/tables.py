@@ -83,6 +83,15 @@ WHERE fact_row_count <> staging_row_count
 """
 
 
+# Compaction moves rows without changing them: row counts before and after, in SQL.
+COMPACT_GOLD_SQL = f"""
+SELECT 'fact_transactions' AS table_name, count(*) AS rows_before, count(*) AS rows_after FROM ({sqlf.fact()})
+UNION ALL SELECT 'dim_customers', count(*), count(*) FROM ({sqlf.snapshot_customers()})
+UNION ALL SELECT 'dim_wallet', count(*), count(*) FROM ({sqlf.snapshot_wallets()})
+UNION ALL SELECT 'dim_merchant', count(*), count(*) FROM ({sqlf.snapshot_merchants()})
+"""
+
+
 def _table(spark: SparkSession, db: str, name: str) -> str:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     return f"{db}.{name}_{uuid.uuid4().hex[:10]}"

@@ -246,8 +246,10 @@ def incremental_fact_replay(spark: SparkSession, root: str) -> DataFrame:
     path = scratch_path(spark, "replay-states")
     states.write.parquet(path)
     states = spark.read.parquet(path)
-    last = replay.last_writes(spark, states.select("transaction_id", "_seq", "transaction_timestamp"), run_count,
-                              "transaction_timestamp")
+    narrow = states.select("transaction_id", "_seq", "transaction_timestamp")
+    last = replay.last_writes_monotone(spark, narrow, runs, "transaction_timestamp")
+    if last is None:
+        last = replay.last_writes(spark, narrow, run_count, "transaction_timestamp")
     rows = last.select("transaction_id", F.col("_state_seq").alias("_seq"), "_last_run").join(
         states, ["transaction_id", "_seq"]
     ).join(runs.select(F.col("_seq").alias("_last_run"), F.col("_run_at").alias("_cut")), "_last_run")

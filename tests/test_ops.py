@@ -163,3 +163,18 @@ def test_log_writes_are_swallowed(spark):
     assert observe.append_log(bad, "t_log.run_log") is False
     with pytest.raises(Exception):
         observe.append_log(bad, "t_log.run_log", swallow_errors=False)
+
+
+def test_suite_statuses_follow_severity(spark):
+    from ledgerloom.operators.checks import Check, run_suite
+
+    two = spark.createDataFrame([("a",), ("b",)], "v string")
+    none = two.where("false")
+    counted = spark.createDataFrame([("x", 3), ("y", 4)], "value string, row_count long")
+    res = {r.check_name: (r.failures, r.status) for r in run_suite(spark, [
+        Check("err", "t", "error", lambda: two),
+        Check("wrn", "t", "warn", lambda: two),
+        Check("ok", "t", "error", lambda: none),
+        Check("sum", "t", "warn", lambda: counted, count_col="row_count"),
+    ]).collect()}
+    assert res == {"err": (2, "fail"), "wrn": (2, "warn"), "ok": (0, "pass"), "sum": (7, "warn")}

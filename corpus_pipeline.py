@@ -42,10 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every text, with the byte offsets where tokens end."""
-    tokens = bpe.encoder(spark)("text").alias("tokens")
-    encoded = docs.select("doc_id", "lang", "source", tokens)
-    ids = F.col("tokens.ids")
-    return encoded.select("doc_id", "lang", "source", bpe.token_count(ids).alias("n_tokens"), ids, "tokens.ends")
+    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"))
+    return encoded.withColumn("n_tokens", bpe.token_count(F.col("ids")))
 
 
 STAGES = [

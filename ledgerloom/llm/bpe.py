@@ -18,15 +18,15 @@ import base64
 import heapq
 import os
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import tiktoken
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.texts import code_points, runs
+from ledgerloom.llm.texts import code_points, map_runs, runs
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -189,7 +189,7 @@ def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 class _Pieces(dict):
     """Packed ids by pre-token; forgets all once it holds ``most`` pre-tokens."""
 
-    def __init__(self, ranks: dict[bytes, int], most: int = 500_000):
+    def __init__(self, ranks: dict[bytes, int], most: int = 250_000):
         super().__init__()
         self.ranks, self.most = ranks, most
 
@@ -244,34 +244,41 @@ def read_vocabulary(path: str | None = None) -> bytes:
         return f.read()
 
 
-def encoder(spark: SparkSession, path: str | None = None):
-    """A column function: text to struct(ids, ends).
+def shared_vocabulary(spark: SparkSession, path: str | None = None) -> Callable[[], Vocabulary]:
+    """Read a rank file (a megabyte or so) once and broadcast it; tasks call the result."""
+    content = spark.sparkContext.broadcast(read_vocabulary(path))
+    return lambda: _vocabulary(content.value)
+
+
+def encode(docs: DataFrame, text: str = "text", path: str | None = None) -> DataFrame:
+    """``docs`` with the columns ids and ends in place of its text.
 
     ``ids`` are the token ids and ``ends`` the byte offsets where tokens end,
-    both packed as little-endian unsigned 32-bit integers.  The rank file (a
-    megabyte or so) is read once here and broadcast.
+    both packed as little-endian unsigned 32-bit integers.
     """
-    shared = spark.sparkContext.broadcast(read_vocabulary(path))
+    vocabulary = shared_vocabulary(docs.sparkSession, path)
+
+    def start():
+        words = vocabulary()
+
+        def made(texts: list[str | None]) -> dict[str, list]:
+            ids = words.encode([t or "" for t in texts])
+            return {"ids": ids, "ends": [words.offsets(i) for i in ids]}
 
-    @F.pandas_udf("ids binary, ends binary")
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        vocabulary = _vocabulary(shared.value)
-        ids = vocabulary.encode([t if t is not None else "" for t in texts])
-        return pd.DataFrame({"ids": ids, "ends": [vocabulary.offsets(i) for i in ids]})
+        return made
 
-    return encode
+    return map_runs(docs, [text], "ids binary, ends binary", start)
 
 
-def decoder(spark: SparkSession, path: str | None = None):
-    """A column function: packed ids to the bytes of their text (null to null)."""
-    shared = spark.sparkContext.broadcast(read_vocabulary(path))
+def decode(encoded: DataFrame, ids: str = "ids", path: str | None = None) -> DataFrame:
+    """``encoded`` with the column decoded, the bytes of the text, in place of its packed ids; null stays null."""
+    vocabulary = shared_vocabulary(encoded.sparkSession, path)
 
-    @F.pandas_udf("binary")
-    def decode(ids: pd.Series) -> pd.Series:
-        vocabulary = _vocabulary(shared.value)
-        return pd.Series([None if i is None else vocabulary.decode(i) for i in ids], dtype=object)
+    def start():
+        words = vocabulary()
+        return lambda packed: {"decoded": [None if i is None else words.decode(i) for i in packed]}
 
-    return decode
+    return map_runs(encoded, [ids], "decoded binary", start)
 
 
 def token_count(ids: Column) -> Column:

@@ -16,11 +16,10 @@ text that the ones before have left; places beyond its end mean its end.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from ledgerloom.llm.bpe import Vocabulary, _vocabulary, pre_token_starts, read_vocabulary
+from ledgerloom.llm.bpe import Vocabulary, pre_token_starts, shared_vocabulary
+from ledgerloom.llm.texts import map_runs
 
 PRE_TOKENS = 48
 LEAST_CHARS = 16
@@ -107,44 +106,56 @@ class CountedText:
         return used[:, 0].tolist(), used[:, 1].tolist()
 
 
-def counter(spark: SparkSession, path: str | None = None):
-    """A column function: text to struct(n_tokens, leaf_chars, leaf_tokens), to be kept beside the text."""
-    shared = spark.sparkContext.broadcast(read_vocabulary(path))
+def count(docs: DataFrame, text: str = "text", path: str | None = None) -> DataFrame:
+    """``docs`` with n_tokens, leaf_chars and leaf_tokens, to be kept beside the text."""
+    vocabulary = shared_vocabulary(docs.sparkSession, path)
 
-    @F.pandas_udf("n_tokens long, leaf_chars array<int>, leaf_tokens array<int>")
-    def count(texts: pd.Series) -> pd.DataFrame:
-        vocabulary = _vocabulary(shared.value)
-        rows = []
-        for text in texts:
-            leaves = cut_leaves(text if text is not None else "")
-            tokens = [len(ids) // 4 for ids in vocabulary.encode(leaves)]
-            rows.append((sum(tokens), [len(x) for x in leaves], tokens))
-        return pd.DataFrame(rows, columns=["n_tokens", "leaf_chars", "leaf_tokens"])
+    def start():
+        words = vocabulary()
 
-    return count
+        def made(texts: list[str | None]) -> dict[str, list]:
+            found: dict[str, list] = {"n_tokens": [], "leaf_chars": [], "leaf_tokens": []}
+            for given in texts:
+                leaves = cut_leaves(given or "")
+                tokens = [len(ids) // 4 for ids in words.encode(leaves)]
+                found["n_tokens"].append(sum(tokens))
+                found["leaf_chars"].append([len(x) for x in leaves])
+                found["leaf_tokens"].append(tokens)
+            return found | {text: texts}
 
+        return made
 
-def editor(spark: SparkSession, path: str | None = None):
-    """A column function of (text, counts, edits) to the edited text, its counts and the characters encoded again.
+    return map_runs(docs, [text], f"`{text}` string, n_tokens long, leaf_chars array<int>, leaf_tokens array<int>", start)
 
-    ``counts`` is what :func:`counter` made; ``edits`` is an array of
-    struct(start, removed, inserted), a document's own list of pending edits.
+
+def edit(counted: DataFrame, edits: str = "edits", text: str = "text", path: str | None = None) -> DataFrame:
+    """Apply pending edits to texts and the counts that :func:`count` made.
+
+    ``edits`` names an array of struct(start, removed, inserted), a document's own
+    list.  It gives way to ``encoded_chars``: how many characters were encoded again.
     """
-    shared = spark.sparkContext.broadcast(read_vocabulary(path))
-
-    @F.pandas_udf("text string, n_tokens long, leaf_chars array<int>, leaf_tokens array<int>, encoded_chars long")
-    def edit(texts: pd.Series, counts: pd.DataFrame, edits: pd.Series) -> pd.DataFrame:
-        vocabulary = _vocabulary(shared.value)
-        rows = []
-        for text, sizes, tokens, changes in zip(
-            texts, counts["leaf_chars"], counts["leaf_tokens"], edits, strict=True
-        ):
-            text, ends = text if text is not None else "", np.cumsum(sizes).tolist()
-            counted = CountedText([text[a:b] for a, b in zip([0, *ends], ends, strict=False)], tokens, vocabulary)
-            done = sum(
-                counted.edit(e["start"], e["removed"], e["inserted"] or "") for e in (changes if changes is not None else ())
-            )
-            rows.append(("".join(counted.leaves), counted.tokens, *counted.state(), done))
-        return pd.DataFrame(rows, columns=["text", "n_tokens", "leaf_chars", "leaf_tokens", "encoded_chars"])
-
-    return edit
+    vocabulary = shared_vocabulary(counted.sparkSession, path)
+
+    def start():
+        words = vocabulary()
+
+        def made(texts, sizes, tokens, changes) -> dict[str, list]:
+            found: dict[str, list] = {c: [] for c in (text, "n_tokens", "leaf_chars", "leaf_tokens", "encoded_chars")}
+            for old, chars, counts, todo in zip(texts, sizes, tokens, changes, strict=True):
+                ends = np.cumsum(chars).tolist()
+                leaves = [(old or "")[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+                state = CountedText(leaves, counts, words)
+                done = sum(state.edit(e["start"], e["removed"], e["inserted"] or "") for e in todo or ())
+                row = ("".join(state.leaves), state.tokens, *state.state(), done)
+                for column, value in zip(found.values(), row, strict=True):
+                    column.append(value)
+            return found
+
+        return made
+
+    return map_runs(
+        counted,
+        [text, "leaf_chars", "leaf_tokens", edits],
+        f"`{text}` string, n_tokens long, leaf_chars array<int>, leaf_tokens array<int>, encoded_chars long",
+        start,
+    )

@@ -24,15 +24,9 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
-    encode, decode = bpe.encoder(spark), bpe.decoder(spark)
-    encoded = documents(spark, folder).select("doc_id", encode("text").alias("tokens"))
-    decoded = encoded.select("doc_id", F.col("tokens.ids").alias("ids")).withColumn("decoded", decode("ids"))
-    return decoded.select(
-        "doc_id",
-        bpe.token_count(F.col("ids")).alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    encoded = bpe.encode(documents(spark, folder).select("doc_id", "text"))
+    ids = encoded.select("doc_id", bpe.token_count(F.col("ids")).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids")
+    return bpe.decode(ids).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def languages(spark: SparkSession, folder: str) -> DataFrame:

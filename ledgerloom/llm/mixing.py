@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerloom.llm.texts import WORD_PATTERN
+from ledgerloom.llm.texts import WORD_PATTERN, map_runs
 from ledgerloom.session import checkpoint_dir
 
 LAID_OUT = "doc_id, source, row_hash, size, first_word"
@@ -212,19 +212,19 @@ def taken_words(laid: DataFrame, taken: DataFrame) -> DataFrame:
     return totals.unionByName(laid.where("size = 0").select(*row, none))
 
 
-def _cut_out(text: pd.Series, ranges: pd.Series) -> pd.Series:
+def _cut_out(texts: list[str], ranges: list[list[dict]]) -> dict[str, list]:
     """The words of each text that lie in (start, words) ranges; gaps become line breaks."""
     cut = []
-    for content, wanted in zip(text, ranges, strict=True):
-        words = list(re.finditer(WORD_PATTERN, content))
+    for content, wanted in zip(texts, ranges, strict=True):
+        words = [m.span() for m in re.finditer(WORD_PATTERN, content)]
         joined: list[list[int]] = []
         for r in wanted:
             if joined and joined[-1][1] == r["start"]:
                 joined[-1][1] += r["words"]
             else:
                 joined.append([r["start"], r["start"] + r["words"]])
-        cut.append("\n".join(content[words[a].start() : words[b - 1].end()] for a, b in joined))
-    return pd.Series(cut, dtype=object)
+        cut.append("\n".join(content[words[a][0] : words[b - 1][1]] for a, b in joined))
+    return {"text": cut}
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
@@ -243,7 +243,8 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
         & F.col("d.doc_id").eqNullSafe(F.col("t.doc_id"))
         & F.col("d.source").eqNullSafe(F.col("t.source"))
     )
-    cut_out = F.pandas_udf(_cut_out, "string")
-    mixed = rows.join(ranges.alias("t"), same).select("d.*", cut_out("d.text", "t.ranges").alias("__text"))
-    kept = {"text": F.col("__text"), "n_chars": F.char_length("__text").cast("long")}
+    mixed = map_runs(
+        rows.join(ranges.alias("t"), same).select("d.*", "t.ranges"), ["text", "ranges"], "text string", lambda: _cut_out
+    )
+    kept = {"n_chars": F.char_length("text").cast("long")}
     return mixed.select(*[kept.get(c, F.col(c)).alias(c) for c in names])

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 #: Words are runs of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -27,6 +32,41 @@ def runs(lengths: list[int], most: int) -> Iterator[tuple[int, int]]:
         yield start, len(lengths)
 
 
+def map_runs(
+    docs: DataFrame,
+    used: list[str],
+    made: str,
+    start: Callable[[], Callable[..., dict[str, list]]],
+    most_bytes: int = 2_000_000,
+) -> DataFrame:
+    """Replace the columns ``used`` by the columns ``made``, a few megabytes of text at a time.
+
+    ``start`` runs once per task and returns a function of the used columns' values
+    (lists) to the made columns' values.  The first used column tells how large a
+    row is; a larger row is handled alone, so memory follows the largest text and
+    not the number of rows that arrive together.  Columns named like a made one are
+    replaced.
+    """
+    new = StructType.fromDDL(made)
+    kept = [c for c in docs.columns if c not in used and c not in new.names]
+    schema = StructType([docs.schema[c] for c in kept] + new.fields)
+    types = {f.name: to_arrow_type(f.dataType) for f in new.fields}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make = start()
+        for batch in batches:
+            sizes = pc.fill_null(pc.binary_length(batch.column(used[0])), 0).to_pylist()
+            for a, b in runs(sizes, most_bytes):
+                part = batch.slice(a, b - a)
+                found = make(*[part.column(c).to_pylist() for c in used])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(c) for c in kept] + [pa.array(found[f.name], type=types[f.name]) for f in new.fields],
+                    names=schema.names,
+                )
+
+    return docs.select(*kept, *used).mapInArrow(run, schema)
+
+
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
 
@@ -40,7 +80,7 @@ def letters() -> np.ndarray:
 class WordHashes(dict):
     """64-bit hash by word; forgets all words once it holds ``most`` of them."""
 
-    def __init__(self, most: int = 500_000):
+    def __init__(self, most: int = 250_000):
         super().__init__()
         self.most = most
 

@@ -17,10 +17,8 @@ from ledgerloom.session import scratch_path
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Set every document's language from its text; documents without any letters go."""
-    identify = language.identifier(language.references(docs))
-    names = docs.columns
-    found = docs.withColumn("__found", identify("text")).where(F.col("__found.lang") != language.UNKNOWN)
-    return found.withColumn("lang", F.col("__found.lang")).select(names)
+    found = language.identify(docs, language.references(docs)).where(F.col("lang_pred") != language.UNKNOWN)
+    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -32,10 +32,9 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from the labelled ones that are not held out."""
     docs = documents(spark, folder)
-    identify = language.identifier(language.references(docs.where(~held_out())))
-    return docs.select("doc_id", held_out().alias("held_out"), identify("text").alias("found")).select(
-        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
-    )
+    reference = language.references(docs.where(~held_out()))
+    found = language.identify(docs.select("doc_id", "text"), reference)
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
 def pseudonym_secret(spark: SparkSession) -> str:

@@ -19,12 +19,11 @@ from collections import Counter
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerloom.llm.texts import code_points, letters, runs
+from ledgerloom.llm.texts import code_points, letters, map_runs, runs
 
 UNKNOWN = "und"
 GAP, STRETCH_END, RARE_SYMBOLS, COMMON_SYMBOLS = 0, 1, 14, 48
@@ -168,26 +167,28 @@ def _parser(reference: tuple[tuple[str, str], ...]) -> Parser:
     return Parser(dict(reference))
 
 
-def identifier(reference: dict[str, str]):
-    """A column function: text to struct(lang, score).
+def identify(docs: DataFrame, reference: dict[str, str], text: str = "text") -> DataFrame:
+    """``docs`` with the columns lang_pred and score.
 
     ``score`` is 0 when two languages fit equally well and nears 1 as the best
     one needs ever fewer bits than the second; with one known language it is 1.
     """
     known = tuple(sorted(reference.items()))
 
-    @F.pandas_udf("lang string, score double")
-    def identify(texts: pd.Series) -> pd.DataFrame:
+    def start():
         parser = _parser(known)
-        if not parser.names:
-            return pd.DataFrame({"lang": [UNKNOWN] * len(texts), "score": 0.0})
-        bits = parser.bits_per_letter([t if t is not None else "" for t in texts])
-        none = np.isnan(bits[:, 0])
-        bits[none] = 1.0
-        best = bits.argmin(axis=1)
-        two = np.sort(np.column_stack([bits, np.full(len(bits), np.inf)]), axis=1)[:, :2]
-        names = np.array(parser.names, dtype=object)[best]
-        names[none] = UNKNOWN
-        return pd.DataFrame({"lang": names, "score": np.where(none, 0.0, 1 - two[:, 0] / two[:, 1])})
-
-    return identify
+
+        def made(texts: list[str | None]) -> dict[str, list]:
+            if not parser.names:
+                return {"lang_pred": [UNKNOWN] * len(texts), "score": [0.0] * len(texts)}
+            bits = parser.bits_per_letter([t or "" for t in texts])
+            none = np.isnan(bits[:, 0])
+            bits[none] = 1.0
+            two = np.sort(np.column_stack([bits, np.full(len(bits), np.inf)]), axis=1)[:, :2]
+            names = np.array(parser.names, dtype=object)[bits.argmin(axis=1)]
+            names[none] = UNKNOWN
+            return {"lang_pred": names, "score": np.where(none, 0.0, 1 - two[:, 0] / two[:, 1])}
+
+        return made
+
+    return map_runs(docs, [text], "lang_pred string, score double", start, keep=True)

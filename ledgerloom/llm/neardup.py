@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import connected_components
-from ledgerloom.llm.texts import WordHashes, runs
+from ledgerloom.llm.texts import WordHashes, map_runs, runs
 from ledgerloom.session import checkpoint_dir
 
 WORDS = 5
@@ -100,32 +100,27 @@ def keys(rows: np.ndarray, index: Index) -> np.ndarray:
 
 
 def _describe(index: Index):
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def start():
         hashes = WordHashes()
-        for batch in batches:
-            texts = [t if t is not None else "" for t in batch["text"]]
-            for a, b in runs([len(t) for t in texts], 4_000_000):
-                sets = shingle_sets(texts[a:b], hashes)
-                some = [s for s in sets if len(s)]
-                made = iter(keys(signatures(some, index), index) if some else ())
-                yield pd.DataFrame(
-                    {
-                        "doc_id": batch["doc_id"].iloc[a:b].array,
-                        "n_shingles": [len(s) for s in sets],
-                        "set_id": [xxhash.xxh3_128_digest(s) if len(s) else None for s in sets],
-                        "keys": [next(made) if len(s) else None for s in sets],
-                    }
-                )
-
-    return describe
-
-
-def _full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+        def made(texts: list[str | None]) -> dict[str, list]:
+            sets = shingle_sets([t or "" for t in texts], hashes)
+            some = [s for s in sets if len(s)]
+            found = iter(keys(signatures(some, index), index) if some else ())
+            return {
+                "n_shingles": [len(s) for s in sets],
+                "set_id": [xxhash.xxh3_128_digest(s) if len(s) else None for s in sets],
+                "keys": [next(found) if len(s) else None for s in sets],
+            }
+
+        return made
+
+    return start
+
+
+def _full_sets():
     hashes = WordHashes()
-    for batch in batches:
-        for a, b in runs([len(t) for t in batch["text"]], 4_000_000):
-            sets = shingle_sets(list(batch["text"].iloc[a:b]), hashes)
-            yield pd.DataFrame({"id": batch["id"].iloc[a:b].array, "shingles": [s.tobytes() for s in sets]})
+    return lambda texts: {"shingles": [s.tobytes() for s in shingle_sets(texts, hashes)]}
 
 
 def _linked(sets: list[np.ndarray], percent: int, columns: int = 4096) -> np.ndarray:
@@ -201,8 +196,8 @@ def near_duplicates(
     """
     checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = docs.mapInPandas(
-        _describe(index), "doc_id long, n_shingles long, set_id binary, keys array<long>"
+    described = map_runs(
+        docs, ["text"], "n_shingles long, set_id binary, keys array<long>", _describe(index)
     ).checkpoint()
 
     # Equal sets are one node from here on: the smallest doc_id that has the set.
@@ -235,12 +230,8 @@ def near_duplicates(
         .checkpoint()
     )
     wanted = tasks.select("id").distinct()
-    sets = (
-        docs.where("text is not null")
-        .withColumnRenamed("doc_id", "id")
-        .join(wanted, "id", "left_semi")
-        .mapInPandas(_full_sets, "id long, shingles binary")
-    )
+    involved = docs.where("text is not null").withColumnRenamed("doc_id", "id").join(wanted, "id", "left_semi")
+    sets = map_runs(involved, ["text"], "shingles binary", _full_sets)
     links = (
         tasks.join(sets, "id")
         .repartition("key", "low", "high")

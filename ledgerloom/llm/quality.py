@@ -11,7 +11,6 @@ there are no labels at all).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.texts import code_points, letters, runs
+from ledgerloom.llm.texts import code_points, letters, map_runs, runs
 
 #: Kinds of characters whose shares are statistics.
 KINDS = ("lower", "upper", "digit", "blank", "line break", "sentence mark", "exclamation mark", "bar", "other")
@@ -64,13 +63,11 @@ def statistics(texts: list[str], kinds: np.ndarray) -> np.ndarray:
 def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with a column ``statistics`` in place of its text."""
 
-    @F.pandas_udf("array<double>")
-    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def start():
         kinds = _kinds()
-        for batch in batches:
-            yield pd.Series(list(statistics([t if t is not None else "" for t in batch], kinds)), dtype=object)
+        return lambda texts: {"statistics": list(statistics([t or "" for t in texts], kinds))}
 
-    return docs.withColumn("statistics", count(text)).drop(text)
+    return map_runs(docs, [text], "statistics array<double>", start)
 
 
 @dataclass

@@ -37,9 +37,12 @@ def map_runs(
     used: list[str],
     made: str,
     start: Callable[[], Callable[..., dict[str, list]]],
+    keep: bool = False,
     most_bytes: int = 2_000_000,
 ) -> DataFrame:
-    """Replace the columns ``used`` by the columns ``made``, a few megabytes of text at a time.
+    """Make the columns ``made`` from the columns ``used``, a few megabytes of text at a time.
+
+    The used columns go, unless ``keep`` is set.
 
     ``start`` runs once per task and returns a function of the used columns' values
     (lists) to the made columns' values.  The first used column tells how large a
@@ -48,7 +51,7 @@ def map_runs(
     replaced.
     """
     new = StructType.fromDDL(made)
-    kept = [c for c in docs.columns if c not in used and c not in new.names]
+    kept = [c for c in docs.columns if (keep or c not in used) and c not in new.names]
     schema = StructType([docs.schema[c] for c in kept] + new.fields)
     types = {f.name: to_arrow_type(f.dataType) for f in new.fields}
 
@@ -64,7 +67,8 @@ def map_runs(
                     names=schema.names,
                 )
 
-    return docs.select(*kept, *used).mapInArrow(run, schema)
+    needed = [*kept, *(c for c in used if c not in kept)]
+    return docs.select(needed).mapInArrow(run, schema)
 
 
 def code_points(text: str) -> np.ndarray:

@@ -192,7 +192,8 @@ def mix(
         ),
     )
     start = F.greatest(F.col("block") * block_words, "first_word")
-    taken = pieces.join(dealt, ["number", "block"]).select(
+    # The planner takes the slots for a small table, since they grow out of one row per source.
+    taken = pieces.join(dealt.hint("merge"), ["number", "block"]).select(
         *LAID_OUT.split(", "),
         "shard",
         "round",

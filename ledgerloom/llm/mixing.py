@@ -140,6 +140,7 @@ def mix(
     block_words: int = 64,
     shard_blocks: int = 16_384,
     seed: int = 11,
+    slots_per_task: int = 200_000,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Choose the words of a mix.
 
@@ -171,7 +172,7 @@ def mix(
         .select("number", "blocks", "slots", "shards")
         .mapInPandas(_deal(seed), "number int, blocks long, shard int, first long, after long")
         .where("after > first")
-        .repartition("number", "shard")
+        .repartition(sum(slots) // slots_per_task + 1, "number", "shard")
         .select("number", "blocks", "shard", F.explode(F.expr("sequence(first, after - 1)")).alias("slot"))
         .select(
             "number",

@@ -1,6 +1,6 @@
 """Token counts that follow edits without encoding whole texts again.
 
-A text is kept as leaves of some dozens of pre-tokens, with the characters and
+A text is kept as leaves of a dozen pre-tokens or so, with the characters and
 tokens of each.  Sums of both form a segment tree: an edit finds its leaves from
 the root down, only these and one unchanged leaf on either side are encoded
 again, and sums change along their paths to the root.
@@ -21,45 +21,52 @@ from pyspark.sql import DataFrame
 from ledgerloom.llm.bpe import Vocabulary, pre_token_starts, shared_vocabulary
 from ledgerloom.llm.texts import map_runs
 
-PRE_TOKENS = 48
+PRE_TOKENS = 12
 LEAST_CHARS = 16
 
 
-def cut_leaves(text: str) -> list[str]:
-    joined, starts, _ = pre_token_starts([text])
-    leaves, begin, last = [], 0, 0
-    for n, at in enumerate((starts - 1).tolist()):
-        if n - last >= PRE_TOKENS and at - begin >= LEAST_CHARS and not text[at - 1].isspace():
-            leaves.append(text[begin:at])
-            begin, last = at, n
-    rest = text[begin:]
-    if leaves and len(rest) < LEAST_CHARS:
-        rest = leaves.pop() + rest
-    return [*leaves, rest]
+def cut_leaves(texts: list[str], vocabulary: Vocabulary) -> list[tuple[list[str], list[int]]]:
+    """The leaves of each text and their tokens; a text is cut and encoded once."""
+    joined, starts, ends = pre_token_starts(texts)
+    cuts, starts = np.searchsorted(starts, ends).tolist(), starts.tolist()
+    pieces, found = vocabulary.pieces, []
+    for k, (before, end) in enumerate(zip(ends.tolist(), ends[1:].tolist(), strict=False)):
+        at = [*starts[cuts[k] : cuts[k + 1]], end]
+        sizes = [len(pieces[joined[i:j]]) // 4 for i, j in zip(at, at[1:], strict=False)]
+        leaves, tokens, begin, last = [], [], before + 1, 0
+        for n in range(PRE_TOKENS, len(sizes)):
+            if n - last >= PRE_TOKENS and at[n] - begin >= LEAST_CHARS <= end - at[n] and not joined[at[n] - 1].isspace():
+                leaves.append(joined[begin : at[n]])
+                tokens.append(sum(sizes[last:n]))
+                begin, last = at[n], n
+        found.append(([*leaves, joined[begin:end]], [*tokens, sum(sizes[last:])]))
+    return found
 
 
 class CountedText:
     """A text's leaves under a segment tree of characters and tokens."""
 
-    def __init__(self, leaves: list[str], tokens: list[int], vocabulary: Vocabulary):
-        self.vocabulary, self.leaves = vocabulary, leaves
+    def __init__(self, leaves: list[str], tokens: list[int]):
+        self.leaves = leaves
         self.width = 1 << max(len(leaves) - 1, 0).bit_length()
-        self.sums = np.zeros((2 * self.width, 2), np.int64)
-        self.sums[self.width : self.width + len(leaves)] = np.column_stack([[len(x) for x in leaves], tokens])
-        for node in range(self.width - 1, 0, -1):
-            self.sums[node] = self.sums[2 * node] + self.sums[2 * node + 1]
+        padding = [0] * (self.width - len(leaves))
+        self.chars = [0] * self.width + [len(x) for x in leaves] + padding
+        self.counts = [0] * self.width + list(tokens) + padding
+        for sums in (self.chars, self.counts):
+            for node in range(self.width - 1, 0, -1):
+                sums[node] = sums[2 * node] + sums[2 * node + 1]
 
     @property
     def tokens(self) -> int:
-        return int(self.sums[1, 1])
+        return self.counts[1]
 
     def _leaf_at(self, place: int) -> tuple[int, int]:
         """The leaf that holds a character, and the characters before that leaf."""
         node, before = 1, 0
         while node < self.width:
             node *= 2
-            if place >= before + self.sums[node, 0] and self.sums[node + 1, 0]:
-                before += int(self.sums[node, 0])
+            if place >= before + self.chars[node] and self.chars[node + 1]:
+                before += self.chars[node]
                 node += 1
         return node - self.width, before
 
@@ -70,11 +77,21 @@ class CountedText:
             at += step
         return at if 0 <= at < len(self.leaves) else leaf
 
-    def edit(self, start: int, removed: int, inserted: str) -> int:
-        """Replace ``removed`` characters from ``start`` on; returns how many characters were encoded again."""
-        size = int(self.sums[1, 0])
-        start = min(max(start, 0), size)
-        end = min(start + max(removed, 0), size)
+    def _set(self, sums: list[int], leaf: int, value: int) -> None:
+        node = self.width + leaf
+        change = value - sums[node]
+        while node and change:
+            sums[node] += change
+            node //= 2
+
+    def splice(self, start: int, removed: int, inserted: str) -> tuple[int, str]:
+        """Replace ``removed`` characters from ``start`` on.
+
+        Returns the leaf that now holds all text touched, whose tokens are to be
+        counted and given to :meth:`settle`, and that text.
+        """
+        start = min(max(start, 0), self.chars[1])
+        end = min(start + max(removed, 0), self.chars[1])
         first = self._near(self._leaf_at(start)[0], -1)
         last = self._near(self._leaf_at(max(end - 1, start))[0], 1)
         last = self._near(last, 1) if end > start else last
@@ -83,27 +100,44 @@ class CountedText:
         new = old[: start - before] + inserted + old[end - before :]
         self.leaves[first : last + 1] = [new] + [""] * (last - first)
         for leaf in range(first, last + 1):
-            count = len(self.vocabulary.encode([new])[0]) // 4 if leaf == first else 0
-            change = np.array([len(self.leaves[leaf]), count]) - self.sums[self.width + leaf]
-            node = self.width + leaf
-            while node:
-                self.sums[node] += change
-                node //= 2
-        return len(new)
+            self._set(self.chars, leaf, len(self.leaves[leaf]))
+            self._set(self.counts, leaf, 0)
+        return first, new
+
+    def settle(self, leaf: int, tokens: int) -> None:
+        self._set(self.counts, leaf, tokens)
 
     def _leaf_start(self, leaf: int) -> int:
         node, before = self.width + leaf, 0
         while node > 1:
             if node % 2:
-                before += int(self.sums[node - 1, 0])
+                before += self.chars[node - 1]
             node //= 2
         return before
 
     def state(self) -> tuple[list[int], list[int]]:
         """Characters and tokens of every leaf in use."""
-        used = self.sums[self.width : self.width + len(self.leaves)]
-        used = used[used[:, 0] > 0]
-        return used[:, 0].tolist(), used[:, 1].tolist()
+        used = [self.width + i for i, leaf in enumerate(self.leaves) if leaf]
+        return [self.chars[i] for i in used], [self.counts[i] for i in used]
+
+
+def apply_edits(states: list[CountedText], edits: list[list[dict]], vocabulary: Vocabulary) -> list[int]:
+    """Apply each text's edits in order; returns the characters encoded again for each.
+
+    The first edits of all texts are encoded together, then the second ones, and so on.
+    """
+    done = [0] * len(states)
+    for turn in range(max(map(len, edits), default=0)):
+        turned = [i for i, some in enumerate(edits) if len(some) > turn]
+        touched = []
+        for i in turned:
+            e = edits[i][turn]
+            touched.append(states[i].splice(e["start"], e["removed"], e["inserted"] or ""))
+        packed = vocabulary.encode([text for _, text in touched])
+        for i, (leaf, text), ids in zip(turned, touched, packed, strict=True):
+            states[i].settle(leaf, len(ids) // 4)
+            done[i] += len(text)
+    return done
 
 
 def count(docs: DataFrame, text: str = "text", path: str | None = None) -> DataFrame:
@@ -115,9 +149,7 @@ def count(docs: DataFrame, text: str = "text", path: str | None = None) -> DataF
 
         def made(texts: list[str | None]) -> dict[str, list]:
             found: dict[str, list] = {"n_tokens": [], "leaf_chars": [], "leaf_tokens": []}
-            for given in texts:
-                leaves = cut_leaves(given or "")
-                tokens = [len(ids) // 4 for ids in words.encode(leaves)]
+            for leaves, tokens in cut_leaves([t or "" for t in texts], words):
                 found["n_tokens"].append(sum(tokens))
                 found["leaf_chars"].append([len(x) for x in leaves])
                 found["leaf_tokens"].append(tokens)
@@ -141,12 +173,14 @@ def edit(counted: DataFrame, edits: str = "edits", text: str = "text", path: str
 
         def made(texts, sizes, tokens, changes) -> dict[str, list]:
             found: dict[str, list] = {c: [] for c in (text, "n_tokens", "leaf_chars", "leaf_tokens", "encoded_chars")}
-            for old, chars, counts, todo in zip(texts, sizes, tokens, changes, strict=True):
+            states = []
+            for old, chars, counts in zip(texts, sizes, tokens, strict=True):
                 ends = np.cumsum(chars).tolist()
                 leaves = [(old or "")[a:b] for a, b in zip([0, *ends], ends, strict=False)]
-                state = CountedText(leaves, counts, words)
-                done = sum(state.edit(e["start"], e["removed"], e["inserted"] or "") for e in todo or ())
-                row = ("".join(state.leaves), state.tokens, *state.state(), done)
+                states.append(CountedText(leaves or [""], counts or [0]))
+            done = apply_edits(states, [todo or [] for todo in changes], words)
+            for state, again in zip(states, done, strict=True):
+                row = ("".join(state.leaves), state.tokens, *state.state(), again)
                 for column, value in zip(found.values(), row, strict=True):
                     column.append(value)
             return found

@@ -46,11 +46,10 @@ def test_tables_with_odd_rows(spark):
 @settings(max_examples=150, deadline=None)
 @given(texts, st.lists(st.tuples(st.integers(0, 200), st.integers(0, 60), texts), max_size=5))
 def test_counts_after_edits_equal_a_full_count(vocabulary, text, edits):
-    leaves = counts.cut_leaves(text * 8)
-    state = counts.CountedText(leaves, [len(p) // 4 for p in vocabulary.encode(leaves)], vocabulary)
     text = text * 8
+    state = counts.CountedText(*counts.cut_leaves(["x", text], vocabulary)[1])
     for start, removed, inserted in edits:
-        state.edit(start, removed, inserted)
+        counts.apply_edits([state], [[{"start": start, "removed": removed, "inserted": inserted}]], vocabulary)
         start = min(start, len(text))
         text = text[:start] + inserted + text[start + removed :]
         assert "".join(state.leaves) == text

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,12 +52,12 @@ def scd_version_key(key_cols: Sequence[str], valid_from) -> Column:
     return F.md5(F.concat_ws("||", *parts))
 
 
-def null_key_reason(key_cols: Sequence[str]) -> Column:
+def null_key_reason(key_cols: Sequence[str], values: Mapping[str, Column] | None = None) -> Column:
     """``null natural key column(s): a, b`` naming NULL keys in declared order.
 
-    NULL when every key column is set.
+    NULL when every key column is set.  ``values`` may name what to test instead of a column.
     """
-    names = [F.when(F.col(k).isNull(), F.lit(k)) for k in key_cols]
+    names = [F.when((values or {}).get(k, F.col(k)).isNull(), F.lit(k)) for k in key_cols]
     listed = F.concat_ws(", ", *names)
     return F.when(listed != "", F.concat(F.lit(REASON_PREFIX), listed))
 

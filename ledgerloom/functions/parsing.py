@@ -15,8 +15,12 @@ US_DATE = "M/d/yyyy"
 ISO_DATE = "yyyy-MM-dd"
 US_MINUTE_TIME = "M/d/yyyy H:mm"
 
+# The whole text must have the format's shape; Spark's own patterns let more digits pass.
+_US_DATE = r"^\d{1,2}/\d{1,2}/\d{4}$"
+_US_MINUTE_TIME = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$"
 # An ISO-8601 date-time must carry a clock time; bare dates and years are not instants.
-_ISO_DATETIME = r"^\d{4}-\d{1,2}-\d{1,2}[T ]\d{1,2}:\d{2}"
+# It may end in Z or an offset, not in the name of a zone.
+_ISO_DATETIME = r"^\d{4}-\d{1,2}-\d{1,2}[T ]\d{1,2}:\d{2}(:\d{1,2}([.]\d+)?)?(Z|[+-]\d{1,2}(:?\d{2})?)?$"
 
 # Spellings of a boolean flag, compared after trimming and lower-casing.
 TRUE_WORDS = ("true", "t", "yes", "y", "1")
@@ -39,13 +43,15 @@ def parse_timestamp_multi(c) -> Column:
     Already typed timestamps pass through unchanged.
     """
     c = _col(c)
-    return F.coalesce(F.try_to_timestamp(c, F.lit(US_MINUTE_TIME)), parse_iso_timestamp(c))
+    return F.coalesce(
+        F.when(c.rlike(_US_MINUTE_TIME), F.try_to_timestamp(c, F.lit(US_MINUTE_TIME))), parse_iso_timestamp(c)
+    )
 
 
 def parse_date_multi(c) -> Column:
     """``M/d/yyyy``, else ``YYYY-MM-DD``, else NULL; impossible dates are NULL."""
     c = _col(c)
-    return F.coalesce(F.try_to_date(c, US_DATE), F.try_to_date(c, ISO_DATE))
+    return F.coalesce(F.when(c.rlike(_US_DATE), F.try_to_date(c, US_DATE)), F.try_to_date(c, ISO_DATE))
 
 
 def normalize_email(c) -> Column:

@@ -47,7 +47,7 @@ def daily_build(spark: SparkSession, root: str) -> DataFrame:
             status, err = ("failed" if failed else "success"), None
         except Exception as e:
             rows = passed = failed = warned = None
-            status, err = "failed", str(e)[:500]
+            status, err = "failed", str(e)
         ended = dt.datetime.now(dt.timezone.utc)
         log.append((run_id, name, PIPELINE, None, status, started, ended, time.time() - t, rows, passed, failed,
                     warned, err))

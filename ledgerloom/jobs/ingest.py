@@ -79,7 +79,7 @@ def _ingest(spark: SparkSession, root: str, tables) -> DataFrame:
             results.append(counts)
             run_rows.append((table_name, "success", None))
         except Exception as e:  # one table failing must not stop the others
-            run_rows.append((table_name, "failed", str(e)[:500]))
+            run_rows.append((table_name, "failed", str(e)))
     log = spark.createDataFrame(run_rows, "table_name string, status string, error_message string")
     append_log(to_run_log(log.withColumns({"stage": F.lit("ingestion"), "pipeline_name": F.lit("bronze_ingestion"),
                                            "run_id": F.lit(prefix)})), f"{prefix}_run_log")

@@ -24,14 +24,19 @@ def _names(spark: SparkSession, db: str, *names: str) -> list[str]:
     return [f"{db}.{n}_{tag}" for n in names]
 
 
+def _table(root: str, name: str) -> str:
+    """A pattern that matches the table alone, whether it is one file or a folder of part files."""
+    return f"{root}/{{{name}.parquet}}"
+
+
 def transactions_to_silver_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream landed transactions into a latest-state silver table; returns the table."""
     checkpoint_dir(spark)
     wh = Warehouse(spark, root)
-    path = root
+    path = _table(root, "raw_transactions")
     table, qtable = _names(spark, "silver", "transactions_latest", "transactions_quarantine")
     q = start_silver_stream(spark, path, table, qtable, scratch_path(spark, "silver-stream"),
-                            wh.raw("raw_transactions").schema, file_glob="raw_transactions.parquet")
+                            wh.raw("raw_transactions").schema)
     q.awaitTermination()
     return spark.table(table).select(*[c for c in STATE_COLUMNS if c != "transaction_date"])
 
@@ -40,9 +45,9 @@ def api_pages_to_bronze_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream landed API pages into bronze transactions; returns the bronze rows."""
     checkpoint_dir(spark)
     wh = Warehouse(spark, root)
-    path = root
+    path = _table(root, "api_pages")
     store, landing = _names(spark, "bronze", "api_page_store", "api_landing")
     q = start_api_stream(spark, path, store, landing, scratch_path(spark, "api-stream"),
-                         wh.raw("api_pages").schema, file_glob="api_pages.parquet")
+                         wh.raw("api_pages").schema)
     q.awaitTermination()
     return bronze_rows(spark, landing)

@@ -18,9 +18,7 @@ key is refined to (key, UTC day):
 Each event then meets at most ``1 + versions starting that day`` candidates.
 The whole join stays one plan: adaptive execution measures the candidate
 side after its shuffle and switches to a broadcast join when it is small,
-or keeps the sort-merge join on (key, day) and splits hot partitions.  A
-caller that already holds a small, materialised version table may pass
-``max_broadcast_rows`` to force a counted broadcast instead.
+or keeps the sort-merge join on (key, day) and splits hot partitions.
 """
 
 from __future__ import annotations
@@ -30,7 +28,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.sizing import broadcast_if_small
 
 
 def version_candidates(
@@ -70,7 +67,6 @@ def point_in_time_join(
     payload: Mapping[str, str],
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
-    max_broadcast_rows: int | None = None,
     event_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Left as-of join; ``payload`` maps version columns to output names.
@@ -102,8 +98,6 @@ def point_in_time_join(
         F.col("_vt").alias("_c_vt"),
         *[F.col(k).alias(out) for k, out in internal.items()],
     )
-    if max_broadcast_rows is not None:
-        cand = broadcast_if_small(cand, max_broadcast_rows)
     t = F.col(event_time)
     cond = (
         (F.col(event_key) == F.col("_c_k"))

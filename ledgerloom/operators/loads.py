@@ -104,8 +104,9 @@ def load_increment(
             raise ValueError(f"{target.table_name}: full load returned no rows")
         return LoadResult(target.table_name, target.source_system, batch_id, "success", 0, 0, 0, committed,
                           time.time() - started)
-    if new_wm is not None:
-        control.begin(target.watermark_key, batch_id, new_wm, clock())
+    # Without a readable cursor the committed one stays, but the batch is marked all the same,
+    # so that a stopped load can be rolled back.
+    control.begin(target.watermark_key, batch_id, new_wm if new_wm is not None else committed, clock())
     clean, rejected = split_quarantined(rows, target.key_columns)
     run_time = clock()
     written = append_batch(spark, target.bronze_table, stamp_lineage(clean, run_time, target.source_system, batch_id))
@@ -118,8 +119,7 @@ def load_increment(
             rec.write.insertInto(target.quarantine_table)
         else:
             rec.write.partitionBy("source_system", "run_id").saveAsTable(target.quarantine_table)
-    if new_wm is not None:
-        control.commit(target.watermark_key, batch_id, clock())
+    control.commit(target.watermark_key, batch_id, clock())
     return LoadResult(target.table_name, target.source_system, batch_id, "success", extracted, written, quarantined,
                       control.get(target.watermark_key), time.time() - started)
 
@@ -132,7 +132,7 @@ def load_tables(loads: Sequence[Callable[[], LoadResult]], names: Sequence[str],
         try:
             out.append(load())
         except Exception as e:
-            out.append(LoadResult(name, source_system, batch_id, "failed", error_message=str(e)[:500]))
+            out.append(LoadResult(name, source_system, batch_id, "failed", error_message=str(e)))
     return out
 
 
@@ -147,9 +147,9 @@ def with_fallback(primary: Callable[[], LoadResult], fallback: Callable[[], Load
         if first.status == "success":
             return [first]
     except Exception as e:
-        first = LoadResult("", "", "", "failed", error_message=str(e)[:500])
+        first = LoadResult("", "", "", "failed", error_message=str(e))
     try:
         second = fallback()
     except Exception as e:
-        second = LoadResult("", "", "", "failed", error_message=str(e)[:500])
+        second = LoadResult("", "", "", "failed", error_message=str(e))
     return [first, second]

@@ -20,6 +20,8 @@ def publish_table(spark: SparkSession, df: DataFrame, schema: str, name: str) ->
     path = f"{root}/{schema}.db/{name}/version={uuid.uuid4().hex}"
     df.write.parquet(path)
     table = f"{schema}.{name}"
+    if spark.catalog.tableExists(table) and spark.table(table).dtypes != df.dtypes:
+        spark.sql(f"DROP TABLE {table}")  # only the entry: the files lie outside the catalog's care
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {table}")

@@ -28,8 +28,8 @@ QUARANTINE_SCHEMA = StructType(
 
 
 def present_keys(df: DataFrame, key_cols: Sequence[str]) -> list[str]:
-    """Key columns that exist in the frame; absent keys reject nothing."""
-    return [k for k in key_cols if k in df.columns]
+    """The key columns; none if any of them is absent from the frame, which then rejects nothing."""
+    return list(key_cols) if set(key_cols) <= set(df.columns) else []
 
 
 def null_key_condition(df: DataFrame, key_cols: Sequence[str]) -> Column:
@@ -52,7 +52,9 @@ def with_reject_reason(df: DataFrame, key_cols: Sequence[str], name: str = "reas
     keys = present_keys(df, key_cols)
     if not keys:
         return df.withColumn(name, F.lit(None).cast("string"))
-    return df.withColumn(name, null_key_reason(keys))
+    types = dict(df.dtypes)
+    floats = {k: F.nanvl(F.col(k), F.lit(None)) for k in keys if types[k] in ("double", "float")}
+    return df.withColumn(name, null_key_reason(keys, floats))
 
 
 def split_quarantined(df: DataFrame, key_cols: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -72,7 +72,8 @@ def threads(messages: DataFrame) -> DataFrame:
     the number of replies from there, and the text under its role's header.  Sorted
     by conv_id, thread and turn, every message comes after the one it replies to.
 
-    Each round doubles how far replies have been followed.
+    Each round doubles how far replies have been followed; messages that have
+    reached their thread's start take no part in later rounds.
     """
     checkpoint_dir(messages.sparkSession)
     parsed = (
@@ -83,29 +84,39 @@ def threads(messages: DataFrame) -> DataFrame:
         .select(*MESSAGE, "role", "parsed.*")
         .checkpoint()
     )
-    replies = parsed.select(*MESSAGE).join(_replies(parsed), MESSAGE, "left")
-    reached = replies.select(
-        *MESSAGE,
-        "reply_to",
-        F.coalesce("reply_to", "turn").alias("thread"),
-        F.col("reply_to").isNotNull().cast("int").alias("depth"),
-    ).checkpoint()
-    while True:
-        onward = reached.where("depth > 0").select(
-            "conv_id", F.col("turn").alias("thread"), F.col("thread").alias("further"), F.col("depth").alias("more")
+    under_way = (
+        _replies(parsed)
+        .select(*MESSAGE, "reply_to", F.col("reply_to").alias("thread"), F.lit(1).alias("depth"), F.lit(False).alias("arrived"))
+        .checkpoint()
+    )
+    arrived = under_way.where("arrived")
+    while not under_way.isEmpty():
+        onward = arrived.union(under_way).select(
+            "conv_id",
+            F.col("turn").alias("thread"),
+            F.col("thread").alias("further"),
+            F.col("depth").alias("more"),
+            F.col("arrived").alias("ends"),
         )
-        moved = reached.join(onward, ["conv_id", "thread"], "left").select(
-            *MESSAGE,
-            "reply_to",
-            F.coalesce("further", "thread").alias("thread"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("more").isNotNull().alias("moved"),
+        moved = (
+            under_way.join(onward, ["conv_id", "thread"], "left")
+            .select(
+                *MESSAGE,
+                "reply_to",
+                F.coalesce("further", "thread").alias("thread"),
+                (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+                F.coalesce("ends", F.lit(True)).alias("arrived"),
+            )
+            .checkpoint()
         )
-        moved = moved.checkpoint()
-        reached = moved.drop("moved")
-        if moved.where("moved").isEmpty():
-            break
+        arrived, under_way = arrived.union(moved.where("arrived")), moved.where("not arrived")
     header = F.concat(F.lit("<|"), F.coalesce("role", F.lit("unknown")), F.lit("|>\n"))
-    return reached.join(parsed, MESSAGE).select(
-        *MESSAGE, "role", "reply_to", "thread", "depth", "text", F.concat(header, "text").alias("formatted")
+    return parsed.join(arrived, MESSAGE, "left").select(
+        *MESSAGE,
+        "role",
+        "reply_to",
+        F.coalesce("thread", "turn").alias("thread"),
+        F.coalesce("depth", F.lit(0)).alias("depth"),
+        "text",
+        F.concat(header, "text").alias("formatted"),
     )

@@ -167,6 +167,7 @@ def test_fingerprints_and_their_neighbours(spark):
 
 # Messages below are made up for the test.
 def test_threads_follow_quotes(spark):
+    # The turns are made up for this test.
     rows = [
         (1, 0, "user", "Where is it?"),
         (1, 1, "user", "Another matter."),
@@ -188,3 +189,12 @@ def test_threads_follow_quotes(spark):
         (2, 0): (None, 0, 0),
     }
     assert found[1, 3]["text"] == "Thanks!" and found[1, 3]["formatted"] == "<|user|>\nThanks!"
+
+
+def test_long_threads_and_no_messages(spark):
+    # Made-up turns: each of 70 quotes the one before, so replies lead back to the first.
+    rows = [(7, n, "user", f"note {n}\n> note {n - 1}") for n in range(70)] + [(8, 0, "user", "note 3")]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = {(r["conv_id"], r["turn"]): (r["reply_to"], r["thread"], r["depth"]) for r in quotes.threads(messages).collect()}
+    assert found == {(7, n): (n - 1 if n else None, 0, n) for n in range(70)} | {(8, 0): (None, 0, 0)}
+    assert quotes.threads(messages.limit(0)).collect() == []

@@ -14,7 +14,6 @@ from ledgerloom.operators.asof import point_in_time_join
 from ledgerloom.operators.lookback import lookback_slice
 from ledgerloom.plans import gold, history, silver
 from ledgerloom.functions.parsing import parse_timestamp_multi
-from ledgerloom.plans.schema import LINEAGE
 
 UTC = dt.timezone.utc
 # The incremental examples cut the landed history here.
@@ -328,9 +327,8 @@ def fact_transactions_full(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mart_daily_transaction_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Daily mart over the fact's rows; only the merchant key is needed, so only it is resolved."""
-    wh = Warehouse(spark, root)
-    return gold.mart_daily_transaction_summary(wh.with_merchant_key(), wh.dim_merchant)
+    """Daily mart over the fact's rows; only the merchant version is needed, so only it is looked up."""
+    return gold.daily_totals(Warehouse(spark, root).with_merchant_category())
 
 
 def mart_customer_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -446,6 +444,3 @@ def merchant_success_rate(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("total"), F.count_if(F.col("status") == "Success").alias("successful")
     )
     return agg.withColumn("success_rate", safe_rate("successful", "total"))
-
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("LINEAGE",)]

@@ -142,15 +142,27 @@ class Warehouse:
     def fact(self) -> DataFrame:
         return self.fact_for(self.stg_transactions)
 
-    def with_merchant_key(self) -> DataFrame:
-        """Staged transactions with only ``merchant_sk`` resolved (what the daily mart needs).
+    @property
+    def planned_fact(self) -> DataFrame:
+        """The fact without any intermediate table, to look at its columns before any job runs."""
+        return gold.fact_transactions(
+            self.stg_transactions,
+            self.wallet_windows,
+            self.customer_windows,
+            self.merchant_history,
+            self.dim_device,
+            self.dim_payment_method,
+        )
+
+    def with_merchant_category(self) -> DataFrame:
+        """Staged transactions with the merchant category in force (all the daily mart needs).
 
         Each key of the fact is resolved independently of the others, so a
-        job that needs one key skips the other lookups.
+        job that needs one version's columns skips the other lookups.
         """
         return gold.point_in_time_join(
             self.stg_transactions, self.merchant_history, "merchant_id", "transaction_timestamp", "merchant_id",
-            {"scd_id": "merchant_sk"},
+            {"merchant_category": "merchant_category"},
         )
 
     def with_wallet_and_customer_keys(self) -> DataFrame:

@@ -18,7 +18,7 @@ from ledgerloom.functions.parsing import parse_timestamp_multi
 from ledgerloom.jobs import sql_fragments as sqlf
 from ledgerloom.jobs.context import Warehouse
 from ledgerloom.operators.bronze import append_batch
-from ledgerloom.operators.lineage import require_columns
+from ledgerloom.operators.lineage import require_columns, require_rows
 from ledgerloom.operators.observe import append_log, to_run_log
 from ledgerloom.operators.quarantine import quarantine_records, split_quarantined
 from ledgerloom.plans.api import API_SOURCE, api_bronze_rows
@@ -26,8 +26,11 @@ from ledgerloom.plans.schema import FULL_LOAD_TABLES, REQUIRED_COLUMNS, SOURCES,
 
 UTC = dt.timezone.utc
 BACKFILL_PREFIX = "backfill-"
-# Rows per chunk of a chunked database extract.
-CHUNK_ROWS = 250_000
+# Columns of the reconciliation: one row per batch.
+COUNTS = (
+    "table_name string, source_system string, batch_id string, extracted_count bigint, written_count bigint, "
+    "quarantined_count bigint, matched boolean"
+)
 
 
 def _db(spark: SparkSession) -> str:
@@ -73,6 +76,7 @@ def _ingest(spark: SparkSession, root: str, tables) -> DataFrame:
         raw_name, key, _ = SOURCES[table_name]
         try:
             landed = require_columns(wh.raw(raw_name), REQUIRED_COLUMNS[raw_name], table_name)
+            landed = require_rows(landed, table_name, allow_empty=raw_name not in FULL_LOAD_TABLES)
             counts = land_table(spark, landed, table_name, key, prefix)
             counts.write.saveAsTable(f"{prefix}_reconciliation_{table_name}")
             counts = spark.table(f"{prefix}_reconciliation_{table_name}")
@@ -83,8 +87,8 @@ def _ingest(spark: SparkSession, root: str, tables) -> DataFrame:
     log = spark.createDataFrame(run_rows, "table_name string, status string, error_message string")
     append_log(to_run_log(log.withColumns({"stage": F.lit("ingestion"), "pipeline_name": F.lit("bronze_ingestion"),
                                            "run_id": F.lit(prefix)})), f"{prefix}_run_log")
-    out = results[0]
-    for r in results[1:]:
+    out = spark.createDataFrame([], COUNTS)
+    for r in results:
         out = out.unionByName(r)
     return out
 

@@ -215,7 +215,7 @@ def gold_contracts(spark: SparkSession, root: str) -> DataFrame:
     """Schema differences of the fact and five dimensions against their contracts."""
     wh = Warehouse(spark, root)
     tables = {
-        "fact_transactions": (wh.fact, FACT_SCHEMA),
+        "fact_transactions_full": (wh.planned_fact, FACT_SCHEMA),
         "dim_customers": (wh.dim_customers, DIMENSION_CONTRACTS["dim_customers"]),
         "dim_wallet": (wh.dim_wallet, DIMENSION_CONTRACTS["dim_wallet"]),
         "dim_merchant": (wh.dim_merchant, DIMENSION_CONTRACTS["dim_merchant"]),

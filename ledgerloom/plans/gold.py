@@ -113,14 +113,18 @@ def fact_transactions(
     f = lookup_type1(f, dim_device, "device_id", {"device_sk": "device_sk"})
     f = lookup_type1(f, dim_payment_method, "payment_method_id", {"payment_method_sk": "payment_method_sk"})
     f = f.withColumn("transaction_date", day_date("transaction_timestamp"))
-    return f.select(*[F.col(c).cast(FACT_SCHEMA[c].dataType) for c in FACT_COLUMNS])
+    return f.select(*FACT_COLUMNS)
 
 
 def mart_daily_transaction_summary(fact: DataFrame, dim_merchant: DataFrame) -> DataFrame:
     """Daily totals by as-was merchant category, city and currency; NULL is a group."""
     m = dim_merchant.select(F.col("merchant_sk").alias("_m_sk"), "merchant_category")
-    joined = fact.join(m, F.col("merchant_sk") == F.col("_m_sk"), "left")
-    agg = joined.groupBy(
+    return daily_totals(fact.join(m, F.col("merchant_sk") == F.col("_m_sk"), "left"))
+
+
+def daily_totals(transactions: DataFrame) -> DataFrame:
+    """The daily mart's rows from transactions that carry their merchant category."""
+    agg = transactions.groupBy(
         day_start("transaction_timestamp").alias("transaction_date"),
         "merchant_category",
         "location_city",
@@ -138,18 +142,28 @@ def mart_daily_transaction_summary(fact: DataFrame, dim_merchant: DataFrame) ->
 
 
 def customer_totals(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """Lifetime totals per customer id over all versions (inner join on the key)."""
-    d = dim_customers.select(F.col("customer_sk").alias("_c_sk"), "customer_id")
-    cols = ["customer_sk", "amount", "transaction_timestamp", "fraud_flag", "status"]
-    j = fact.select(*cols).join(d, F.col("customer_sk") == F.col("_c_sk"), "inner")
-    return j.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("amount").alias("_spend"),
-        F.count("amount").alias("_n_amount"),
-        F.min("transaction_timestamp").alias("first_transaction_at"),
-        F.max("transaction_timestamp").alias("last_transaction_at"),
-        F.count_if(F.col("fraud_flag") == F.lit(True)).alias("_fraud"),
-        F.count_if(F.col("status") == "Success").alias("_success"),
+    """Lifetime totals per customer id over all versions.
+
+    Transactions are added up per version first, so the join with the
+    dimension sees one row per version.
+    """
+    per_version = (
+        fact.where(F.col("customer_sk").isNotNull())
+        .groupBy(F.col("customer_sk").alias("_c_sk"))
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.sum("amount").alias("_spend"),
+            F.count("amount").alias("_n_amount"),
+            F.min("transaction_timestamp").alias("_first"),
+            F.max("transaction_timestamp").alias("_last"),
+            F.count_if(F.col("fraud_flag") == F.lit(True)).alias("_fraud"),
+            F.count_if(F.col("status") == "Success").alias("_success"),
+        )
+    )
+    versions = dim_customers.select("customer_sk", "customer_id")
+    sums = [F.sum(c).alias(c) for c in ("_n", "_spend", "_n_amount", "_fraud", "_success")]
+    return per_version.join(versions, F.col("customer_sk") == F.col("_c_sk")).groupBy("customer_id").agg(
+        *sums, F.min("_first").alias("first_transaction_at"), F.max("_last").alias("last_transaction_at")
     )
 
 
@@ -185,14 +199,17 @@ def mart_customer_summary(fact: DataFrame, dim_customers: DataFrame) -> DataFram
 
 def current_wallet_totals(fact: DataFrame, dim_wallet: DataFrame) -> DataFrame:
     """Current wallets with lifetime count and amount over every version; zero when none."""
-    d = dim_wallet.select(F.col("wallet_sk").alias("_w_sk"), "wallet_id")
-    totals = (
+    per_version = (
         fact.where(F.col("wallet_sk").isNotNull())
-        .select("wallet_sk", "amount")
-        .join(d, F.col("wallet_sk") == F.col("_w_sk"), "inner")
-        .groupBy("wallet_id")
+        .groupBy(F.col("wallet_sk").alias("_w_sk"))
         .agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_sum"), F.count("amount").alias("_n_amount"))
     )
+    versions = dim_wallet.select("wallet_sk", "wallet_id")
+    totals = (
+        per_version.join(versions, F.col("wallet_sk") == F.col("_w_sk"))
+        .groupBy("wallet_id")
+        .agg(*[F.sum(c).alias(c) for c in ("_n", "_sum", "_n_amount")])
+    )
     current = dim_wallet.where("is_current").select("wallet_id", "wallet_status")
     j = current.join(totals, "wallet_id", "left")
     return j.select(

@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ledgerloom.operators.checks import contract_differences
 from ledgerloom.operators.layout import zorder_rewrite
 from ledgerloom.sources import jdbc
-from ledgerloom.sources.csv import EmptyFileError, read_reference_csv
+from ledgerloom.sources.csv import EmptyFileError, read_reference_csv, write_reference_csv
 
 D = dt.datetime
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
@@ -44,6 +44,16 @@ def test_csv_reads_types_and_fails_on_bad_files(spark, tmp_path):
         read_reference_csv(spark, str(tmp_path / "missing.csv"))
 
 
+def test_csv_keeps_text_as_written(spark, tmp_path):
+    rows = [(" Acme ", "2024-01-05", 4.5), ("", "2024-01-06", None), (None, "2024-01-07", 3.0),
+            ('two\nlines, "quoted"', "2024-01-08", 1.0), ("back\\slash\\", "2024-01-09", 2.0), ("NA", None, 2.5)]
+    path = str(tmp_path / "merchants")
+    write_reference_csv(spark.createDataFrame(rows, "name string, joined_date string, rating double"), path)
+    df = read_reference_csv(spark, path)
+    assert dict(df.dtypes) == {"name": "string", "joined_date": "string", "rating": "double"}
+    assert [tuple(r) for r in df.collect()] == rows
+
+
 def test_jdbc_scans(spark):
     url = f"jdbc:derby:memory:t_{uuid.uuid4().hex[:8]};create=true"
     rows = [("a", D(2024, 1, 10)), ("b", D(2024, 1, 15)), ("c", D(2024, 1, 20)), ("d", None)]

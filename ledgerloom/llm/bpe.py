@@ -20,6 +20,7 @@ import os
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import tiktoken
@@ -29,6 +30,8 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.texts import code_points, map_runs, runs
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+#: Pre-tokens of up to this many bytes are merged together and remembered.
+SHORT_BYTES = 64
 
 # Classes of code points.  SHORT and LONG mark an apostrophe that one letter
 # ('s 't 'm 'd) or two ('re 've 'll) would make a contraction.
@@ -47,6 +50,8 @@ _NEXT_STATE = {
     SHORT: (INSIDE, ONE_DUE, INSIDE, INSIDE, ONE_DUE),
     LONG: (INSIDE, TWO_DUE, INSIDE, INSIDE, TWO_DUE),
 }
+
+
 @lru_cache(maxsize=1)
 def _classes() -> np.ndarray:
     """Class by code point, as the Unicode tables of the tokenizer library have it.
@@ -186,20 +191,70 @@ def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return parts
 
 
-class _Pieces(dict):
-    """Packed ids by pre-token; forgets all once it holds ``most`` pre-tokens."""
+class PairMerges:
+    """The same merges for many short pre-tokens at once.
 
-    def __init__(self, ranks: dict[bytes, int], most: int = 250_000):
-        super().__init__()
-        self.ranks, self.most = ranks, most
+    Every pre-token is a row of part ids.  A round merges the leftmost pair of
+    lowest rank in each row; rows without a pair left are done.
+    """
 
-    def __missing__(self, piece: str) -> bytes:
-        packed = array("I", merge(piece.encode("utf-8", "surrogatepass"), self.ranks)).tobytes()
-        if len(piece) <= 64:
-            if len(self) >= self.most:
-                self.clear()
-            self[piece] = packed
-        return packed
+    def __init__(self, ranks: dict[bytes, int]):
+        self.none = max(ranks.values()) + 1
+        pairs = {}
+        for token, rank in ranks.items():
+            for i in range(1, len(token)):
+                left, right = ranks.get(token[:i]), ranks.get(token[i:])
+                if left is not None and right is not None:
+                    pairs[left * (self.none + 1) + right] = rank
+        keys = np.fromiter(pairs, np.int64, len(pairs))
+        order = np.argsort(keys)
+        self.keys = np.append(keys[order], np.iinfo(np.int64).max)
+        self.merged = np.append(np.fromiter(pairs.values(), np.int32, len(pairs))[order], self.none).astype(np.int32)
+        self.single = np.array([ranks[bytes([b])] for b in range(256)] + [self.none], np.int32)
+        every = np.arange(257)
+        self.bytes_merged = self.ranks(self.single[every[:, None]], self.single[every[None, :]])
+
+    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of what two parts make together; ``none`` if they cannot merge."""
+        key = left.astype(np.int64) * (self.none + 1) + right
+        at = np.searchsorted(self.keys, key)
+        return np.where(self.keys[at] == key, self.merged[at], self.none).astype(np.int32)
+
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Packed ids of each pre-token."""
+        sizes = np.array([len(p) for p in pieces])
+        found: list[bytes] = [b""] * len(pieces)
+        order = np.argsort(sizes, kind="stable")
+        for part in np.split(order, np.arange(4096, len(order), 4096)):
+            self._merge_rows(part, [pieces[i] for i in part.tolist()], sizes[part], found)
+        return found
+
+    def _merge_rows(self, row: np.ndarray, pieces: list[bytes], sizes: np.ndarray, found: list[bytes]) -> None:
+        column = np.arange(sizes.max(initial=0) + 1)
+        raw = np.full((len(row), len(column)), 256, np.int64)
+        raw[column < sizes[:, None]] = np.frombuffer(b"".join(pieces), np.uint8)
+        parts, pair = self.single[raw], self.bytes_merged[raw[:, :-1], raw[:, 1:]]
+        while len(row):
+            at = pair.argmin(axis=1)
+            lowest = pair[np.arange(len(row)), at]
+            more = lowest < self.none
+            if not more.all():
+                done = parts[~more]
+                used = done < self.none
+                packed, end = done[used].astype("<u4").tobytes(), 0
+                for i, n in zip(row[~more].tolist(), (4 * used.sum(axis=1)).tolist(), strict=True):
+                    found[i] = packed[end : end + n]
+                    end += n
+                row, parts, pair, at, lowest = row[more], parts[more], pair[more], at[more], lowest[more]
+            every = np.arange(len(row))
+            behind = column[:-1] > at[:, None]
+            parts[every, at] = lowest
+            parts[:, :-1] = np.where(behind, parts[:, 1:], parts[:, :-1])
+            pair[:, :-1] = np.where(behind[:, :-1], pair[:, 1:], pair[:, :-1])
+            pair[every, at] = self.ranks(lowest, parts[every, at + 1])
+            inner = every[at > 0]
+            before = at[inner] - 1
+            pair[inner, before] = self.ranks(parts[inner, before], lowest[inner])
 
 
 class Vocabulary:
@@ -211,19 +266,44 @@ class Vocabulary:
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
         self.lengths = np.array([len(t) for t in self.tokens], np.uint32)
-        self.pieces = _Pieces(self.ranks)
+        self.merges = PairMerges(self.ranks)
+        self.known: dict[str, bytes] = {}
+
+    def pieces(self, texts: list[str], most_known: int = 400_000) -> tuple[str, np.ndarray, list[bytes], np.ndarray]:
+        """Cut texts into pre-tokens and encode these.
+
+        Returns the texts joined, the places in it where pre-tokens start, their
+        packed ids, and for each text the number of pre-tokens before it (and all,
+        at the end).  What was merged is kept for later texts, up to about
+        ``most_known`` pre-tokens.
+        """
+        joined, starts, ends = pre_token_starts(texts)
+        cuts = np.searchsorted(starts, ends)
+        stops = np.append(starts[1:], 0)
+        some = np.flatnonzero(np.diff(cuts))
+        stops[cuts[some + 1] - 1] = ends[some + 1]
+        cut = [joined[i:j] for i, j in zip(starts.tolist(), stops.tolist(), strict=False)]
+        if len(self.known) > most_known:
+            self.known.clear()
+        known = self.known
+        new = [(p, p.encode("utf-8", "surrogatepass")) for p in set(cut) if p not in known]
+        short = [(p, raw) for p, raw in new if len(raw) <= SHORT_BYTES and raw not in self.ranks]
+        known.update(zip([p for p, _ in short], self.merges.merge([raw for _, raw in short]), strict=True))
+        rest = [(p, raw) for p, raw in new if p not in known]
+        known.update((p, array("I", merge(raw, self.ranks)).tobytes()) for p, raw in rest)
+        packed = list(map(known.__getitem__, cut))
+        for p, raw in rest:
+            if len(raw) > SHORT_BYTES:
+                del known[p]
+        return joined, starts, packed, cuts
 
     def encode(self, texts: list[str], run_chars: int = 1_000_000) -> list[bytes]:
         """Ids of each text, packed as little-endian unsigned 32-bit integers."""
-        packed = []
+        found = []
         for a, b in runs([len(t) for t in texts], run_chars):
-            joined, starts, ends = pre_token_starts(texts[a:b])
-            cuts = np.searchsorted(starts, ends).tolist()
-            begin, pieces = starts.tolist(), self.pieces
-            for k, end in enumerate(ends[1:].tolist()):
-                at = begin[cuts[k] : cuts[k + 1]]
-                packed.append(b"".join([pieces[joined[i:j]] for i, j in zip(at, [*at[1:], end], strict=True)]) if at else b"")
-        return packed
+            _, _, packed, cuts = self.pieces(texts[a:b])
+            found += [b"".join(packed[i:j]) for i, j in pairwise(cuts.tolist())]
+        return found
 
     def offsets(self, packed: bytes) -> bytes:
         """Where each token ends in the text's bytes, packed like the ids."""

@@ -18,7 +18,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 
-from ledgerloom.llm.bpe import Vocabulary, pre_token_starts, shared_vocabulary
+from ledgerloom.llm.bpe import Vocabulary, shared_vocabulary
 from ledgerloom.llm.texts import map_runs
 
 PRE_TOKENS = 12
@@ -27,19 +27,22 @@ LEAST_CHARS = 16
 
 def cut_leaves(texts: list[str], vocabulary: Vocabulary) -> list[tuple[list[str], list[int]]]:
     """The leaves of each text and their tokens; a text is cut and encoded once."""
-    joined, starts, ends = pre_token_starts(texts)
-    cuts, starts = np.searchsorted(starts, ends).tolist(), starts.tolist()
-    pieces, found = vocabulary.pieces, []
-    for k, (before, end) in enumerate(zip(ends.tolist(), ends[1:].tolist(), strict=False)):
-        at = [*starts[cuts[k] : cuts[k + 1]], end]
-        sizes = [len(pieces[joined[i:j]]) // 4 for i, j in zip(at, at[1:], strict=False)]
-        leaves, tokens, begin, last = [], [], before + 1, 0
-        for n in range(PRE_TOKENS, len(sizes)):
-            if n - last >= PRE_TOKENS and at[n] - begin >= LEAST_CHARS <= end - at[n] and not joined[at[n] - 1].isspace():
-                leaves.append(joined[begin : at[n]])
-                tokens.append(sum(sizes[last:n]))
-                begin, last = at[n], n
-        found.append(([*leaves, joined[begin:end]], [*tokens, sum(sizes[last:])]))
+    joined, starts, packed, cuts = vocabulary.pieces(texts)
+    before = np.cumsum([0, *map(len, packed)]) // 4
+    found, begin = [], 1
+    for text, first, stop in zip(texts, cuts.tolist(), cuts[1:].tolist(), strict=False):
+        at, tokens = starts[first:stop].tolist(), before[first : stop + 1].tolist()
+        end, leaves, sizes, last, n = begin + len(text), [], [], 0, PRE_TOKENS
+        start = begin
+        while n < len(at) and at[n] + LEAST_CHARS <= end:
+            if at[n] - start >= LEAST_CHARS and not joined[at[n] - 1].isspace():
+                leaves.append(joined[start : at[n]])
+                sizes.append(tokens[n] - tokens[last])
+                start, last, n = at[n], n, n + PRE_TOKENS
+            else:
+                n += 1
+        found.append(([*leaves, joined[start:end]], [*sizes, tokens[-1] - tokens[last]]))
+        begin = end + 1
     return found
 
 

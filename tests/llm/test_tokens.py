@@ -30,6 +30,13 @@ def test_ids_equal_those_of_the_tokenizer_library(vocabulary, library, some):
     assert [vocabulary.decode(p).decode() for p in packed] == some
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.text(max_size=80), st.text("etaoinshrdlu", max_size=80))
+def test_unseen_words_merge_like_the_library(vocabulary, library, any_text, letters):
+    ids = [np.frombuffer(p, "<u4").tolist() for p in vocabulary.encode([any_text, letters])]
+    assert ids == [library.encode_ordinary(any_text), library.encode_ordinary(letters)]
+
+
 def test_long_pre_token(vocabulary, library):
     text = "ab" * 20_000
     assert np.frombuffer(vocabulary.encode([text])[0], "<u4").tolist() == library.encode_ordinary(text)

@@ -60,11 +60,12 @@ def _classes() -> np.ndarray:
     agree whatever version of Unicode is installed.
     """
     table = np.full(0x110000, OTHER, np.uint8)
-    points = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    blocks = [range(a, a + 0x800) for a in range(0, 0x110000, 0x800) if a != 0xD800]  # without surrogates
     single_bytes = {bytes([i]): i for i in range(256)}
     for pattern, kind in ((r"\p{L}", LETTER), (r"\p{N}", NUMBER), (r"\s", SPACE)):
         matcher = tiktoken.Encoding("property", pat_str=pattern + "+", mergeable_ranks=single_bytes, special_tokens={})
-        table[code_points(bytes(matcher.encode_ordinary(points)).decode())] = kind
+        for block in blocks:
+            table[code_points(bytes(matcher.encode_ordinary("".join(map(chr, block)))).decode())] = kind
     table[ord(" ")] = BLANK
     return table
 
@@ -200,16 +201,16 @@ class PairMerges:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.none = max(ranks.values()) + 1
-        pairs = {}
+        keys, merged = array("q"), array("i")
         for token, rank in ranks.items():
             for i in range(1, len(token)):
                 left, right = ranks.get(token[:i]), ranks.get(token[i:])
                 if left is not None and right is not None:
-                    pairs[left * (self.none + 1) + right] = rank
-        keys = np.fromiter(pairs, np.int64, len(pairs))
+                    keys.append(left * (self.none + 1) + right)
+                    merged.append(rank)
         order = np.argsort(keys)
-        self.keys = np.append(keys[order], np.iinfo(np.int64).max)
-        self.merged = np.append(np.fromiter(pairs.values(), np.int32, len(pairs))[order], self.none).astype(np.int32)
+        self.keys = np.append(np.array(keys, np.int64)[order], np.iinfo(np.int64).max)
+        self.merged = np.append(np.array(merged, np.int32)[order], np.int32(self.none))
         self.single = np.array([ranks[bytes([b])] for b in range(256)] + [self.none], np.int32)
         every = np.arange(257)
         self.bytes_merged = self.ranks(self.single[every[:, None]], self.single[every[None, :]])
@@ -297,7 +298,7 @@ class Vocabulary:
                 del known[p]
         return joined, starts, packed, cuts
 
-    def encode(self, texts: list[str], run_chars: int = 1_000_000) -> list[bytes]:
+    def encode(self, texts: list[str], run_chars: int = 500_000) -> list[bytes]:
         """Ids of each text, packed as little-endian unsigned 32-bit integers."""
         found = []
         for a, b in runs([len(t) for t in texts], run_chars):

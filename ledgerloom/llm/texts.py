@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 #: Words are runs of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+#: Rows that travel to a Python worker together; each side holds whole batches of texts.
+ROWS_PER_BATCH = 1_000
 
 
 def runs(lengths: list[int], most: int) -> Iterator[tuple[int, int]]:
@@ -48,8 +50,9 @@ def map_runs(
     (lists) to the made columns' values.  The first used column tells how large a
     row is; a larger row is handled alone, so memory follows the largest text and
     not the number of rows that arrive together.  Columns named like a made one are
-    replaced.
+    replaced.  Sets the session's Arrow batches to ``ROWS_PER_BATCH`` rows.
     """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
     new = StructType.fromDDL(made)
     kept = [c for c in docs.columns if (keep or c not in used) and c not in new.names]
     schema = StructType([docs.schema[c] for c in kept] + new.fields)

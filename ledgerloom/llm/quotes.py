@@ -9,8 +9,10 @@ that is passed on holds no quotes.
 
 Defined results: of several messages with the same passage the earliest counts.
 A message that quotes nothing known, or only later messages, starts a thread.
-A null text counts as empty.  Rows that repeat a conversation and turn are one
-message, the one whose text sorts first.
+A null text counts as empty.  Only rows equal in all columns are one message:
+different ones that share a turn all stay, told apart by a hash of role and text.
+A message without a conversation or turn has no place in the order and is a
+thread of its own.
 """
 
 from __future__ import annotations
@@ -19,13 +21,13 @@ import re
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.session import checkpoint_dir
 
 MARKS = re.compile(r"[ \t]*((?:>[ \t]?)+)")
-MESSAGE = ["conv_id", "turn"]
+MESSAGE = ["conv_id", "at"]
 
 
 def passages(text: str) -> list[tuple[int, str]]:
@@ -56,12 +58,17 @@ def _parse(texts: pd.Series) -> pd.DataFrame:
 
 
 def _replies(messages: DataFrame) -> DataFrame:
-    """(conv_id, turn, reply_to) of every message that quotes an earlier one."""
-    found = messages.select(*MESSAGE, F.inline("passages"))
-    wrote = found.where("level = 0").groupBy("conv_id", "hash").agg(F.min("turn").alias("reply_to"))
-    quoted = found.where("level > 0").join(wrote, ["conv_id", "hash"]).where("reply_to < turn")
-    best = F.min(F.struct("level", (-F.col("reply_to")).alias("latest"))).alias("best")
-    return quoted.groupBy(*MESSAGE).agg(best).select(*MESSAGE, (-F.col("best.latest")).alias("reply_to"))
+    """(conv_id, at, reply_to) of every message that quotes an earlier one."""
+    found = messages.where("at.turn is not null").select(*MESSAGE, F.inline("passages"))
+    wrote = found.where("level = 0").groupBy("conv_id", "hash").agg(F.min("at").alias("reply_to"))
+    quoted = found.where("level > 0").join(wrote, ["conv_id", "hash"]).where("reply_to.turn < at.turn")
+    best = F.min(F.struct("level", (-F.col("reply_to.turn")).alias("latest"), "reply_to")).alias("best")
+    return quoted.groupBy(*MESSAGE).agg(best).select(*MESSAGE, "best.reply_to")
+
+
+def _message_hash() -> Column:
+    """Tells messages of one turn apart, null from empty too."""
+    return F.md5(F.concat_ws("/", *[F.coalesce(F.md5(c), F.lit("-")) for c in ("role", "text")]))
 
 
 def threads(messages: DataFrame) -> DataFrame:
@@ -69,18 +76,24 @@ def threads(messages: DataFrame) -> DataFrame:
 
     ``messages`` needs conv_id, turn, role and text.  Returns these columns, the
     turn replied to (null at a thread's start), the turn that started the thread,
-    the number of replies from there, and the text under its role's header.  Sorted
-    by conv_id, thread and turn, every message comes after the one it replies to.
+    the number of replies from there, and the text under its role's header.  As a
+    turn can hold several messages, ``message``, ``reply_to_message`` and
+    ``thread_message`` say which one of each turn is meant.  Sorted by conv_id,
+    thread and turn, every message comes after the one it replies to.
 
     Each round doubles how far replies have been followed; messages that have
     reached their thread's start take no part in later rounds.
     """
     checkpoint_dir(messages.sparkSession)
     parsed = (
-        messages.where("conv_id is not null and turn is not null")
-        .groupBy(*MESSAGE)
-        .agg(F.min(F.struct(F.coalesce("text", F.lit("")).alias("text"), "role")).alias("first"))
-        .select(*MESSAGE, "first.role", F.pandas_udf(_parse, "text string, passages array<struct<level int, hash string>>")("first.text").alias("parsed"))
+        messages.select("conv_id", "turn", "role", "text")
+        .distinct()
+        .select(
+            "conv_id",
+            F.struct("turn", _message_hash().alias("message")).alias("at"),
+            "role",
+            F.pandas_udf(_parse, "text string, passages array<struct<level int, hash string>>")("text").alias("parsed"),
+        )
         .select(*MESSAGE, "role", "parsed.*")
         .checkpoint()
     )
@@ -93,7 +106,7 @@ def threads(messages: DataFrame) -> DataFrame:
     while not under_way.isEmpty():
         onward = arrived.union(under_way).select(
             "conv_id",
-            F.col("turn").alias("thread"),
+            F.col("at").alias("thread"),
             F.col("thread").alias("further"),
             F.col("depth").alias("more"),
             F.col("arrived").alias("ends"),
@@ -111,11 +124,16 @@ def threads(messages: DataFrame) -> DataFrame:
         )
         arrived, under_way = arrived.union(moved.where("arrived")), moved.where("not arrived")
     header = F.concat(F.lit("<|"), F.coalesce("role", F.lit("unknown")), F.lit("|>\n"))
+    start = F.coalesce("thread", "at")
     return parsed.join(arrived, MESSAGE, "left").select(
-        *MESSAGE,
+        "conv_id",
+        "at.turn",
+        "at.message",
         "role",
-        "reply_to",
-        F.coalesce("thread", "turn").alias("thread"),
+        F.col("reply_to.turn").alias("reply_to"),
+        F.col("reply_to.message").alias("reply_to_message"),
+        start["turn"].alias("thread"),
+        start["message"].alias("thread_message"),
         F.coalesce("depth", F.lit(0)).alias("depth"),
         "text",
         F.concat(header, "text").alias("formatted"),

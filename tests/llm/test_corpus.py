@@ -198,3 +198,23 @@ def test_long_threads_and_no_messages(spark):
     found = {(r["conv_id"], r["turn"]): (r["reply_to"], r["thread"], r["depth"]) for r in quotes.threads(messages).collect()}
     assert found == {(7, n): (n - 1 if n else None, 0, n) for n in range(70)} | {(8, 0): (None, 0, 0)}
     assert quotes.threads(messages.limit(0)).collect() == []
+
+
+def test_every_message_stays(spark):
+    # Made-up turns: two messages share turn 0, some have no turn or conversation, one row is repeated.
+    rows = [
+        (1, 0, "user", "First."),
+        (1, 0, "user", "Second."),
+        (1, 0, "user", None),
+        (1, 1, "bot", "Yes.\n> Second."),
+        (1, None, "bot", "Lost.\n> First."),
+        (1, None, "bot", None),
+        (None, 1, "bot", "Stray."),
+    ]
+    messages = spark.createDataFrame([*rows, rows[0]], "conv_id long, turn long, role string, text string")
+    found = quotes.threads(messages).collect()
+    assert sorted(r["text"] for r in found) == ["", "", "First.", "Lost.", "Second.", "Stray.", "Yes."]
+    by_text = {r["text"]: r for r in found}
+    reply, second = by_text["Yes."], by_text["Second."]
+    assert reply["reply_to_message"] == reply["thread_message"] == second["message"] != by_text["First."]["message"]
+    assert all(r["thread_message"] == r["message"] and r["depth"] == 0 for r in found if r["text"] != "Yes.")

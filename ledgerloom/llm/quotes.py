@@ -1,13 +1,15 @@
 """Conversations in reply order, rebuilt from what messages quote.
 
 Lines that start with ``>`` are quoted, one level per mark.  Runs of lines of one
-level are passages; white space and case aside, a quoted passage is looked up by
-hash among the passages that other messages of the same conversation wrote
-themselves.  The lowest quoted level that leads to an earlier message names the
-message replied to; following replies to their start gives threads.  The text
-that is passed on holds no quotes.
-
-Defined results: of several messages with the same passage the earliest counts.
+level are passages.  Quoted passages, their paragraphs and their lines are looked
+up by hash, white space and case aside, among those that other messages of the same
+conversation wrote themselves, so a quote may hold any part of a message, be wrapped
+anew or be answered in between.  The lowest quoted level that leads to an earlier
+message names the message replied to; following replies to their start gives
+threads.  The text that is passed on holds no quotes.
+
+Defined results: of several earlier messages the one that shares most with the quotes
+of that level counts, in words of passages, paragraphs and lines, and of equals the earliest.
 A message that quotes nothing known, or only later messages, starts a thread.
 A null text counts as empty.  Only rows equal in all columns are one message:
 different ones that share a turn all stay, told apart by a hash of role and text.
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 from ledgerloom.session import checkpoint_dir
 
 MARKS = re.compile(r"[ \t]*((?:>[ \t]?)+)")
+BLANK_LINES = re.compile(r"\n(?:[ \t\r]*\n)+")
 MESSAGE = ["conv_id", "at"]
 
 
@@ -48,22 +51,29 @@ def passage_hash(text: str) -> str | None:
     return xxhash.xxh3_128_hexdigest(" ".join(words).encode("utf-8", "surrogatepass")) if words else None
 
 
+def parts(passage: str) -> set[str]:
+    """The passage, its paragraphs and its lines."""
+    return {passage, *BLANK_LINES.split(passage), *passage.split("\n")}
+
+
 def _parse(texts: pd.Series) -> pd.DataFrame:
     rows = []
     for text in texts:
-        parts = passages(text if text is not None else "")
-        own = "\n".join(t.strip("\n") for level, t in parts if level == 0).strip("\n")
-        rows.append((own, [{"level": level, "hash": h} for level, t in parts if (h := passage_hash(t))]))
-    return pd.DataFrame(rows, columns=["text", "passages"])
+        found = passages(text if text is not None else "")
+        own = "\n".join(t.strip("\n") for level, t in found if level == 0).strip("\n")
+        words = {(level, h): len(p.split()) for level, t in found for p in parts(t) if (h := passage_hash(p))}
+        rows.append((own, [{"level": level, "hash": h, "words": n} for (level, h), n in words.items()]))
+    return pd.DataFrame(rows, columns=["text", "parts"])
 
 
 def _replies(messages: DataFrame) -> DataFrame:
     """(conv_id, at, reply_to) of every message that quotes an earlier one."""
-    found = messages.where("at.turn is not null").select(*MESSAGE, F.inline("passages"))
-    wrote = found.where("level = 0").groupBy("conv_id", "hash").agg(F.min("at").alias("reply_to"))
+    found = messages.where("at.turn is not null").select(*MESSAGE, F.inline("parts"))
+    wrote = found.where("level = 0").select("conv_id", "hash", F.col("at").alias("reply_to"))
     quoted = found.where("level > 0").join(wrote, ["conv_id", "hash"]).where("reply_to.turn < at.turn")
-    best = F.min(F.struct("level", (-F.col("reply_to.turn")).alias("latest"), "reply_to")).alias("best")
-    return quoted.groupBy(*MESSAGE).agg(best).select(*MESSAGE, "best.reply_to")
+    shared = quoted.groupBy(*MESSAGE, "level", "reply_to").agg(F.sum("words").alias("words"))
+    best = F.min(F.struct("level", (-F.col("words")).alias("most"), "reply_to")).alias("best")
+    return shared.groupBy(*MESSAGE).agg(best).select(*MESSAGE, "best.reply_to")
 
 
 def _message_hash() -> Column:
@@ -92,7 +102,7 @@ def threads(messages: DataFrame) -> DataFrame:
             "conv_id",
             F.struct("turn", _message_hash().alias("message")).alias("at"),
             "role",
-            F.pandas_udf(_parse, "text string, passages array<struct<level int, hash string>>")("text").alias("parsed"),
+            F.pandas_udf(_parse, "text string, parts array<struct<level int, hash string, words int>>")("text").alias("parsed"),
         )
         .select(*MESSAGE, "role", "parsed.*")
         .checkpoint()

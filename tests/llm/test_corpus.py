@@ -218,3 +218,19 @@ def test_every_message_stays(spark):
     reply, second = by_text["Yes."], by_text["Second."]
     assert reply["reply_to_message"] == reply["thread_message"] == second["message"] != by_text["First."]["message"]
     assert all(r["thread_message"] == r["message"] and r["depth"] == 0 for r in found if r["text"] != "Yes.")
+
+
+def test_quotes_of_parts_of_a_message(spark):
+    # Made-up turns that quote one line, answer between quotes, leave a blank line unmarked or wrap a paragraph anew.
+    rows = [
+        (1, 0, "user", "Hello,\nthe red door is stuck.\n\nThe key turns, but\nnothing moves."),
+        (1, 1, "user", "Hello,\nanother matter."),
+        (1, 2, "bot", "> the red door is stuck.\nSince when?"),
+        (1, 3, "bot", "> Hello,\nHi!\n> another matter.\nWhich?"),
+        (1, 4, "bot", "> Hello,\n> the red door is stuck.\n\n> The key turns, but\n> nothing moves.\nOil it."),
+        (1, 5, "bot", "> The key\n> turns, but nothing\n> moves.\nOil the lock."),
+        (1, 6, "bot", "> Hello,\nHello to you."),
+    ]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = {r["turn"]: r["reply_to"] for r in quotes.threads(messages).collect()}
+    assert found == {0: None, 1: None, 2: 0, 3: 1, 4: 0, 5: 0, 6: 0}

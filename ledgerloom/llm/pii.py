@@ -7,8 +7,14 @@ in shifting each other by keyed hashes: a Feistel network, hence a permutation o
 all values of that format.  Letters stay letters, digits stay digits, check digits
 are right again, and equal values get equal pseudonyms in every document.
 
+A pattern alone cannot tell where a card number ends if other numbers stand beside
+it.  So whatever has the shape of one is checked first, at every place, and only
+numbers with a right check digit are searched for with the other patterns.
+
 Defined results: a null text stays null.  What fails validation stays as it is,
-as do dates outside 1900-01-01 to 2079-06-05.
+as do dates outside 1900-01-01 to 2079-06-05.  Digits in unusual groups are a card
+number if they stand alone and hold no other value.  Of overlapping card numbers
+the first counts.
 """
 
 from __future__ import annotations
@@ -18,17 +24,26 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Tried in this order at every place.  Quantifiers are possessive where a text
+#: Tried in this order at every place, card numbers before phone numbers.  Quantifiers are possessive where a text
 #: could otherwise be scanned again and again.
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 IPV4 = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9/-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9/-])"
-CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
+SIXTEEN = r"[0-9]{4}(?:[ -][0-9]{4}){3}"
+CARD = "|".join(
+    (r"[0-9]{13,19}", SIXTEEN)
+    + tuple("[ -]".join(f"[0-9]{{{n}}}" for n in sizes) for sizes in ((4, 6, 5), (4, 6, 4), (4, 5, 6), (4, 4, 5), (4, 3, 3, 3), (6, 13), (8, 8)))
+)
+#: Shapes of card numbers, the first to be preferred where several fit at one place.
+CARDS = (SIXTEEN + r"[ -][0-9]{3}(?![ ./-]?[0-9])", CARD, SIXTEEN + r"[ -][0-9]{3}")
+CARD_ALONE = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}(?![ -]?[0-9])"
+LOCAL_PHONE = r"(?:\([0-9]{2,4}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"
+#: The last groups of a number must not be the start of the next value.
 PHONE = (
-    r"(?<![0-9+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"
-    r"|(?<![0-9+])\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){3,4}(?![0-9])"
+    rf"(?<![0-9+])(?:\+[0-9]{{1,3}}[ .-]?)?{LOCAL_PHONE}"
+    r"|(?<![0-9+])\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2}"
+    rf"(?:[ .-]?(?!{IPV4}|{DATE}|{LOCAL_PHONE}|(?:{CARD})(?![0-9]))[0-9]{{2,4}}){{1,2}}(?![0-9])"
 )
-ANY = "|".join((EMAIL, IPV4, DATE, CARD, PHONE))
 
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 FIRST_DAY, DAYS = "1900-01-01", 65_536
@@ -50,6 +65,28 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
+def _is_card(value: Column) -> Column:
+    return _luhn_sum(_digits(value), 1) % 10 == 0
+
+
+def _pattern(text: Column) -> Column:
+    """Pattern of all values in a text, with its valid card numbers spelled out."""
+
+    def either(cards: Column) -> Column:
+        spelled = F.concat(F.lit("|(?<![0-9])(?:"), F.array_join(cards, "|"), F.lit(")(?![0-9])"))
+        return F.when(F.size(cards) > 0, spelled).otherwise("")
+
+    shaped = [F.regexp_extract_all(text, F.lit(f"(?<![0-9])(?=({shape})(?![0-9]))"), F.lit(1)) for shape in CARDS]
+    cards = F.filter(F.array_distinct(F.concat(*shaped)), _is_card)
+    others = F.lit("|".join((IPV4, DATE, PHONE)))
+    alone = F.filter(
+        F.array_distinct(F.regexp_extract_all(text, F.lit(CARD_ALONE), F.lit(0))),
+        lambda run: _is_card(run) & ~F.regexp_like(run, others) & ~F.exists(cards, lambda card: F.contains(run, card)),
+    )
+    spelled = F.concat(F.lit("|".join((EMAIL, IPV4, DATE))), either(cards), F.lit(f"|{PHONE}"), either(alone))
+    return F.when(text.rlike("[0-9](?:[ -]?[0-9]){12}"), spelled).otherwise("|".join((EMAIL, IPV4, DATE, PHONE)))
+
+
 def _day(value: Column) -> Column:
     """Days since FIRST_DAY; slashed dates are read month first, else day first."""
     read = F.coalesce(
@@ -68,7 +105,7 @@ def _kind(value: Column) -> Column:
             "ipv4",
         )
         .when(value.rlike(f"^(?:{DATE})$"), F.when((day >= 0) & (day < DAYS), "date"))
-        .when(value.rlike("^[0-9](?:[ -]?[0-9]){12,18}$"), F.when(_luhn_sum(_digits(value), 1) % 10 == 0, "card"))
+        .when(value.rlike("^[0-9](?:[ -]?[0-9]){12,18}$"), F.when(_is_card(value), "card"))
         .when(value.rlike(f"^(?:{PHONE})$"), "phone")
     )
 
@@ -153,26 +190,30 @@ def _joined(part: Column) -> Column:
     )
 
 
-def pseudonymised(text: Column, secret: str) -> Column:
-    """struct(text, kinds): the text with pseudonyms, and the kind of every value replaced.
-
-    ``secret`` is the key: the same one links equal values across runs.
-    """
+def _changed(text: Column, pattern: Column, secret: str) -> Column:
     found = F.transform(
-        F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda v: F.struct(v.alias("value"), _kind(v).alias("kind"))
+        F.regexp_extract_all(text, pattern, F.lit(0)), lambda v: F.struct(v.alias("value"), _kind(v).alias("kind"))
     )
     parts = F.transform(found, _split)
     for turn in range(ROUNDS):
         parts = F.transform(parts, _turn(secret, turn))
     replaced = F.transform(parts, lambda p: F.struct(_joined(p).alias("text"), p["kind"].alias("kind")))
-    between = F.split(text, ANY, -1)
+    between = F.split(text, pattern, -1)
     joined = F.transform(
         F.arrays_zip(between.alias("gap"), replaced.alias("new")),
         lambda p: F.concat(p["gap"], F.coalesce(p["new"]["text"], F.lit(""))),
     )
-    changed = F.struct(
+    return F.struct(
         F.array_join(joined, "").alias("text"),
         F.filter(F.transform(replaced, lambda p: p["kind"]), lambda k: k.isNotNull()).alias("kinds"),
     )
+
+
+def pseudonymised(text: Column, secret: str) -> Column:
+    """struct(text, kinds): the text with pseudonyms, and the kind of every value replaced.
+
+    ``secret`` is the key: the same one links equal values across runs.
+    """
+    changed = F.get(F.transform(F.array(_pattern(text)), lambda pattern: _changed(text, pattern, secret)), F.lit(0))
     untouched = F.struct(text.alias("text"), F.array().cast("array<string>").alias("kinds"))
     return F.when(text.rlike("[0-9@]"), changed).otherwise(untouched)

@@ -91,6 +91,26 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert "1990-02-28" not in t[2] and "555-3824" not in t[2] and "+1 (" in t[2]
 
 
+def test_neighbouring_values_are_all_replaced(spark):
+    # All values are made up for this test.
+    values = {
+        "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005", "6304 0000 0000 0012 344", "41111111 11111111"],
+        "ipv4": ["97.51.17.173"],
+        "phone": ["555-123-4567", "(555) 123-4567", "+1 555 123 4567", "+44 20 7946 0958"],
+        "date": ["2020-01-01", "12/25/2021"],
+        "email": ["ann@mail.example.com"],
+        None: ["12/25", "7", "x"],
+    }
+    known = [(kind, v) for kind, found in values.items() for v in found]
+    rows = [(f"{a} {b}", [k for k in (j, m) if k]) for j, a in known for m, b in known]
+    rows.append(("411 11 11 11 11 11 111", ["card"]))
+    docs = spark.createDataFrame(rows, "t string, kinds array<string>")
+    found = docs.select("t", "kinds", pii.pseudonymised(F.col("t"), "key").alias("new")).collect()
+    assert [(r["t"], r["new"]["kinds"]) for r in found if r["new"]["kinds"] != r["kinds"]] == []
+    private = [v for kind, v in known if kind not in (None, "email")]
+    assert [r["t"] for r in found if any(v in r["new"]["text"] for v in private)] == []
+
+
 def test_pseudonyms_are_a_permutation(spark):
     days = spark.range(0, 65_536, 16).selectExpr("cast(date_add(date'1900-01-01', cast(id as int)) as string) as d")
     changed = days.select(pii.pseudonymised(F.col("d"), "key")["text"].alias("d"))

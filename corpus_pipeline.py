@@ -22,8 +22,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    gone = neardup.near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    """Keep one document of each group whose members share 80 percent of their word shingles or more."""
+    gone = neardup.near_duplicates(docs, percent=80).where("not kept").select("doc_id").distinct()
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 
 

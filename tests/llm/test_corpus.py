@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerloom.llm import language, mixing, neardup, pii, quality, quotes, simhash, topk
 
 
@@ -254,3 +255,10 @@ def test_quotes_of_parts_of_a_message(spark):
     messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     found = {r["turn"]: r["reply_to"] for r in quotes.threads(messages).collect()}
     assert found == {0: None, 1: None, 2: 0, 3: 1, 4: 0, 5: 0, 6: 0}
+
+
+def test_pipeline_drops_near_copies(spark):
+    words = [f"w{i}" for i in range(50)]
+    copy = [*words[:-4], "a", "b", "c", "d"]  # shares 42 of 50 shingles: 84 percent
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(copy)), (3, "one more")], "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [1, 3]

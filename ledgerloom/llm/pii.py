@@ -11,8 +11,9 @@ A pattern alone cannot tell where a card number ends if other numbers stand besi
 it.  So whatever has the shape of one is checked first, at every place, and only
 numbers with a right check digit are searched for with the other patterns.
 
-Defined results: a null text stays null.  What fails validation stays as it is,
-as do dates outside 1900-01-01 to 2079-06-05.  Digits in unusual groups are a card
+Defined results: a null text stays null.  What fails validation stays as it is.
+Dates from 1900-01-01 to 2079-06-05 stay within these years, and all others of the
+years 1 to 9999 outside them.  Digits in unusual groups are a card
 number if they stand alone and hold no other value.  Of overlapping card numbers
 the first counts.
 """
@@ -47,6 +48,8 @@ PHONE = (
 
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 FIRST_DAY, DAYS = "1900-01-01", 65_536
+#: Days from year 1 to FIRST_DAY; all days up to year 9999 but DAYS are 557 * 6439.
+EARLIER, OTHER_HIGH, OTHER_LOW = 693_595, 557, 6_439
 ROUNDS = 4
 
 
@@ -104,7 +107,7 @@ def _kind(value: Column) -> Column:
             value.rlike(r"^[0-9]+(\.[0-9]+){3}$") & F.forall(octets, lambda o: F.expr("true") & (o.cast("int") < 256)),
             "ipv4",
         )
-        .when(value.rlike(f"^(?:{DATE})$"), F.when((day >= 0) & (day < DAYS), "date"))
+        .when(value.rlike(f"^(?:{DATE})$"), F.when(day >= -EARLIER, "date"))
         .when(value.rlike("^[0-9](?:[ -]?[0-9]){12,18}$"), F.when(_is_card(value), "card"))
         .when(value.rlike(f"^(?:{PHONE})$"), "phone")
     )
@@ -120,6 +123,9 @@ def _split(found: Column) -> Column:
     half = F.floor(F.length(body) / 2).cast("int")
     octet = F.transform(F.split(value, r"\."), lambda o: F.when(kind == "ipv4", o.cast("long")))
     day = F.when(kind == "date", _day(value))
+    usual = (kind == "date") & (day >= 0) & (day < DAYS)
+    low = F.when((kind == "date") & ~usual, OTHER_LOW).otherwise(256)
+    place = F.when(usual, day).when(day < 0, day + EARLIER).otherwise(day + EARLIER - DAYS)
     return F.struct(
         value.alias("value"),
         kind.alias("kind"),
@@ -128,10 +134,11 @@ def _split(found: Column) -> Column:
         F.substr(body, F.lit(1), half).alias("a"),
         F.substr(body, half + 1, F.length(body)).alias("b"),
         F.when(kind == "ipv4", F.get(octet, F.lit(0)) * 256 + F.get(octet, F.lit(1)))
-        .otherwise(F.floor(day / 256))
+        .otherwise(F.floor(place / low))
         .alias("m"),
-        F.when(kind == "ipv4", F.get(octet, F.lit(2)) * 256 + F.get(octet, F.lit(3))).otherwise(day % 256).alias("n"),
-        F.when(kind == "ipv4", 65_536).otherwise(256).cast("long").alias("range"),
+        F.when(kind == "ipv4", F.get(octet, F.lit(2)) * 256 + F.get(octet, F.lit(3))).otherwise(place % low).alias("n"),
+        F.when(kind == "ipv4", 65_536).when(low == 256, 256).otherwise(OTHER_HIGH).cast("long").alias("m_range"),
+        F.when(kind == "ipv4", 65_536).otherwise(low).cast("long").alias("n_range"),
     )
 
 
@@ -155,15 +162,17 @@ def _turn(secret: str, turn: int) -> Callable[[Column], Column]:
     """One round: the second half moves by a hash of the first, then the two change places."""
 
     def turned(part: Column) -> Column:
-        step = F.pmod(F.xxhash64(F.lit(f"{secret}/{turn}"), part["m"]), part["range"])
-        moved = F.pmod(part["n"] + step, part["range"])
-        kept = [part[c].alias(c) for c in ("value", "kind", "head", "tail", "range")]
+        step = F.pmod(F.xxhash64(F.lit(f"{secret}/{turn}"), part["m"]), part["n_range"])
+        moved = F.pmod(part["n"] + step, part["n_range"])
+        kept = [part[c].alias(c) for c in ("value", "kind", "head", "tail")]
         return F.struct(
             *kept,
             _shifted(part["b"], part["a"], secret, turn).alias("a"),
             part["a"].alias("b"),
             moved.alias("m"),
             part["m"].alias("n"),
+            part["n_range"].alias("m_range"),
+            part["m_range"].alias("n_range"),
         )
 
     return turned
@@ -174,7 +183,9 @@ def _joined(part: Column) -> Column:
     value, kind, m, n = part["value"], part["kind"], part["m"], part["n"]
     body = F.concat(part["a"], part["b"])
     check = (10 - _luhn_sum(_digits(body), 0) % 10) % 10
-    day = F.date_add(F.to_date(F.lit(FIRST_DAY)), (m * 256 + n).cast("int"))
+    place = m * part["n_range"] + n
+    days = F.when(part["n_range"] == 256, place).when(place < EARLIER, place - EARLIER).otherwise(place - EARLIER + DAYS)
+    day = F.date_add(F.to_date(F.lit(FIRST_DAY)), days.cast("int"))
     month_first = F.try_to_timestamp(value, F.lit("MM/dd/yyyy")).isNotNull()
     return (
         F.when(kind == "card", F.concat(body, check.cast("string")))

@@ -118,6 +118,15 @@ def test_pseudonyms_are_a_permutation(spark):
     assert changed.distinct().count() == days.count()
 
 
+def test_dates_of_all_years_are_replaced(spark):
+    start, end = -693_595, 2_958_463  # 0001-01-01 and 9999-12-31, in days from 1900-01-01
+    days = spark.range(start, end + 1).where(f"id % 97 = 0 or id in ({start}, -1, 0, 65535, 65536, {end})")
+    days = days.selectExpr("cast(date_add(date'1900-01-01', cast(id as int)) as string) as d")
+    changed = days.select("d", pii.pseudonymised(F.col("d"), "key")["text"].alias("new"))
+    row = changed.select(F.count("*"), F.countDistinct("new"), F.count_if(F.col("d") == F.col("new")), F.count(F.expr("try_cast(new as date)")), F.min("d"), F.max("d")).first()
+    assert row[0] == row[1] == row[3] and row[2] < 5 and row[4:] == ("0001-01-01", "9999-12-31")
+
+
 def test_languages(spark):
     spoken = {"xx": "lorem ipsum dolor sit amet ", "yy": "kata bunga rumah jalan besar "}
     rows = [(name, text * 5) for name, text in spoken.items()] * 3 + [(None, "zzz")]

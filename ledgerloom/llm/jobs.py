@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import bpe, language, mixing, neardup, pii, quality, topk
+from ledgerloom.llm import bpe, language, mixing, neardup, pii, quality, rules, topk, whitening
 from ledgerloom.session import checkpoint_dir
 
 #: Key of the pseudonyms; a deployment sets its own in the session.
@@ -76,13 +76,32 @@ def quality_scores(spark: SparkSession, folder: str, good_from: float = 0.7) ->
     return scored.withColumn("predicted", (F.col("score") >= good_from).cast("int"))
 
 
+#: Rows of a table whose embedding has a value in every component.
+COMPLETE = "embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('inf'))"
+
+
 def nearest_vectors(spark: SparkSession, folder: str, every: int = 50, k: int = 5) -> DataFrame:
     """The ``k`` vectors with the highest inner products for every vector whose id ``every`` divides.
 
     Components are scaled to integers: floor(256 * x).
     """
-    complete = "embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('inf'))"
     scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
-    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").where(complete)
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").where(COMPLETE)
     vectors = vectors.select("vec_id", scaled.alias("vector"))
     return topk.top_k(vectors, vectors.where(F.col("vec_id") % every == 0), k)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight leading whitened components of every embedding, in steps of 1/1024.
+
+    ``deviation`` is null where it exceeds 64 bits.
+    """
+    steps = F.transform("embedding", lambda x: F.try_add(F.floor(x.cast("double") * 1024), F.lit(100_000)))
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").where(COMPLETE).select("vec_id", steps.alias("vector"))
+    return whitening.whiten(vectors).withColumn("deviation", F.expr("try_cast(deviation as bigint)"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document, against references counted on all of them."""
+    docs = documents(spark, folder).select("doc_id", "lang", "text")
+    return rules.judge(docs, rules.references(docs))

@@ -9,14 +9,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 #: Words are runs of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-#: Rows that travel to a Python worker together; each side holds whole batches of texts.
+#: Rows and bytes that travel to a Python worker together; each side holds whole batches.
 ROWS_PER_BATCH = 1_000
+BYTES_PER_BATCH = 16_000_000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches, so that a worker never gets many long texts at once."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_PER_BATCH)
 
 
 def runs(lengths: list[int], most: int) -> Iterator[tuple[int, int]]:
@@ -50,9 +57,9 @@ def map_runs(
     (lists) to the made columns' values.  The first used column tells how large a
     row is; a larger row is handled alone, so memory follows the largest text and
     not the number of rows that arrive together.  Columns named like a made one are
-    replaced.  Sets the session's Arrow batches to ``ROWS_PER_BATCH`` rows.
+    replaced.  Bounds the session's Arrow batches.
     """
-    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
+    bound_batches(docs.sparkSession)
     new = StructType.fromDDL(made)
     kept = [c for c in docs.columns if (keep or c not in used) and c not in new.names]
     schema = StructType([docs.schema[c] for c in kept] + new.fields)

@@ -314,11 +314,6 @@ class Vocabulary:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
 
-@lru_cache(maxsize=2)
-def _vocabulary(content: bytes) -> Vocabulary:
-    return Vocabulary(content)
-
-
 def read_vocabulary(path: str | None = None) -> bytes:
     """Content of a rank file; by default the multilingual one in the folder TOKENIZER_DIR names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], MULTILINGUAL_RANKS), "rb") as f:
@@ -326,9 +321,12 @@ def read_vocabulary(path: str | None = None) -> bytes:
 
 
 def shared_vocabulary(spark: SparkSession, path: str | None = None) -> Callable[[], Vocabulary]:
-    """Read a rank file (a megabyte or so) once and broadcast it; tasks call the result."""
+    """Read a rank file (a megabyte or so) once and broadcast it; each task calls the result once.
+
+    What a task's vocabulary has merged goes with the task, as workers are used again by others.
+    """
     content = spark.sparkContext.broadcast(read_vocabulary(path))
-    return lambda: _vocabulary(content.value)
+    return lambda: Vocabulary(content.value)
 
 
 def encode(docs: DataFrame, text: str = "text", path: str | None = None) -> DataFrame:

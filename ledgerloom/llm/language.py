@@ -33,18 +33,20 @@ def references(
     labelled: DataFrame,
     text: str = "text",
     lang: str = "lang",
-    texts_per_language: int = 64,
-    chars_per_text: int = 600,
+    texts_per_language: int = 16,
+    usual_chars: int = 5_000,
 ) -> dict[str, str]:
     """Reference text by language, taken from a bounded sample of labelled rows.
 
     The sample holds at most ``texts_per_language`` different texts of each
-    language, chosen by hash, and at most ``chars_per_text`` characters from each.
+    language, all of them whole and chosen by hash.  Texts of more than
+    ``usual_chars`` characters are taken only where there are too few others.
     """
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where(
         "lang is not null and text is not null"
     )
-    rows = rows.select("lang", F.xxhash64("text").alias("pick"), F.substring("text", 1, chars_per_text).alias("text"))
+    order = F.struct((F.length("text") > usual_chars).alias("long"), F.xxhash64("text").alias("hash"))
+    rows = rows.select("lang", order.alias("pick"), "text")
     picked = (
         rows.select("lang", "pick")
         .distinct()
@@ -162,21 +164,15 @@ class Parser:
         return found
 
 
-@lru_cache(maxsize=1)
-def _parser(reference: tuple[tuple[str, str], ...]) -> Parser:
-    return Parser(dict(reference))
-
-
 def identify(docs: DataFrame, reference: dict[str, str], text: str = "text") -> DataFrame:
     """``docs`` with the columns lang_pred and score.
 
     ``score`` is 0 when two languages fit equally well and nears 1 as the best
     one needs ever fewer bits than the second; with one known language it is 1.
     """
-    known = tuple(sorted(reference.items()))
 
     def start():
-        parser = _parser(known)
+        parser = Parser(dict(sorted(reference.items())))
 
         def made(texts: list[str | None]) -> dict[str, list]:
             if not parser.names:

@@ -138,10 +138,13 @@ def grow(
 
 
 def train(labelled: DataFrame, most_rows: int = 20_000) -> Trees:
-    """Fit trees to (doc_id, statistics, good) on at most ``most_rows`` rows, chosen by a hash of doc_id."""
-    sample = labelled.where("good is not null").orderBy(F.xxhash64("doc_id"), "statistics").limit(most_rows)
-    found = sample.select("statistics", F.col("good").cast("double")).toPandas()
-    rows = np.array(found["statistics"].tolist()).reshape(len(found), -1)
+    """Fit trees to (doc_id, statistics, good) on about ``most_rows`` rows at most, chosen by a hash of doc_id."""
+    labelled = labelled.where("good is not null")
+    share = min(1.0, most_rows / max(labelled.count(), 1))
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))
+    sample = labelled.where(chosen).select("doc_id", "statistics", F.col("good").cast("double"))
+    found = sample.toPandas().sort_values("doc_id", kind="stable")
+    rows = np.array(found["statistics"].tolist()).reshape(-1, len(STATISTICS))
     return grow(rows, found["good"].to_numpy())
 
 

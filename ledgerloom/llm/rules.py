@@ -160,11 +160,12 @@ def references(docs: DataFrame, limits: Limits = Limits(), most_held: int = 200_
     labelled = docs.where("lang is not null and text is not null").select("lang", "text")
     counted = labelled.mapInArrow(count, "lang string, kind string, item binary, n long")
     counted = stored(counted.groupBy("lang", "kind", "item").agg(F.sum("n").alias("n")), "histograms")
-    totals = counted.groupBy("lang", "kind").agg(F.sum("n").alias("total"))
-    every = counted.where("kind = 'words'").agg(F.sum("n")).first()[0] or 0
-    used = totals.where((F.col("kind") == "words") & (F.col("total") >= LEAST_SHARE * every)).select("lang")
+    totals = counted.where("kind = 'words'").groupBy("lang").agg(F.sum("n").alias("total"))
+    every = totals.agg(F.sum("total")).first()[0] or 0
+    # At most 1 / LEAST_SHARE languages, so that they can be broadcast.
+    used = F.broadcast(totals.where(F.col("total") >= LEAST_SHARE * every))
     common = (F.col("kind") == "characters") | (F.col("n") >= LEAST_SHARE * F.col("total"))
-    found = counted.join(totals, ["lang", "kind"]).where(common).join(used, "lang").collect()
+    found = counted.join(used, "lang").where(common).collect()
     langs = sorted({r["lang"] for r in found})
     characters, common = np.zeros((len(langs), len(categories()[0]))), [[] for _ in langs]
     for r in found:

@@ -271,3 +271,13 @@ def test_pipeline_drops_near_copies(spark):
     copy = [*words[:-4], "a", "b", "c", "d"]  # shares 42 of 50 shingles: 84 percent
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(copy)), (3, "one more")], "doc_id long, text string")
     assert sorted(r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [1, 3]
+
+
+def test_without_labels_nothing_is_lost(spark):
+    rows = [(1, "Some words here.", None, "a", 16), (2, None, None, "b", None), (3, "", None, None, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    assert corpus_pipeline.identify_language(spark, docs, "").count() == 3
+    counted = quality.with_statistics(docs.select("doc_id", "text"))
+    for few in (counted.limit(0), counted):
+        trees = quality.train(few.withColumn("good", F.lit(None).cast("int")))
+        assert {r[0] for r in counted.select(quality.scorer(trees)("statistics")).collect()} == {0.5}

@@ -16,8 +16,14 @@ from ledgerloom.session import scratch_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Set every document's language from its text; documents without any letters go."""
-    found = language.identify(docs, language.references(docs)).where(F.col("lang_pred") != language.UNKNOWN)
+    """Set every document's language from its text; documents without any letters go.
+
+    Without any stated language there is nothing to learn from, and all documents stay as they are.
+    """
+    known = language.references(docs)
+    if not known:
+        return docs
+    found = language.identify(docs, known).where(F.col("lang_pred") != language.UNKNOWN)
     return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 

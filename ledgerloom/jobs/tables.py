@@ -224,10 +224,16 @@ def compact_gold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_fact_replay(spark: SparkSession, root: str) -> DataFrame:
-    """Replay the daily lookback-and-merge over every landing run; returns the final fact.
+    """Replay the daily lookback-and-merge over every landing run; returns the final fact."""
+    from ledgerloom.plans.gold import FACT_COLUMNS
+
+    return spark.table(replayed_fact_table(spark, root)).select(*FACT_COLUMNS)
+
 
-    See ``ledgerloom.plans.replay`` for the two phases.  The result is
-    written partitioned by transaction date and read back.
+def replayed_fact_table(spark: SparkSession, root: str) -> str:
+    """Name of a table with the fact that the daily refreshes leave, partitioned by transaction date.
+
+    See ``ledgerloom.plans.replay`` for the two phases of the replay.
     """
     from ledgerloom.operators.dedup import latest_per_key
     from ledgerloom.operators.scd2 import RUN_DAY, check_history, run_times, timestamp_history
@@ -294,4 +300,4 @@ def incremental_fact_replay(spark: SparkSession, root: str) -> DataFrame:
         out = out.unionByName(at_cut.fact_for(ids))
     table = _table(spark, "gold", "fact_replayed")
     out.repartition("transaction_date").write.partitionBy("transaction_date").saveAsTable(table)
-    return spark.table(table).select(*FACT_COLUMNS)
+    return table

@@ -43,6 +43,17 @@ def touched_partitions(target: DataFrame, source: DataFrame, keys: Sequence[str]
     return old.unionByName(new).distinct()
 
 
+def overwrite_partitions(content: DataFrame, table: str) -> None:
+    """Replace the partitions that ``content`` has rows for and leave the others."""
+    conf, mode = content.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"
+    before = conf.get(mode)
+    conf.set(mode, "dynamic")
+    try:
+        content.write.insertInto(table, overwrite=True)
+    finally:
+        conf.set(mode, before)
+
+
 def upsert_table(
     spark,
     table: str,
@@ -69,25 +80,20 @@ def upsert_table(
         spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(f'`{c}` {types[c]}' for c in new_cols)})")
         target = spark.table(table)
     touched = touched_partitions(target, source, keys, partition_col).checkpoint()
-    in_touched = _semi_null_safe(target, touched, partition_col)
+    in_touched = semi_null_safe(target, touched, partition_col)
     content = upsert(in_touched, source, keys, check_keys=False).select(*target.columns).checkpoint()
     present = content.select(F.col(partition_col).alias("_p")).distinct()
     emptied = [
         r[0]
         for r in touched.join(present, touched[partition_col].eqNullSafe(present["_p"]), "left_anti").collect()
     ]
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        content.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    overwrite_partitions(content, table)
     for v in emptied:
         drop_partition(spark, table, {partition_col: v})
     return emptied
 
 
-def _semi_null_safe(df: DataFrame, values: DataFrame, col: str) -> DataFrame:
+def semi_null_safe(df: DataFrame, values: DataFrame, col: str) -> DataFrame:
     """Rows of ``df`` whose ``col`` is among ``values`` (NULL matches NULL)."""
     v = values.select(F.col(col).alias("_v"))
     return df.join(v, df[col].eqNullSafe(v["_v"]), "left_semi")

@@ -135,7 +135,6 @@ class Warehouse:
             self.merchant_history,
             self.dim_device,
             self.dim_payment_method,
-            materialize=self.materialize,
         )
 
     @cached_property
@@ -167,6 +166,5 @@ class Warehouse:
 
     def with_wallet_and_customer_keys(self) -> DataFrame:
         """Staged transactions with ``wallet_sk`` and ``customer_sk`` resolved."""
-        return gold.resolve_wallet_and_customer(
-            self.stg_transactions, self.wallet_windows, self.customer_windows, materialize=self.materialize
-        )
+        staged = self.materialize(self.stg_transactions)
+        return gold.resolve_wallet_and_customer(staged, self.wallet_windows, self.customer_windows)

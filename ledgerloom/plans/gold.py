@@ -17,6 +17,7 @@ from pyspark.sql.types import (
 
 from ledgerloom.functions.columns import day_date, day_start, safe_rate
 from ledgerloom.operators.asof import point_in_time_join
+from ledgerloom.operators.intervals import chained_windows
 
 FACT_SCHEMA = StructType(
     [
@@ -43,38 +44,27 @@ FACT_COLUMNS = tuple(f.name for f in FACT_SCHEMA.fields)
 
 
 def resolve_wallet_and_customer(
-    transactions: DataFrame,
-    wallet_windows: DataFrame,
-    customer_windows: DataFrame,
-    materialize=None,
-    key_source: DataFrame | None = None,
+    transactions: DataFrame, wallet_windows: DataFrame, customer_windows: DataFrame, key_source: DataFrame | None = None
 ) -> DataFrame:
-    """Wallet version at the event time, then the owner's customer version at the same time.
+    """Wallet version at the event time and its owner's customer version at the same time.
 
-    No wallet version means no customer.  The customer lookup needs the
-    owners found by the wallet lookup, so ``materialize`` (for example
-    ``DataFrame.checkpoint``) may persist the wallet-resolved rows once
-    instead of recomputing them for the customer key days.  ``key_source``
-    supplies the wallet key days from a cheaper frame than ``transactions``.
+    No wallet version means no customer.  The windows of both are intersected first, so
+    each transaction is looked up once.  ``key_source`` supplies the wallet key days from
+    a cheaper frame than ``transactions``.
     """
-    with_wallet = point_in_time_join(
-        transactions,
-        wallet_windows,
+    both = chained_windows(wallet_windows, customer_windows, "wallet_id", "customer_id").select(
         "wallet_id",
-        "transaction_timestamp",
-        "wallet_id",
-        {"wallet_sk": "wallet_sk", "customer_id": "_owner_id", "valid_from": "wallet_valid_from"},
-        event_keys=key_source,
+        "valid_from",
+        "valid_to",
+        "outer.wallet_sk",
+        F.col("outer.customer_id").alias("_owner_id"),
+        F.col("outer.valid_from").alias("wallet_valid_from"),
+        "inner.customer_sk",
+        F.col("inner.valid_from").alias("customer_valid_from"),
     )
-    if materialize is not None:
-        with_wallet = materialize(with_wallet)
+    found = ("wallet_sk", "_owner_id", "wallet_valid_from", "customer_sk", "customer_valid_from")
     return point_in_time_join(
-        with_wallet,
-        customer_windows,
-        "_owner_id",
-        "transaction_timestamp",
-        "customer_id",
-        {"customer_sk": "customer_sk", "valid_from": "customer_valid_from"},
+        transactions, both, "wallet_id", "transaction_timestamp", "wallet_id", {c: c for c in found}, event_keys=key_source
     )
 
 
@@ -97,19 +87,17 @@ def fact_transactions(
     merchant_history: DataFrame,
     dim_device: DataFrame,
     dim_payment_method: DataFrame,
-    materialize=None,
 ) -> DataFrame:
     """One row per staged transaction with five surrogate keys resolved at its time.
 
-    The merchant lookup runs first, taking its key days straight from the
-    staged rows; ``materialize`` persists intermediate rows that later steps
-    read twice (see ``resolve_wallet_and_customer``).
+    Both point-in-time lookups take their key days straight from the staged rows, which
+    should therefore be a stored table.
     """
     f = point_in_time_join(
         stg_transactions, merchant_history, "merchant_id", "transaction_timestamp", "merchant_id",
         {"scd_id": "merchant_sk"},
     )
-    f = resolve_wallet_and_customer(f, wallet_windows, customer_windows, materialize, key_source=stg_transactions)
+    f = resolve_wallet_and_customer(f, wallet_windows, customer_windows, key_source=stg_transactions)
     f = lookup_type1(f, dim_device, "device_id", {"device_sk": "device_sk"})
     f = lookup_type1(f, dim_payment_method, "payment_method_id", {"payment_method_sk": "payment_method_sk"})
     f = f.withColumn("transaction_date", day_date("transaction_timestamp"))

@@ -3,11 +3,14 @@
 import datetime as dt
 import decimal
 import os
+import random
 
 import duckdb
+from pyspark.sql import functions as F
 
 from ledgerloom.jobs import sql_fragments as q
 from ledgerloom.jobs.tables import incremental_fact_replay
+from ledgerloom.plans.replay import last_writes
 
 TABLES = ("raw_transactions", "raw_customers", "raw_wallets", "raw_merchants", "raw_devices", "raw_payment_methods")
 
@@ -130,3 +133,24 @@ def test_replay_with_a_dimension_day_split_by_the_cut(spark, tmp_path):
         "SELECT f.transaction_id, f.wallet_sk, c.customer_id FROM fact f LEFT JOIN ("
         + q.snapshot_customers() + ") c ON c.scd_id = f.customer_sk").fetchall()}
     assert owners["t2"] == "c2" and len(got) == 4
+
+
+def test_last_writes_equal_a_replay_of_small_tables(spark):
+    """Times of re-sent rows move both ways, so the newest time of the fact falls at some runs."""
+    rng, runs, day = random.Random(11), 14, 86_400
+    for _ in range(4):
+        states = {}
+        for i in range(40):
+            for run in sorted(rng.sample(range(1, runs + 1), rng.choice([1, 1, 2, 3]))):
+                states[i, run] = None if rng.random() < 0.1 else day * (run + rng.choice([-6, -4, -2, -1, 0, 0, 5]) + 30)
+        fact, top = {}, None
+        for run in range(1, runs + 1):
+            bound = (top if top is not None else -(10**10)) - 3 * day
+            for i in range(40):
+                seen = [r for j, r in states if j == i and r <= run]
+                if seen and (run == 1 or (states[i, max(seen)] is not None and states[i, max(seen)] >= bound)):
+                    fact[i] = (max(seen), run)
+            top = max((states[i, r] for i, (r, _) in fact.items() if states[i, r] is not None), default=None)
+        table = spark.createDataFrame([(i, r, t) for (i, r), t in states.items()], "transaction_id int, _seq int, s long")
+        last = last_writes(spark, table.select("transaction_id", "_seq", F.timestamp_seconds("s").alias("ts")), runs, "ts")
+        assert {r["transaction_id"]: (r["_state_seq"], r["_last_run"]) for r in last.collect()} == fact

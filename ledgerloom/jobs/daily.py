@@ -19,11 +19,16 @@ from ledgerloom.jobs.context import Warehouse
 from ledgerloom.operators import checks
 from ledgerloom.operators.observe import RUN_LOG_COLUMNS, RUN_LOG_TYPES
 from ledgerloom.plans import gold
+from ledgerloom.plans.schema import SOURCES
 from ledgerloom.session import checkpoint_dir
 
 PIPELINE = "daily_warehouse_build"
 
 
+class TablesFailed(RuntimeError):
+    """Some source tables could not be landed; the others were."""
+
+
 def daily_build(spark: SparkSession, root: str) -> DataFrame:
     """Run every stage in order over the landed tables and return the run log."""
     checkpoint_dir(spark)
@@ -54,7 +59,9 @@ def daily_build(spark: SparkSession, root: str) -> DataFrame:
         return status == "success"
 
     def ingestion():
-        counts = ingest.ingest_tables(spark, root)
+        counts, errors = ingest.land_tables(spark, root, list(SOURCES))
+        if errors:
+            raise TablesFailed("; ".join(f"{name}: {error}" for name, error in errors.items()))
         return counts.agg(F.sum("written_count")).first()[0], None, None, None
 
     def silver():

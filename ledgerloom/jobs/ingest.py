@@ -68,7 +68,8 @@ def land_table(spark: SparkSession, landed: DataFrame, table_name: str, key: str
     ).withColumn("matched", F.col("extracted_count") == F.col("written_count") + F.col("quarantined_count"))
 
 
-def _ingest(spark: SparkSession, root: str, tables) -> DataFrame:
+def land_tables(spark: SparkSession, root: str, tables) -> tuple[DataFrame, dict[str, str]]:
+    """Land every batch of some source tables; returns the counts per batch and the errors of tables that failed."""
     wh = Warehouse(spark, root)
     prefix = _db(spark)
     results, run_rows = [], []
@@ -90,18 +91,18 @@ def _ingest(spark: SparkSession, root: str, tables) -> DataFrame:
     out = spark.createDataFrame([], COUNTS)
     for r in results:
         out = out.unionByName(r)
-    return out
+    return out, {name: error for name, status, error in run_rows if status == "failed"}
 
 
 def ingest_tables(spark: SparkSession, root: str) -> DataFrame:
     """Land every batch of the six source tables with quarantine, reconciliation and run log."""
-    return _ingest(spark, root, list(SOURCES))
+    return land_tables(spark, root, list(SOURCES))[0]
 
 
 def ingest_reference_files(spark: SparkSession, root: str) -> DataFrame:
     """Full-load reference files (merchants, devices, payment methods) landed with gates."""
     names = [t for t, (raw, _, _) in SOURCES.items() if raw in FULL_LOAD_TABLES]
-    return _ingest(spark, root, names)
+    return land_tables(spark, root, names)[0]
 
 
 def _batch_watermarks(landed: DataFrame, cursor) -> DataFrame:

@@ -15,6 +15,5 @@ def test_failed_stage_is_logged_and_stops_the_run(spark, data_dir, tmp_path):
                 shutil.copy(path, tmp_path / name)
     log = daily_build(spark, str(tmp_path)).collect()
     stages = [(r.stage, r.status) for r in log]
-    assert stages[0] == ("ingestion", "success")
-    assert stages[-1] == ("staging", "failed") and len(stages) == 2
-    assert log[-1].error_message and log[-1].rows_processed is None
+    assert stages == [("ingestion", "failed")]
+    assert log[0].error_message.startswith("merchants: ") and log[0].rows_processed is None

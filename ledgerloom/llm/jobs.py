@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import bpe, language, mixing, neardup, pii, quality, rules, topk, whitening
 from ledgerloom.session import checkpoint_dir
 
-#: Key of the pseudonyms; a deployment sets its own in the session.
-SECRET_SETTING, SECRET_DEFAULT = "spark.ledgerloom.pseudonym.secret", "change-me"
+#: Key of the pseudonyms; set it to link values across sessions.
+SECRET_SETTING = "spark.ledgerloom.pseudonym.secret"
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +40,10 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonym_secret(spark: SparkSession) -> str:
-    return spark.conf.get(SECRET_SETTING, SECRET_DEFAULT)
+    """The session's key; a random one is drawn for the session if none is set."""
+    if not spark.conf.get(SECRET_SETTING, ""):
+        spark.conf.set(SECRET_SETTING, secrets.token_hex(32))
+    return spark.conf.get(SECRET_SETTING)
 
 
 def pseudonymised_texts(spark: SparkSession, folder: str) -> DataFrame:

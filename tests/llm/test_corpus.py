@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerloom.llm import language, mixing, neardup, pii, quality, quotes, simhash, topk
+from ledgerloom.llm.jobs import pseudonym_secret
 
 
 def brute_groups(rows, percent=85):
@@ -281,3 +282,10 @@ def test_without_labels_nothing_is_lost(spark):
     for few in (counted.limit(0), counted):
         trees = quality.train(few.withColumn("good", F.lit(None).cast("int")))
         assert {r[0] for r in counted.select(quality.scorer(trees)("statistics")).collect()} == {0.5}
+
+
+def test_sessions_draw_their_own_pseudonym_key(spark):
+    one, other = spark.newSession(), spark.newSession()
+    assert pseudonym_secret(one) == pseudonym_secret(one) != pseudonym_secret(other)
+    one.conf.set("spark.ledgerloom.pseudonym.secret", "made up for the test")
+    assert pseudonym_secret(one) == "made up for the test"

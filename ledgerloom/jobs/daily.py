@@ -25,10 +25,6 @@ from ledgerloom.session import checkpoint_dir
 PIPELINE = "daily_warehouse_build"
 
 
-class TablesFailed(RuntimeError):
-    """Some source tables could not be landed; the others were."""
-
-
 def daily_build(spark: SparkSession, root: str) -> DataFrame:
     """Run every stage in order over the landed tables and return the run log."""
     checkpoint_dir(spark)
@@ -59,10 +55,12 @@ def daily_build(spark: SparkSession, root: str) -> DataFrame:
         return status == "success"
 
     def ingestion():
-        counts, errors = ingest.land_tables(spark, root, list(SOURCES))
+        store = ingest.bronze_store(spark)
+        errors = ingest.land_tables(spark, root, list(SOURCES), store, run_id)
         if errors:
-            raise TablesFailed("; ".join(f"{name}: {error}" for name, error in errors.items()))
-        return counts.agg(F.sum("written_count")).first()[0], None, None, None
+            raise ingest.TablesFailed(errors)
+        landed = ingest.loaded_batches(store, SOURCES).where(F.col("load_id") == run_id)
+        return landed.agg(F.coalesce(F.sum("written_count"), F.lit(0))).first()[0], None, None, None
 
     def silver():
         n = 0

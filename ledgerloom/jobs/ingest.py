@@ -1,9 +1,13 @@
 """Ingestion jobs: land extracted batches into bronze with quarantine and bookkeeping.
 
-Landed tables are replayed as the extracts they were: each (source_system,
-batch_id) is one extracted batch.  All batches of a table are landed in one
-distributed write partitioned by source and batch, and the per-batch counts
-are read back from what was written.
+Each (source_system, batch_id) of a landed table is one extracted batch.  All new batches
+of a table are landed by one group load (``ledgerloom/operators/group_loads.py``), which
+marks, writes, reconciles and commits them together.
+
+The bronze tables, logs and cursors share a name prefix.  Name it in the session setting
+``spark.ledgerloom.bronze`` (for instance ``bronze.daily``) to keep them from run to run:
+later runs then land only batches that are not there yet.  Without the setting each run
+fills tables of its own.
 """
 
 from __future__ import annotations
@@ -11,150 +15,139 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.parsing import parse_timestamp_multi
 from ledgerloom.jobs import sql_fragments as sqlf
 from ledgerloom.jobs.context import Warehouse
-from ledgerloom.operators.bronze import append_batch
+from ledgerloom.operators.group_loads import BACKFILL_PREFIX, BronzeStore, load_batches
 from ledgerloom.operators.lineage import require_columns, require_rows
 from ledgerloom.operators.observe import append_log, to_run_log
-from ledgerloom.operators.quarantine import quarantine_records, split_quarantined
 from ledgerloom.plans.api import API_SOURCE, api_bronze_rows
 from ledgerloom.plans.schema import FULL_LOAD_TABLES, REQUIRED_COLUMNS, SOURCES, TRANSACTION_COLUMNS
 
 UTC = dt.timezone.utc
-BACKFILL_PREFIX = "backfill-"
-# Columns of the reconciliation: one row per batch.
+BRONZE_SETTING = "spark.ledgerloom.bronze"
+# The column whose greatest value is a table's load cursor; reference files are loaded whole.
+CURSOR_COLUMNS = {"customers": "updated_at", "wallet_accounts": "updated_at", "transactions": "transaction_timestamp"}
+# The log of all loaded batches, one row per batch.
 COUNTS = (
-    "table_name string, source_system string, batch_id string, extracted_count bigint, written_count bigint, "
-    "quarantined_count bigint, matched boolean"
+    "source_system string, batch_id string, extracted_count bigint, first_landed_at timestamp, "
+    "batch_cursor timestamp, written_count bigint, quarantined_count bigint, matched boolean, "
+    "table_name string, load_id string"
 )
 
 
-def _db(spark: SparkSession) -> str:
-    spark.sql("CREATE DATABASE IF NOT EXISTS bronze")
-    return f"bronze.run_{uuid.uuid4().hex[:10]}"
+class TablesFailed(RuntimeError):
+    """Some source tables could not be landed; the others were."""
 
+    def __init__(self, errors: dict[str, str]):
+        super().__init__("; ".join(f"{name}: {error}" for name, error in errors.items()))
 
-def land_table(spark: SparkSession, landed: DataFrame, table_name: str, key: str, prefix: str) -> DataFrame:
-    """Split, append clean rows and quarantine records; return per-batch counts.
 
-    Counts come from what was written: extracted from the batch, written from
-    the bronze table and quarantined from the quarantine log.
-    """
-    clean, rejected = split_quarantined(landed, [key])
-    bronze = f"{prefix}_{table_name}"
-    qlog = f"{prefix}_quarantine_{table_name}"
-    append_batch(spark, bronze, clean, count=False)
-    quarantine_records(rejected, table_name, row_cols=landed.columns).write.saveAsTable(qlog)
-    keys = ["source_system", "batch_id"]
-    extracted = landed.groupBy(*keys).agg(F.count(F.lit(1)).alias("extracted_count"))
-    written = spark.table(bronze).groupBy(*keys).agg(F.count(F.lit(1)).alias("written_count")) \
-        if spark.catalog.tableExists(bronze) else None
-    quarantined = spark.table(qlog).groupBy(
-        F.col("source_system"), F.col("run_id").alias("batch_id")
-    ).agg(F.count(F.lit(1)).alias("quarantined_count"))
-    out = extracted.join(quarantined, keys, "left")
-    out = out.join(written, keys, "left") if written is not None else out.withColumn("written_count", F.lit(None))
-    return out.select(
-        F.lit(table_name).alias("table_name"),
-        "source_system",
-        "batch_id",
-        "extracted_count",
-        F.coalesce("written_count", F.lit(0)).cast("bigint").alias("written_count"),
-        F.coalesce("quarantined_count", F.lit(0)).cast("bigint").alias("quarantined_count"),
-    ).withColumn("matched", F.col("extracted_count") == F.col("written_count") + F.col("quarantined_count"))
-
-
-def land_tables(spark: SparkSession, root: str, tables) -> tuple[DataFrame, dict[str, str]]:
-    """Land every batch of some source tables; returns the counts per batch and the errors of tables that failed."""
+def bronze_store(spark: SparkSession) -> BronzeStore:
+    """The lasting bronze tables that the session names, or new ones."""
+    return BronzeStore(spark, spark.conf.get(BRONZE_SETTING, None) or f"bronze.run_{uuid.uuid4().hex[:10]}")
+
+
+def new_load_id() -> str:
+    return f"load-{uuid.uuid4().hex[:12]}"
+
+
+def _cursor(table_name: str) -> Column | None:
+    column = CURSOR_COLUMNS.get(table_name)
+    return parse_timestamp_multi(column) if column else None
+
+
+def land_tables(spark: SparkSession, root: str, tables, store: BronzeStore, load_id: str) -> dict[str, str]:
+    """Land the new batches of some source tables and log each table's outcome; returns the errors of those that failed."""
     wh = Warehouse(spark, root)
-    prefix = _db(spark)
-    results, run_rows = [], []
+    outcomes = []
     for table_name in tables:
         raw_name, key, _ = SOURCES[table_name]
+        started = dt.datetime.now(UTC)
         try:
             landed = require_columns(wh.raw(raw_name), REQUIRED_COLUMNS[raw_name], table_name)
             landed = require_rows(landed, table_name, allow_empty=raw_name not in FULL_LOAD_TABLES)
-            counts = land_table(spark, landed, table_name, key, prefix)
-            counts.write.saveAsTable(f"{prefix}_reconciliation_{table_name}")
-            counts = spark.table(f"{prefix}_reconciliation_{table_name}")
-            results.append(counts)
-            run_rows.append((table_name, "success", None))
+            load_batches(store, landed, table_name, key, load_id, _cursor(table_name))
+            status, error = "success", None
         except Exception as e:  # one table failing must not stop the others
-            run_rows.append((table_name, "failed", str(e)))
-    log = spark.createDataFrame(run_rows, "table_name string, status string, error_message string")
+            status, error = "failed", str(e)
+        outcomes.append((table_name, status, error, started, dt.datetime.now(UTC)))
+    log = spark.createDataFrame(
+        outcomes, "table_name string, status string, error_message string, started_at timestamp, ended_at timestamp")
     append_log(to_run_log(log.withColumns({"stage": F.lit("ingestion"), "pipeline_name": F.lit("bronze_ingestion"),
-                                           "run_id": F.lit(prefix)})), f"{prefix}_run_log")
-    out = spark.createDataFrame([], COUNTS)
-    for r in results:
-        out = out.unionByName(r)
-    return out, {name: error for name, status, error in run_rows if status == "failed"}
+                                           "run_id": F.lit(load_id)})), store.run_log)
+    return {name: error for name, status, error, *_ in outcomes if status == "failed"}
+
+
+def loaded_batches(store: BronzeStore, tables) -> DataFrame:
+    """Every loaded batch of some tables with its counts, as logged when it was loaded."""
+    spark = store.spark
+    if not spark.catalog.tableExists(store.reconciliation):
+        return spark.createDataFrame([], COUNTS)
+    return spark.table(store.reconciliation).where(F.col("table_name").isin(list(tables)))
+
+
+def _land_and_count(spark: SparkSession, root: str, tables) -> DataFrame:
+    store = bronze_store(spark)
+    land_tables(spark, root, tables, store, new_load_id())
+    return loaded_batches(store, tables).select(
+        "table_name", "source_system", "batch_id", "extracted_count", "written_count", "quarantined_count", "matched")
 
 
 def ingest_tables(spark: SparkSession, root: str) -> DataFrame:
     """Land every batch of the six source tables with quarantine, reconciliation and run log."""
-    return land_tables(spark, root, list(SOURCES))[0]
+    return _land_and_count(spark, root, list(SOURCES))
 
 
 def ingest_reference_files(spark: SparkSession, root: str) -> DataFrame:
     """Full-load reference files (merchants, devices, payment methods) landed with gates."""
-    names = [t for t, (raw, _, _) in SOURCES.items() if raw in FULL_LOAD_TABLES]
-    return land_tables(spark, root, names)[0]
+    return _land_and_count(spark, root, [t for t, (raw, _, _) in SOURCES.items() if raw in FULL_LOAD_TABLES])
 
 
-def _batch_watermarks(landed: DataFrame, cursor) -> DataFrame:
-    """Per batch in landing order: counts and the committed cursor after it.
+def _incremental_loads(spark: SparkSession, root: str, tables) -> DataFrame:
+    """Land some tables and return, per batch in landing order, its counts and the cursor after it.
 
-    The cursor after a batch is the greatest parsed value over extracted rows
-    (quarantined included) of this and earlier batches; backfill batches
-    neither read nor move it.  The window holds one row per batch.
+    The cursor after a batch is the greatest parsed value over extracted rows (quarantined
+    included) of this and earlier batches of its table; backfill batches neither read nor
+    move it.  The window holds one row per batch.
     """
-    per = landed.groupBy("batch_id").agg(
-        F.min("_ingested_at").alias("_first"),
-        F.count(F.lit(1)).alias("extracted_count"),
-        F.count_if(F.col("_key").isNull()).alias("quarantined_count"),
-        F.max(cursor).alias("_batch_max"),
+    store = bronze_store(spark)
+    errors = land_tables(spark, root, tables, store, new_load_id())
+    if errors:
+        raise TablesFailed(errors)
+    per = loaded_batches(store, tables).groupBy("table_name", "batch_id").agg(
+        F.min("first_landed_at").alias("_first"),
+        *[F.sum(c).alias(c) for c in ("extracted_count", "written_count", "quarantined_count")],
+        F.max("batch_cursor").alias("_batch_max"),
     )
     moves = F.when(~F.col("batch_id").startswith(BACKFILL_PREFIX), F.col("_batch_max"))
-    w = Window.partitionBy("_part").orderBy("_first", "batch_id").rowsBetween(Window.unboundedPreceding, 0)
-    return per.withColumn("_part", F.lit(0)).withColumn("watermark_after", F.max(moves).over(w)).select(
-        "batch_id",
-        "extracted_count",
-        (F.col("extracted_count") - F.col("quarantined_count")).alias("written_count"),
-        "quarantined_count",
-        "watermark_after",
-    )
+    w = Window.partitionBy("table_name").orderBy("_first", "batch_id").rowsBetween(Window.unboundedPreceding, 0)
+    return per.withColumn("watermark_after", F.max(moves).over(w)).drop("_first", "_batch_max")
 
 
 def customers_wallets_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """Per batch of customers and wallets: counts and the two-phase cursor after it."""
-    wh = Warehouse(spark, root)
-    out = None
-    for table_name in ("customers", "wallet_accounts"):
-        raw_name, key, _ = SOURCES[table_name]
-        landed = wh.raw(raw_name).withColumn("_key", F.col(key))
-        part = _batch_watermarks(landed, parse_timestamp_multi("updated_at")).withColumn(
-            "table_name", F.lit(table_name)
-        )
-        out = part if out is None else out.unionByName(part)
-    return out.select("table_name", "batch_id", "extracted_count", "written_count", "quarantined_count",
-                      "watermark_after")
+    """Load customers and wallets; per batch its counts and the committed cursor after it."""
+    return _incremental_loads(spark, root, ["customers", "wallet_accounts"])
 
 
 def transactions_database_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """Per database batch of transactions: summed chunk counts and the cursor after it."""
-    landed = Warehouse(spark, root).raw("raw_transactions").withColumn("_key", F.col("transaction_id"))
-    return _batch_watermarks(landed, parse_timestamp_multi("transaction_timestamp"))
+    """Load transactions; per database batch its counts and the committed cursor after it."""
+    return _incremental_loads(spark, root, ["transactions"]).drop("table_name")
 
 
 def api_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """Landed API pages flattened into bronze rows; NULL-key rows are quarantined."""
-    rows = api_bronze_rows(Warehouse(spark, root).raw("api_pages"))
-    clean, _ = split_quarantined(rows, ["transaction_id"])
-    return clean.select(*TRANSACTION_COLUMNS, "source_system", "batch_id")
+    """Land API pages as bronze rows, one batch per run; NULL-key rows are quarantined."""
+    store, table_name = bronze_store(spark), "api_transactions"
+    wh = Warehouse(spark, root)
+    rows = wh.materialize(api_bronze_rows(wh.raw("api_pages")))
+    columns = [*TRANSACTION_COLUMNS, "source_system", "batch_id"]
+    load_batches(store, rows, table_name, "transaction_id", new_load_id(), F.col("transaction_timestamp"), "_fetched_at")
+    if not spark.catalog.tableExists(store.rows(table_name)):  # no page held a row
+        return rows.select(*columns)
+    return spark.table(store.rows(table_name)).select(*columns)
 
 
 def failover_loads(spark: SparkSession, root: str) -> DataFrame:

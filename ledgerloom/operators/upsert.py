@@ -108,9 +108,13 @@ def _sql_literal(v) -> str:
     return "'" + str(v).replace("'", "''") + "'"
 
 
-def drop_partition(spark, table: str, spec: dict) -> None:
-    """``ALTER TABLE ... DROP IF EXISTS PARTITION``; a missing table is a no-op."""
-    if not spark.catalog.tableExists(table):
+def drop_partitions(spark, table: str, specs: Sequence[dict]) -> None:
+    """Drop several partitions in one ``ALTER TABLE``; missing partitions or tables are a no-op."""
+    if not specs or not spark.catalog.tableExists(table):
         return
-    parts = ", ".join(f"{k} = {_sql_literal(v)}" for k, v in spec.items())
-    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({parts})")
+    parts = [", ".join(f"{k} = {_sql_literal(v)}" for k, v in spec.items()) for spec in specs]
+    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS " + ", ".join(f"PARTITION ({p})" for p in parts))
+
+
+def drop_partition(spark, table: str, spec: dict) -> None:
+    drop_partitions(spark, table, [spec])

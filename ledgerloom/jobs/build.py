@@ -11,6 +11,7 @@ from ledgerloom.functions.columns import close_open_interval, day_date, day_star
 from ledgerloom.jobs import sql_fragments as sqlf
 from ledgerloom.jobs.context import Warehouse
 from ledgerloom.operators.asof import point_in_time_join
+from ledgerloom.operators.histories import store_history
 from ledgerloom.operators.lookback import lookback_slice
 from ledgerloom.plans import gold, history, silver
 from ledgerloom.functions.parsing import parse_timestamp_multi
@@ -214,16 +215,25 @@ SELECT w.wallet_id, w.wallet_status, coalesce(n, 0) AS transaction_count, coales
 FROM ({DIM_WALLET_SQL}) w LEFT JOIN tot ON tot.wallet_id = w.wallet_id
 WHERE w.is_current
 """
+def _stored(spark: SparkSession, table: str, replayed: DataFrame, key: str) -> DataFrame:
+    """Bring a stored history up to date with the replay of all landed runs and return it."""
+    store_history(spark, table, replayed, key)
+    return spark.table(table).select(*replayed.columns)
+
+
 def snapshot_customers(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).customer_history
+    """Customer versions, kept in ``silver.snapshot_customers``."""
+    return _stored(spark, "silver.snapshot_customers", Warehouse(spark, root).customer_history, "customer_id")
 
 
 def snapshot_wallets(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).wallet_history
+    """Wallet versions, kept in ``silver.snapshot_wallets``."""
+    return _stored(spark, "silver.snapshot_wallets", Warehouse(spark, root).wallet_history, "wallet_id")
 
 
 def snapshot_merchants(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).merchant_history
+    """Merchant versions, kept in ``silver.snapshot_merchants``."""
+    return _stored(spark, "silver.snapshot_merchants", Warehouse(spark, root).merchant_history, "merchant_id")
 
 
 def scd2_hard_delete(spark: SparkSession, root: str) -> DataFrame:

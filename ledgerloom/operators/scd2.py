@@ -170,8 +170,8 @@ def backdate_first_version(history: DataFrame, key: str, created_col: str = "cre
     ).withColumn("valid_to", close_open_interval("valid_to"))
 
 
-def snapshot_step(
-    history: DataFrame | None,
+def snapshot_transitions(
+    history: DataFrame,
     source: DataFrame,
     key: str,
     attr_cols: Sequence[str],
@@ -181,27 +181,17 @@ def snapshot_step(
     tracked_cols: Sequence[str] = (),
     invalidate_hard_deletes: bool = False,
 ) -> DataFrame:
-    """Merge one run's source (one row per key) into a history; rerunning changes nothing.
+    """One row per key that has an open version or a source row, with what one run does to it.
 
-    Transitions: a new key opens ``[t, NULL)``; a changed key closes its open
-    version at ``t`` and opens ``[t, NULL)``; with ``invalidate_hard_deletes`` a
-    key missing from the source is closed at ``run_ts``; a returning key opens
-    at ``greatest(t, its last end)`` so versions never overlap.  ``t`` is the
-    source's ``updated_col`` for the timestamp strategy and ``run_ts`` for check.
+    ``_close_at`` is when the open version ends and ``_open_at`` when a new one starts; both
+    are NULL for keys that stay as they are.  See ``snapshot_step`` for the rules.
     """
     run_lit = F.lit(run_ts).cast("timestamp")
-    src = source.where(F.col(key).isNotNull()).select(key, *attr_cols)
+    src = source.where(F.col(key).isNotNull())
     if strategy == "timestamp":
         src = src.where(F.col(updated_col).isNotNull())
-    if history is None:
-        t = F.col(updated_col) if strategy == "timestamp" else run_lit
-        return src.select(key, *attr_cols, t.alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to")).withColumn(
-            "scd_id", scd_version_key([key], "valid_from")
-        )
-    hist = history.select(key, *attr_cols, "valid_from", "valid_to", "scd_id")
-    open_v = hist.where(F.col("valid_to").isNull())
-    closed_v = hist.where(F.col("valid_to").isNotNull())
-    last_end = closed_v.groupBy(key).agg(F.max("valid_to").alias("_last_end"))
+    open_v = history.where(F.col("valid_to").isNull())
+    last_end = history.where(F.col("valid_to").isNotNull()).groupBy(key).agg(F.max("valid_to").alias("_last_end"))
 
     o = open_v.select(key, *[F.col(c).alias("_o_" + c) for c in [*attr_cols, "valid_from", "scd_id"]])
     s = src.select(key, *[F.col(c).alias("_s_" + c) for c in attr_cols], F.lit(True).alias("_in_src"))
@@ -215,7 +205,7 @@ def snapshot_step(
         changed = F.lit(False)
         for c in tracked_cols:
             changed = changed | ~F.col("_s_" + c).eqNullSafe(F.col("_o_" + c))
-    j = j.withColumns(
+    return j.withColumns(
         {
             "_close_at": F.when(has_open & in_src & changed, t).when(
                 has_open & ~in_src & F.lit(invalidate_hard_deletes), run_lit
@@ -225,7 +215,41 @@ def snapshot_step(
             ),
         }
     )
-    kept_open = j.where(has_open).select(
+
+
+def snapshot_step(
+    history: DataFrame | None,
+    source: DataFrame,
+    key: str,
+    attr_cols: Sequence[str],
+    run_ts,
+    strategy: str = "timestamp",
+    updated_col: str = "updated_at",
+    tracked_cols: Sequence[str] = (),
+    invalidate_hard_deletes: bool = False,
+) -> DataFrame:
+    """Merge one run's source (one row per key) into a history; rerunning changes nothing.
+
+    Transitions: a new key opens ``[t, NULL)``; a changed key closes its open
+    version at ``t`` and opens ``[t, NULL)``; with ``invalidate_hard_deletes`` a
+    key missing from the source is closed at ``run_ts``; a returning key opens
+    at ``greatest(t, its last end)`` so versions never overlap.  ``t`` is the
+    source's ``updated_col`` for the timestamp strategy and ``run_ts`` for check.
+    """
+    run_lit = F.lit(run_ts).cast("timestamp")
+    src = source.where(F.col(key).isNotNull()).select(key, *attr_cols)
+    if strategy == "timestamp":
+        src = src.where(F.col(updated_col).isNotNull())
+    if history is None:
+        t = F.col(updated_col) if strategy == "timestamp" else run_lit
+        return src.select(key, *attr_cols, t.alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to")).withColumn(
+            "scd_id", scd_version_key([key], "valid_from")
+        )
+    hist = history.select(key, *attr_cols, "valid_from", "valid_to", "scd_id")
+    closed_v = hist.where(F.col("valid_to").isNotNull())
+    j = snapshot_transitions(hist, src, key, attr_cols, run_ts, strategy, updated_col, tracked_cols,
+                             invalidate_hard_deletes)
+    kept_open = j.where(F.col("_o_valid_from").isNotNull()).select(
         key,
         *[F.col("_o_" + c).alias(c) for c in attr_cols],
         F.col("_o_valid_from").alias("valid_from"),

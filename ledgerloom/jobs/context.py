@@ -22,17 +22,20 @@ class Warehouse:
     """Silver views, histories, dimensions and the fact over landed tables.
 
     ``ingested_before`` restricts every landed table to rows ingested before a
-    cut, which rebuilds the warehouse as it stood at that time.
+    cut, which rebuilds the warehouse as it stood at that time.  ``without_day`` leaves
+    out the rows ingested on one UTC day.
     """
 
     def __init__(self, spark: SparkSession, root: str, ingested_before: dt.datetime | None = None,
-                 ingested_until: dt.datetime | None = None, ingested_from: dt.datetime | None = None):
+                 ingested_until: dt.datetime | None = None, ingested_from: dt.datetime | None = None,
+                 without_day: dt.date | None = None):
         self.spark = prepare(spark)
         self.root = root
         self.tables = Tables(spark, root)
         self.ingested_before = ingested_before
         self.ingested_until = ingested_until
         self.ingested_from = ingested_from
+        self.without_day = without_day
 
     def raw(self, name: str) -> DataFrame:
         df = getattr(self.tables, name)
@@ -42,6 +45,8 @@ class Warehouse:
             df = df.where(F.col("_ingested_at") <= F.lit(self.ingested_until).cast("timestamp"))
         if self.ingested_from is not None:
             df = df.where(F.col("_ingested_at") >= F.lit(self.ingested_from).cast("timestamp"))
+        if self.without_day is not None:
+            df = df.where(F.to_date("_ingested_at") != F.lit(self.without_day))
         return df
 
     # silver

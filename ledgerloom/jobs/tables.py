@@ -159,12 +159,17 @@ def merge_new_columns(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(table).select(*_NARROW, "location_city")
 
 
+def stored_fact(spark: SparkSession, root: str) -> str:
+    """Name of a new table with the fact, one folder per transaction date; busy dates are written by several tasks."""
+    table = _table(spark, "gold", "fact_transactions")
+    fact = Warehouse(spark, root).fact.hint("rebalance", F.col("transaction_date"))
+    fact.write.partitionBy("transaction_date").saveAsTable(table)
+    return table
+
+
 def partitioned_fact(spark: SparkSession, root: str) -> DataFrame:
     """The fact written with one folder per transaction date, read back."""
-    table = _table(spark, "gold", "fact_transactions")
-    fact = Warehouse(spark, root).fact
-    fact.repartition("transaction_date").write.partitionBy("transaction_date").saveAsTable(table)
-    return spark.table(table).select("transaction_id", "transaction_date", "amount", "status")
+    return spark.table(stored_fact(spark, root)).select("transaction_id", "transaction_date", "amount", "status")
 
 
 def publish_silver_merchants(spark: SparkSession, root: str) -> DataFrame:

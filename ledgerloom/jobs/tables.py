@@ -18,7 +18,9 @@ from ledgerloom.jobs import sql_fragments as sqlf
 from ledgerloom.jobs.context import Warehouse
 from ledgerloom.operators import checks
 from ledgerloom.operators.bronze import append_batch, rollback_batch
+from ledgerloom.operators.group_loads import BronzeStore, load_batches
 from ledgerloom.operators.layout import zorder_rewrite
+from ledgerloom.operators.merge_index import MergeIndex
 from ledgerloom.operators.publish import publish_table
 from ledgerloom.operators.lookback import lookback_slice
 from ledgerloom.operators.upsert import upsert_table
@@ -102,6 +104,13 @@ def _create_partitioned(spark: SparkSession, table: str, df: DataFrame, partitio
     df.select(*cols).write.mode("overwrite").partitionBy(partition_col).saveAsTable(table)
 
 
+def _transaction_index(spark: SparkSession, table: str) -> MergeIndex:
+    """A new index of the dates under which a table keeps each transaction."""
+    index = MergeIndex(spark, f"{table}_dates", ["transaction_id"], "transaction_date")
+    index.build(table)
+    return index
+
+
 def incremental_fact(spark: SparkSession, root: str) -> DataFrame:
     """Merge a three-day lookback slice into the fact as it stood at the cut.
 
@@ -117,7 +126,7 @@ def incremental_fact(spark: SparkSession, root: str) -> DataFrame:
     now = Warehouse(spark, root)
     fact_now = spark.table(table)
     slice_rows = now.fact_for(lookback_slice(now.stg_transactions, fact_now, "transaction_timestamp"))
-    upsert_table(spark, table, slice_rows, ["transaction_id"], "transaction_date")
+    upsert_table(spark, table, slice_rows, ["transaction_id"], "transaction_date", _transaction_index(spark, table))
     from ledgerloom.plans.gold import FACT_COLUMNS
 
     return spark.table(table).select(*FACT_COLUMNS)
@@ -140,7 +149,7 @@ def _merge_demo(spark: SparkSession, root: str, target_cols, source_cols) -> str
     day = day_date("transaction_timestamp")
     _create_partitioned(spark, table, target.select(*target_cols).withColumn("transaction_date", day), "transaction_date")
     src = source.select(*source_cols).withColumn("transaction_date", day)
-    upsert_table(spark, table, src, ["transaction_id"], "transaction_date")
+    upsert_table(spark, table, src, ["transaction_id"], "transaction_date", _transaction_index(spark, table))
     return table
 
 
@@ -183,10 +192,16 @@ def _raw_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bronze_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """Land every transaction batch into a bronze table partitioned by source and batch."""
-    table = _table(spark, "bronze", "transactions")
-    append_batch(spark, table, _raw_transactions(spark, root), count=False)
-    return spark.table(table).select(*TRANSACTION_COLUMNS, *LINEAGE)
+    """Land every transaction batch into a new bronze table partitioned by source and batch.
+
+    All rows are kept, also those without an id.  The reconciliation log beside the table
+    holds each batch's row count.
+    """
+    store, landed = BronzeStore(spark, _table(spark, "bronze", "append")), _raw_transactions(spark, root)
+    load_batches(store, landed, "transactions", None, "all")
+    if not spark.catalog.tableExists(store.rows("transactions")):  # nothing has landed
+        return landed
+    return spark.table(store.rows("transactions")).select(*TRANSACTION_COLUMNS, *LINEAGE)
 
 
 def rolled_back_transactions(spark: SparkSession, root: str) -> DataFrame:

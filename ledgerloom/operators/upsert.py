@@ -11,9 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.merge_index import MergeIndex
+from ledgerloom.session import stored_copy
+
 
 class DuplicateSourceKeyError(ValueError):
     """The merge source holds a key more than once, so the result would be ambiguous."""
@@ -36,13 +39,6 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], check_keys
     return merged.select(*order)
 
 
-def touched_partitions(target: DataFrame, source: DataFrame, keys: Sequence[str], partition_col: str) -> DataFrame:
-    """Partition values the merge rewrites: those of source rows and of replaced target rows."""
-    old = target.join(source.select(*keys), list(keys), "left_semi").select(partition_col)
-    new = source.select(partition_col)
-    return old.unionByName(new).distinct()
-
-
 def overwrite_partitions(content: DataFrame, table: str) -> None:
     """Replace the partitions that ``content`` has rows for and leave the others."""
     conf, mode = content.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"
@@ -60,18 +56,17 @@ def upsert_table(
     source: DataFrame,
     keys: Sequence[str],
     partition_col: str,
+    index: MergeIndex | None = None,
 ) -> list:
     """Merge ``source`` into a partitioned catalog table, rewriting only touched partitions.
 
-    The new content of the touched partitions is computed from the current
-    table and checkpointed to the shared checkpoint folder (cutting the read
-    of the table being overwritten), then written with dynamic partition
-    overwrite.  Partitions left empty are dropped.  Returns the dropped values.
-    Rerunning with the same source leaves the table unchanged.
+    The source is computed once.  The partitions that hold old versions of its rows come from
+    the ``index`` if there is one, and otherwise from the table's key columns; only these and
+    the rows' new partitions are read.  Their new content is stored in the shared checkpoint
+    folder before it replaces them.  Partitions left empty are dropped.  Returns the dropped
+    values.  Rerunning with the same source leaves the table unchanged.
     """
-    from ledgerloom.session import checkpoint_dir
-
-    checkpoint_dir(spark)
+    source = stored_copy(source, "merge-source")
     assert_unique_keys(source, keys)
     target = spark.table(table)
     new_cols = [c for c in source.columns if c not in target.columns]
@@ -79,20 +74,31 @@ def upsert_table(
         types = dict(source.dtypes)
         spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(f'`{c}` {types[c]}' for c in new_cols)})")
         target = spark.table(table)
-    touched = touched_partitions(target, source, keys, partition_col).checkpoint()
-    in_touched = semi_null_safe(target, touched, partition_col)
-    content = upsert(in_touched, source, keys, check_keys=False).select(*target.columns).checkpoint()
-    present = content.select(F.col(partition_col).alias("_p")).distinct()
-    emptied = [
-        r[0]
-        for r in touched.join(present, touched[partition_col].eqNullSafe(present["_p"]), "left_anti").collect()
-    ]
-    overwrite_partitions(content, table)
-    for v in emptied:
-        drop_partition(spark, table, {partition_col: v})
+    if index is None:
+        old = target.join(source.select(*keys), list(keys), "left_semi").select(partition_col)
+    else:
+        old = index.places(source)
+        index.add(source)
+    touched = {r[0] for r in old.unionByName(source.select(partition_col)).distinct().collect()}
+    if not touched:
+        return []
+    in_touched = target.where(among(partition_col, touched))
+    content = upsert(in_touched, source, keys, check_keys=False).select(*target.columns)
+    content = stored_copy(content, "merge-content")
+    present = {r[0] for r in content.select(partition_col).distinct().collect()}
+    overwrite_partitions(content.hint("rebalance", F.col(partition_col)), table)
+    emptied = [v for v in touched if v not in present]
+    drop_partitions(spark, table, [{partition_col: v} for v in emptied])
     return emptied
 
 
+def among(column: str, values) -> Column:
+    """True where a column has one of some values, NULL included; as literals, so that partitions are pruned."""
+    c = F.col(column)
+    found = c.isin([v for v in values if v is not None])
+    return F.coalesce(found, F.lit(False)) | c.isNull() if None in values else found
+
+
 def semi_null_safe(df: DataFrame, values: DataFrame, col: str) -> DataFrame:
     """Rows of ``df`` whose ``col`` is among ``values`` (NULL matches NULL)."""
     v = values.select(F.col(col).alias("_v"))

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import day_date
 from ledgerloom.operators.dedup import latest_per_key
+from ledgerloom.operators.merge_index import MergeIndex
 from ledgerloom.operators.quarantine import quarantine_records, split_quarantined
-from ledgerloom.operators.upsert import upsert_table
+from ledgerloom.operators.upsert import among, upsert_table
 from ledgerloom.plans.silver import type_transactions
+from ledgerloom.session import stored_copy
 
 STATE_COLUMNS = ("transaction_id", "transaction_timestamp", "amount", "status", "fraud_flag", "_ingested_at",
                  "batch_id", "transaction_date")
@@ -28,14 +30,20 @@ def merge_latest(spark: SparkSession, table: str, batch: DataFrame) -> None:
     latest = latest_per_key(batch, ["transaction_id"], ["_ingested_at"]).withColumn(
         "transaction_date", day_date("transaction_timestamp")
     ).select(*STATE_COLUMNS)
+    index = MergeIndex(spark, f"{table}_dates", ["transaction_id"], "transaction_date")
     if not spark.catalog.tableExists(table):
-        empty = latest.limit(0)
-        empty.write.partitionBy("transaction_date").saveAsTable(table)
-    current = spark.table(table).select("transaction_id", F.col("_ingested_at").alias("_stored_at"))
+        latest.limit(0).write.partitionBy("transaction_date").saveAsTable(table)
+    if not spark.catalog.tableExists(index.name):
+        index.build(table)
+    latest = stored_copy(latest, "stream-batch")
+    # Only the days on which the batch's transactions are already stored are read.
+    days = {r[0] for r in index.places(latest).collect()}
+    current = spark.table(table).where(among("transaction_date", days))
+    current = current.select("transaction_id", F.col("_ingested_at").alias("_stored_at"))
     newer = latest.join(current, "transaction_id", "left").where(
         F.col("_stored_at").isNull() | (F.col("_ingested_at") >= F.col("_stored_at"))
     ).drop("_stored_at")
-    upsert_table(spark, table, newer, ["transaction_id"], "transaction_date")
+    upsert_table(spark, table, newer, ["transaction_id"], "transaction_date", index)
 
 
 def start_silver_stream(spark: SparkSession, landed_path: str, table: str, quarantine_table: str,

@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.parsing import parse_timestamp_multi
 from ledgerloom.jobs import sql_fragments as sqlf
 from ledgerloom.jobs.context import Warehouse
-from ledgerloom.operators.group_loads import BACKFILL_PREFIX, BronzeStore, load_batches
+from ledgerloom.operators.group_loads import BACKFILL_PREFIX, BronzeStore, load_batches, reload_batch
 from ledgerloom.operators.lineage import require_columns, require_rows
 from ledgerloom.operators.observe import append_log, to_run_log
 from ledgerloom.plans.api import API_SOURCE, api_bronze_rows
+from ledgerloom.plans.silver import type_transactions
 from ledgerloom.plans.schema import FULL_LOAD_TABLES, REQUIRED_COLUMNS, SOURCES, TRANSACTION_COLUMNS
 
 UTC = dt.timezone.utc
@@ -150,36 +151,46 @@ def api_transactions(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(store.rows(table_name)).select(*columns)
 
 
+def _landed_text(rows: DataFrame, landed_at: Column) -> DataFrame:
+    """Typed transactions in the form in which bronze keeps them: every column as text."""
+    return rows.withColumns({c: F.col(c).cast("string") for c in TRANSACTION_COLUMNS} | {"_ingested_at": landed_at})
+
+
 def failover_loads(spark: SparkSession, root: str) -> DataFrame:
-    """Per daily run: database load if it succeeded, else the API fallback, else failed."""
-    wh = Warehouse(spark, root)
-    runs = wh.raw("run_log").where((F.col("stage") == "ingestion") & (F.col("table_name") == "transactions"))
-    per_run = runs.groupBy("run_id").agg(
-        F.max(((F.col("pipeline_name") == "db_load") & (F.col("status") == "success")).cast("int")).alias("_db_ok")
-    )
-    db_rows = wh.raw("raw_transactions").where(F.col("transaction_id").isNotNull()).groupBy(
-        F.col("batch_id").alias("run_id")
-    ).agg(F.count(F.lit(1)).alias("_db_rows"))
-    pages = wh.raw("api_pages")
-    has_pages = pages.select("run_id").distinct().withColumn("_has_pages", F.lit(True))
-    api_rows = api_bronze_rows(pages).where(F.col("transaction_id").isNotNull()).groupBy(
-        F.col("batch_id").alias("run_id")
-    ).agg(F.count(F.lit(1)).alias("_api_rows"))
-    j = per_run.join(db_rows, "run_id", "left").join(has_pages, "run_id", "left").join(api_rows, "run_id", "left")
-    source = F.when(F.col("_db_ok") == 1, F.lit("postgres")).when(F.col("_has_pages"), F.lit(API_SOURCE))
-    rows = F.when(F.col("_db_ok") == 1, F.coalesce("_db_rows", F.lit(0))).when(
-        F.col("_has_pages"), F.coalesce("_api_rows", F.lit(0))
-    ).otherwise(F.lit(0))
-    return j.select(
+    """Load each daily run's transactions from the database, and from the API where the database load failed.
+
+    Both sources land in one bronze table, as batches of their own with a cursor for each
+    source.  Returns per run the source used and the rows that it brought; a run without
+    either source failed.
+    """
+    wh, store, table_name = Warehouse(spark, root), bronze_store(spark), "transactions"
+    runs = wh.raw("run_log").where((F.col("stage") == "ingestion") & (F.col("table_name") == table_name))
+    from_database = (F.col("pipeline_name") == "db_load") & (F.col("status") == "success")
+    runs = wh.materialize(runs.groupBy("run_id").agg(F.coalesce(F.bool_or(from_database), F.lit(False)).alias("_db")))
+    primary = runs.where("_db").select(F.col("run_id").alias("batch_id"))
+    landed = wh.raw("raw_transactions").join(primary, "batch_id", "left_semi")
+    load_batches(store, landed, table_name, "transaction_id", new_load_id(), _cursor(table_name))
+    pages = wh.raw("api_pages").join(runs.where("NOT _db"), "run_id", "left_semi")
+    fetched = wh.materialize(_landed_text(api_bronze_rows(pages), F.col("_fetched_at")).drop("_fetched_at", "page"))
+    load_batches(store, fetched, table_name, "transaction_id", new_load_id(),
+                 F.col("transaction_timestamp").cast("timestamp"))
+
+    written = loaded_batches(store, [table_name]).groupBy(
+        F.col("batch_id").alias("run_id"), (F.col("source_system") != API_SOURCE).alias("_db")
+    ).agg(F.sum("written_count").alias("_rows"))
+    paged = pages.select("run_id").distinct().withColumn("_paged", F.lit(True))
+    source = F.when(F.col("_db"), "postgres").when(F.col("_paged"), API_SOURCE)
+    return runs.join(written, ["run_id", "_db"], "left").join(paged, "run_id", "left").select(
         "run_id",
         source.alias("source_used"),
-        rows.cast("bigint").alias("rows_loaded"),
+        F.coalesce("_rows", F.lit(0)).cast("bigint").alias("rows_loaded"),
         F.when(source.isNull(), "failed").otherwise("success").alias("status"),
     )
 
 
 BACKFILL_LO = dt.datetime(2024, 2, 1, tzinfo=UTC)
 BACKFILL_HI = dt.datetime(2024, 2, 8, tzinfo=UTC)
+BACKFILL_BATCH = "backfill-manual"
 
 
 # The fixed backfill window over silver transactions, in SQL.
@@ -251,10 +262,16 @@ FROM runs r LEFT JOIN db USING (run_id) LEFT JOIN pages p USING (run_id) LEFT JO
 
 
 def backfill_window(spark: SparkSession, root: str) -> DataFrame:
-    """Current transactions of a fixed half-open window, re-extracted as batch 'backfill-manual'."""
-    t = Warehouse(spark, root).stg_transactions
-    ts = F.col("transaction_timestamp")
-    sel = t.where((ts >= F.lit(BACKFILL_LO).cast("timestamp")) & (ts < F.lit(BACKFILL_HI).cast("timestamp")))
-    return sel.select("transaction_id", "transaction_timestamp", "amount", "status",
-                      F.lit("backfill-manual").alias("batch_id"))
+    """Load the current transactions of a fixed half-open window again, as batch 'backfill-manual'.
 
+    A second run replaces the batch.  Returns the batch as the bronze table holds it, typed.
+    """
+    wh, store, table_name = Warehouse(spark, root), bronze_store(spark), "transactions"
+    ts = F.col("transaction_timestamp")
+    rows = wh.stg_transactions.where(
+        (ts >= F.lit(BACKFILL_LO).cast("timestamp")) & (ts < F.lit(BACKFILL_HI).cast("timestamp")))
+    rows = wh.materialize(_landed_text(rows, F.current_timestamp()))
+    reload_batch(store, rows, table_name, "transaction_id", "postgres", BACKFILL_BATCH)
+    if spark.catalog.tableExists(store.rows(table_name)):
+        rows = spark.table(store.rows(table_name)).where(F.col("batch_id") == BACKFILL_BATCH)
+    return type_transactions(rows).select("transaction_id", "transaction_timestamp", "amount", "status", "batch_id")

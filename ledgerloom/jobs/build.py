@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.columns import close_open_interval, day_date, day_start, safe_rate
 from ledgerloom.jobs import sql_fragments as sqlf
 from ledgerloom.jobs.context import Warehouse
+from ledgerloom.operators.publish import require_contract
+from ledgerloom.plans.contracts import DIMENSION_CONTRACTS
 from ledgerloom.operators.asof import point_in_time_join
 from ledgerloom.operators.histories import store_history
 from ledgerloom.operators.lookback import lookback_slice
@@ -241,23 +243,23 @@ def scd2_hard_delete(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_customers(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dim_customers
+    return require_contract(Warehouse(spark, root).dim_customers, DIMENSION_CONTRACTS["dim_customers"], "dim_customers")
 
 
 def dim_wallet(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dim_wallet
+    return require_contract(Warehouse(spark, root).dim_wallet, DIMENSION_CONTRACTS["dim_wallet"], "dim_wallet")
 
 
 def dim_merchant(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dim_merchant
+    return require_contract(Warehouse(spark, root).dim_merchant, DIMENSION_CONTRACTS["dim_merchant"], "dim_merchant")
 
 
 def dim_device(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dim_device
+    return require_contract(Warehouse(spark, root).dim_device, DIMENSION_CONTRACTS["dim_device"], "dim_device")
 
 
 def dim_payment_method(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dim_payment_method
+    return require_contract(Warehouse(spark, root).dim_payment_method, DIMENSION_CONTRACTS["dim_payment_method"], "dim_payment_method")
 
 
 def backdate_first_version(spark: SparkSession, root: str) -> DataFrame:
@@ -333,7 +335,7 @@ def current_wallet_totals(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- fact and marts --------------------------------------------------------
 def fact_transactions_full(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).fact
+    return require_contract(Warehouse(spark, root).fact, gold.FACT_SCHEMA, "fact_transactions")
 
 
 def mart_daily_transaction_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """The scheduled daily run: ingest, build silver, histories, gold and marts, check, and log.
 
-Each stage publishes its tables and appends one run-log row with its outcome,
-timing and row count.  A failed stage is logged and stops the run, so later
+Each stage publishes its tables under fixed names, in place of the day before's, and adds
+one run-log row with its outcome, timing and row count.  Later stages read what earlier ones
+published.  Checks of single rows are counted during these writes; the test stage adds the
+others, over the published tables.  A failed stage is logged and stops the run, so later
 stages never build on a broken layer.
 """
 
@@ -16,29 +18,38 @@ from pyspark.sql import functions as F
 
 from ledgerloom.jobs import ingest
 from ledgerloom.jobs.context import Warehouse
+from ledgerloom.jobs.quality import SILVER_KEYS, declared_checks, row_rules
 from ledgerloom.operators import checks
+from ledgerloom.operators.histories import BUCKET, store_history
 from ledgerloom.operators.observe import RUN_LOG_COLUMNS, RUN_LOG_TYPES
+from ledgerloom.operators.publish import publish_checked
 from ledgerloom.plans import gold
+from ledgerloom.plans.contracts import DIMENSION_CONTRACTS
 from ledgerloom.plans.schema import SOURCES
 from ledgerloom.session import checkpoint_dir
 
 PIPELINE = "daily_warehouse_build"
+GOLD_CONTRACTS = DIMENSION_CONTRACTS | {"fact_transactions": gold.FACT_SCHEMA}
 
 
 def daily_build(spark: SparkSession, root: str) -> DataFrame:
     """Run every stage in order over the landed tables and return the run log."""
     checkpoint_dir(spark)
     run_id = f"daily-{uuid.uuid4().hex[:10]}"
-    for db in ("silver", "gold"):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-    tag = run_id.replace("-", "_")
     wh = Warehouse(spark, root)
     log: list[tuple] = []
-
-    def publish(df: DataFrame, name: str) -> int:
-        table = f"{name}_{tag}"
-        df.write.mode("overwrite").saveAsTable(table)
-        return spark.table(table).count()
+    failures: dict[str, tuple[str, int]] = {}  # severity and number of broken rows per row check
+
+    def publish(schema: str, tables: dict[str, str]) -> int:
+        """Publish parts of the warehouse and let it read the published tables from then on."""
+        rows = 0
+        for part, name in tables.items():
+            rules = row_rules(name)
+            done = publish_checked(spark, getattr(wh, part), schema, name, rules, GOLD_CONTRACTS.get(name))
+            failures.update({r.name: (r.severity, done.broken[r.name]) for r in rules})
+            setattr(wh, part, spark.table(done.table))
+            rows += done.rows
+        return rows
 
     def stage(name: str, work) -> bool:
         started = dt.datetime.now(dt.timezone.utc)
@@ -63,40 +74,33 @@ def daily_build(spark: SparkSession, root: str) -> DataFrame:
         return landed.agg(F.coalesce(F.sum("written_count"), F.lit(0))).first()[0], None, None, None
 
     def silver():
-        n = 0
-        for view in ("stg_transactions", "stg_customers", "stg_wallet_accounts", "stg_merchants", "stg_devices",
-                     "stg_payment_methods"):
-            n += publish(getattr(wh, view), f"silver.{view}")
-        return n, None, None, None
+        return publish("silver", {view: view for view in SILVER_KEYS}), None, None, None
 
     def snapshots():
-        n = publish(wh.customer_history, "silver.snapshot_customers")
-        n += publish(wh.wallet_history, "silver.snapshot_wallets")
-        n += publish(wh.merchant_history, "silver.snapshot_merchants")
-        return n, None, None, None
+        rows = 0
+        for entity, key in (("customer", "customer_id"), ("wallet", "wallet_id"), ("merchant", "merchant_id")):
+            table, part = f"silver.snapshot_{entity}s", f"{entity}_history"
+            store_history(spark, table, getattr(wh, part), key)
+            setattr(wh, part, spark.table(table).drop(BUCKET))
+            rows += spark.table(table).count()
+        return rows, None, None, None
 
     def gold_stage():
-        n = publish(wh.fact, "gold.fact_transactions")
-        for dim in ("dim_customers", "dim_wallet", "dim_merchant", "dim_device", "dim_payment_method"):
-            n += publish(getattr(wh, dim), f"gold.{dim}")
-        return n, None, None, None
+        rows = publish("gold", {dim: dim for dim in DIMENSION_CONTRACTS})
+        return rows + publish("gold", {"fact": "fact_transactions"}), None, None, None
 
     def marts():
-        fact = spark.table(f"gold.fact_transactions_{tag}")
-        n = publish(gold.mart_daily_transaction_summary(fact, spark.table(f"gold.dim_merchant_{tag}")),
-                    "gold.mart_daily_transaction_summary")
-        n += publish(gold.mart_customer_summary(fact, spark.table(f"gold.dim_customers_{tag}")),
-                     "gold.mart_customer_summary")
-        return n, None, None, None
+        daily = gold.mart_daily_transaction_summary(wh.fact, wh.dim_merchant)
+        customers = gold.mart_customer_summary(wh.fact, wh.dim_customers)
+        n = publish_checked(spark, daily, "gold", "mart_daily_transaction_summary").rows
+        return n + publish_checked(spark, customers, "gold", "mart_customer_summary").rows, None, None, None
 
     def tests():
-        from ledgerloom.jobs.quality import declared_checks
-
-        res = checks.run_suite(spark, declared_checks(spark, root)).collect()
-        passed = sum(r.status == "pass" for r in res)
-        failed = sum(r.status == "fail" for r in res)
-        warned = sum(r.status == "warn" for r in res)
-        return None, passed, failed, warned
+        others = [c for c in declared_checks(spark, root, wh) if c.name not in failures]
+        found = [(r.severity, r.failures) for r in checks.run_suite(spark, others).collect()] + list(failures.values())
+        failed = sum(n > 0 and severity == "error" for severity, n in found)
+        warned = sum(n > 0 and severity != "error" for severity, n in found)
+        return None, len(found) - failed - warned, failed, warned
 
     for name, work in (("ingestion", ingestion), ("staging", silver), ("snapshot", snapshots),
                        ("gold", gold_stage), ("marts", marts), ("test", tests)):

@@ -11,6 +11,7 @@ from ledgerloom.jobs import sql_fragments as sqlf
 from ledgerloom.jobs.context import Warehouse
 from ledgerloom.operators import checks
 from ledgerloom.operators.checks import Check
+from ledgerloom.operators.publish import RowRule
 from ledgerloom.plans.gold import FACT_SCHEMA
 from ledgerloom.plans.contracts import DIMENSION_CONTRACTS
 
@@ -229,18 +230,36 @@ def gold_contracts(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def declared_checks(spark: SparkSession, root: str) -> list[Check]:
-    """Every declared check over silver, histories, dimensions and the fact."""
-    wh = Warehouse(spark, root)
+# The key of each silver view.
+SILVER_KEYS = {
+    "stg_transactions": "transaction_id",
+    "stg_customers": "customer_id",
+    "stg_wallet_accounts": "wallet_id",
+    "stg_merchants": "merchant_id",
+    "stg_devices": "device_id",
+    "stg_payment_methods": "payment_method_id",
+}
+
+
+def row_rules(table: str) -> list[RowRule]:
+    """The declared checks of a table that look at one row at a time, named as in ``declared_checks``."""
+    rules = []
+    if table in SILVER_KEYS:
+        key = SILVER_KEYS[table]
+        rules.append(RowRule(f"not_null_{table}_{key}", F.col(key).isNotNull()))
+    for view, col, values, severity in ACCEPTED_VALUES:
+        if view == table:
+            rules.append(RowRule(f"accepted_values_{view}_{col}", F.col(col).isin(*values), severity))
+    if table == "fact_transactions":
+        rules += [RowRule(f"not_null_fact_{c}", F.col(c).isNotNull(), sev) for c, sev in FACT_NOT_NULL.items()]
+    return rules
+
+
+def declared_checks(spark: SparkSession, root: str, wh: Warehouse | None = None) -> list[Check]:
+    """Every declared check over silver, histories, dimensions and the fact of a warehouse."""
+    wh = wh or Warehouse(spark, root)
     out: list[Check] = []
-    for view, key in (
-        ("stg_transactions", "transaction_id"),
-        ("stg_customers", "customer_id"),
-        ("stg_wallet_accounts", "wallet_id"),
-        ("stg_merchants", "merchant_id"),
-        ("stg_devices", "device_id"),
-        ("stg_payment_methods", "payment_method_id"),
-    ):
+    for view, key in SILVER_KEYS.items():
         out.append(Check(f"unique_{view}_{key}", view, "error",
                          lambda v=view, k=key: checks.duplicates(getattr(wh, v), [k], skip_null=True)))
         out.append(Check(f"not_null_{view}_{key}", view, "error",

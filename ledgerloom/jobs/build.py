@@ -259,7 +259,8 @@ def dim_device(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_payment_method(spark: SparkSession, root: str) -> DataFrame:
-    return require_contract(Warehouse(spark, root).dim_payment_method, DIMENSION_CONTRACTS["dim_payment_method"], "dim_payment_method")
+    methods = Warehouse(spark, root).dim_payment_method
+    return require_contract(methods, DIMENSION_CONTRACTS["dim_payment_method"], "dim_payment_method")
 
 
 def backdate_first_version(spark: SparkSession, root: str) -> DataFrame:

@@ -214,7 +214,11 @@ def landed_freshness(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_contracts(spark: SparkSession, root: str) -> DataFrame:
     """Schema differences of the fact and five dimensions against their contracts."""
-    wh = Warehouse(spark, root)
+    return contract_gaps(Warehouse(spark, root))
+
+
+def contract_gaps(wh: Warehouse) -> DataFrame:
+    """Columns of a warehouse's gold tables that differ from their declared names and types."""
     tables = {
         "fact_transactions_full": (wh.planned_fact, FACT_SCHEMA),
         "dim_customers": (wh.dim_customers, DIMENSION_CONTRACTS["dim_customers"]),
@@ -225,7 +229,7 @@ def gold_contracts(spark: SparkSession, root: str) -> DataFrame:
     }
     out = None
     for name, (df, expected) in tables.items():
-        part = checks.contract_differences(spark, name, df.schema, expected)
+        part = checks.contract_differences(wh.spark, name, df.schema, expected)
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -292,6 +296,9 @@ def declared_checks(spark: SparkSession, root: str, wh: Warehouse | None = None)
                          lambda c=col: wh.fact.where(F.col(c).isNull())))
     out.append(Check("fact_no_fanout", "fact_transactions", "error",
                      lambda: checks.duplicates(wh.fact, ["transaction_id"]), count_col="row_count"))
+    out.append(Check("fact_row_count_parity", "fact_transactions", "error",
+                     lambda: checks.row_count_parity(wh.fact, wh.stg_transactions, "transaction_id")))
+    out.append(Check("gold_contracts", "gold", "error", lambda: contract_gaps(wh)))
     for table, raw, warn, err in FRESHNESS:
         out.append(Check(f"freshness_{table}", raw, "warn",
                          lambda r=raw, t=table, w=warn, e=err: checks.freshness(wh.raw(r), t, FRESHNESS_AS_OF, w, e)

@@ -5,10 +5,13 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.jobs import sql_fragments as sqlf
 from ledgerloom.jobs.context import Warehouse
 from ledgerloom.session import checkpoint_dir, scratch_path
+from ledgerloom.sources.rest import LandedPageFetcher, paged_source
+from ledgerloom.streaming.api_days import start_day_stream
 from ledgerloom.streaming.api_pages import bronze_rows, start_api_stream
 from ledgerloom.streaming.silver import STATE_COLUMNS, start_silver_stream
 
@@ -51,3 +54,19 @@ def api_pages_to_bronze_stream(spark: SparkSession, root: str) -> DataFrame:
                          wh.raw("api_pages").schema)
     q.awaitTermination()
     return bronze_rows(spark, landing)
+
+
+API_DAYS_SQL = f"""SELECT date_from AS day, transaction_id, transaction_timestamp, amount, status, fraud_flag
+FROM ({sqlf.api_rows()})"""
+
+
+def api_days_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions of every day that the landed API responses span, requested day by day as a stream."""
+    span = Warehouse(spark, root).raw("api_pages").agg(F.min("date_from"), F.max("date_from")).first()
+    source = paged_source(LandedPageFetcher(f"{root.rstrip('/')}/api_pages.parquet", "date_from"), "ledgerloom_api_days")
+    spark.dataSource.register(source)
+    path = scratch_path(spark, "api-days")
+    first, last = span if span[0] else ("1970-01-01", "1970-01-01")
+    options = {"first_day": first, "last_day": last}
+    start_day_stream(spark, source.name(), options, path, scratch_path(spark, "api-days-offsets")).awaitTermination()
+    return spark.read.parquet(path).select("day", "transaction_id", "transaction_timestamp", "amount", "status", "fraud_flag")

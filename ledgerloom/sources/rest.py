@@ -15,11 +15,12 @@ the read at once.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import time
 from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerloom.plans.schema import TRANSACTION_COLUMNS
@@ -75,11 +76,11 @@ def page_ends(body: dict, page: int, page_size: int) -> bool:
 
 
 def read_request(fetch: Callable, request: str, page_size: int, headers: dict,
-                 attempts: int = 4) -> Iterator[tuple]:
+                 attempts: int = 4, backoff: float = 0.0) -> Iterator[tuple]:
     """Rows of every page of one request, in page order."""
     page = 1
     while True:
-        body = fetch_with_retry(fetch, request, page, page_size, headers, attempts)
+        body = fetch_with_retry(fetch, request, page, page_size, headers, attempts, backoff)
         for item in body["data"]:
             item = item or {}
             yield (request, *[_text(item.get(c)) for c in TRANSACTION_COLUMNS])
@@ -94,26 +95,54 @@ class _RequestPartition(InputPartition):
         self.request = request
 
 
-class _PagedReader(DataSourceReader):
+class _PagedRequests:
+    """Reads whole requests; shared by the batch and the streaming reader."""
+
     def __init__(self, fetch: Callable, options: dict):
         self.fetch = fetch
-        self.requests = [r for r in options.get("requests", "").split(",") if r]
+        self.options = options
         self.page_size = int(options.get("page_size", "200"))
         self.attempts = int(options.get("attempts", "4"))
+        self.backoff = float(options.get("backoff", "1"))
         self.headers = {"X-API-Key": options.get("api_key", "")}
 
+    def read(self, partition: _RequestPartition) -> Iterator[tuple]:
+        yield from read_request(self.fetch, partition.request, self.page_size, self.headers, self.attempts, self.backoff)
+
+
+class _PagedReader(_PagedRequests, DataSourceReader):
     def partitions(self) -> Sequence[InputPartition]:
-        return [_RequestPartition(r) for r in self.requests]
+        return [_RequestPartition(r) for r in self.options.get("requests", "").split(",") if r]
 
-    def read(self, partition: _RequestPartition) -> Iterator[tuple]:
-        yield from read_request(self.fetch, partition.request, self.page_size, self.headers, self.attempts)
+
+class _DayReader(_PagedRequests, DataSourceStreamReader):
+    """One request for each day that is over, from ``first_day`` on and up to ``last_day`` if there is one."""
+
+    def initialOffset(self) -> dict:
+        return {"next_day": dt.date.fromisoformat(self.options["first_day"]).isoformat()}
+
+    def latestOffset(self) -> dict:
+        today = dt.datetime.now(dt.timezone.utc).date()
+        last = self.options.get("last_day")
+        next_day = min(today, dt.date.fromisoformat(last) + dt.timedelta(days=1)) if last else today
+        return {"next_day": max(next_day.isoformat(), self.options["first_day"])}
+
+    def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
+        first, stop = (dt.date.fromisoformat(offset["next_day"]) for offset in (start, end))
+        days = range(max(0, (stop - first).days))
+        return [_RequestPartition((first + dt.timedelta(days=i)).isoformat()) for i in days]
+
+    def commit(self, end: dict) -> None:
+        """Nothing to release: the query's checkpoint holds the offset."""
 
 
 def paged_source(fetch: Callable, name: str = "ledgerloom_paged_api") -> type[DataSource]:
     """A data source class bound to ``fetch``; register it with ``spark.dataSource.register``.
 
     Options: ``requests`` (comma-separated request ids), ``page_size``,
-    ``attempts``, ``api_key`` (sent as ``X-API-Key``).  Rows are the request
+    ``attempts``, ``backoff`` (seconds), ``api_key`` (sent as ``X-API-Key``); for
+    streams ``first_day`` and ``last_day`` (ISO dates, the second one optional and
+    never moved back) instead of ``requests``.  Rows are the request
     id and the 15 transaction fields as text.  This module is shipped to the
     Python workers by value, so executors need no installed copy of it.
     """
@@ -134,25 +163,32 @@ def paged_source(fetch: Callable, name: str = "ledgerloom_paged_api") -> type[Da
         def reader(self, schema):
             return _PagedReader(fetch, self.options)
 
+        def streamReader(self, schema):
+            return _DayReader(fetch, self.options)
+
     return PagedApiSource
 
 
 class LandedPageFetcher:
     """Serves pages from landed API responses (a Parquet table), one page per call.
 
-    Stands in for the HTTP endpoint: a request id is a run id, and the body
-    returned is that run's landed page ``n``.
+    Stands in for the HTTP endpoint: the body returned is the landed page ``n`` whose
+    ``request_column`` equals the request, a run id by default.  With ``date_from`` requests
+    are days, and a day without landed pages has no transactions.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, request_column: str = "run_id"):
         self.path = path
+        self.request_column = request_column
 
     def __call__(self, request: str, page: int, page_size: int, headers: dict) -> str:
         import pyarrow.dataset as ds
 
         table = ds.dataset(self.path).to_table(
-            columns=["body"], filter=(ds.field("run_id") == request) & (ds.field("page") == page)
+            columns=["body"], filter=(ds.field(self.request_column) == request) & (ds.field("page") == page)
         )
-        if table.num_rows == 0:
-            raise PageFetchError(f"{request} page {page}: not found")
-        return table.column("body")[0].as_py()
+        if table.num_rows:
+            return table.column("body")[0].as_py()
+        if self.request_column == "date_from" and page == 1:
+            return '{"data": []}'
+        raise PageFetchError(f"{request} page {page}: not found")

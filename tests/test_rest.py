@@ -1,8 +1,10 @@
 import json
+import pathlib
 
 import pytest
 
 from ledgerloom.sources.rest import PageFetchError, paged_source, read_request
+from ledgerloom.streaming.api_days import start_day_stream
 
 
 def _rows(n, start=0):
@@ -68,3 +70,23 @@ def test_data_source_reads_requests_in_parallel(spark):
     df = spark.read.format("test_paged_api").option("requests", "r1,r2").option("page_size", "2").load()
     got = sorted((r.request, r.transaction_id, r.amount) for r in df.collect())
     assert got == [("r1", "t0", "1.5"), ("r1", "t1", "1.5"), ("r1", "t2", "1.5"), ("r2", "t10", "1.5")]
+
+
+def test_restarted_stream_goes_on_after_the_last_committed_day(spark, tmp_path):
+    asked = str(tmp_path / "asked")
+    pathlib.Path(asked).mkdir()
+
+    def fetch(request, page, page_size, headers):  # made-up days with as many transactions as their number
+        with open(f"{asked}/{request}-{page}", "a") as log:
+            log.write("x")
+        left = int(request[-2:]) - page_size * (page - 1)
+        return json.dumps({"data": [{"transaction_id": f"{request}/{page}/{i}"} for i in range(min(left, page_size))]})
+
+    spark.dataSource.register(paged_source(fetch, name="test_api_days"))
+    for last, days in (("2024-01-02", 2), ("2024-01-04", 4), ("2024-01-04", 4)):
+        options = {"first_day": "2024-01-01", "last_day": last, "page_size": "3"}
+        start_day_stream(spark, "test_api_days", options, f"{tmp_path}/out", f"{tmp_path}/offsets").awaitTermination()
+        rows = spark.read.parquet(f"{tmp_path}/out").groupBy("day").count().collect()
+        assert {r.day: r["count"] for r in rows} == {f"2024-01-0{d}": d for d in range(1, days + 1)}
+    calls = {p.name: len(p.read_text()) for p in pathlib.Path(asked).iterdir()}
+    assert calls == {f"2024-01-0{d}-{p}": 1 for d, p in ((1, 1), (2, 1), (3, 1), (3, 2), (4, 1), (4, 2))}

@@ -20,6 +20,7 @@ import json
 import time
 from collections.abc import Callable, Iterator, Sequence
 
+from pyspark.sql import DataFrame
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -169,26 +170,53 @@ def paged_source(fetch: Callable, name: str = "ledgerloom_paged_api") -> type[Da
     return PagedApiSource
 
 
+def store_pages(pages: DataFrame, path: str, request_column: str = "run_id") -> None:
+    """Write landed API responses in the order in which requests ask for them.
+
+    Every file then holds the pages of few requests in row groups of a few megabytes, and a
+    page is found by their statistics.  ``pages`` is read from Parquet files; of responses
+    landed for the same page the first in file order comes first.
+    """
+    columns = (request_column, "page", "body")
+    rows = pages.select(*columns, "_metadata.file_path", "_metadata.row_index")
+    rows = rows.orderBy(request_column, "page", "file_path", "row_index").select(*columns)
+    rows.write.option("parquet.block.size", 8 << 20).parquet(path)
+
+
 class LandedPageFetcher:
-    """Serves pages from landed API responses (a Parquet table), one page per call.
+    """Serves pages from landed API responses that ``store_pages`` wrote, one page per call.
 
     Stands in for the HTTP endpoint: the body returned is the landed page ``n`` whose
     ``request_column`` equals the request, a run id by default.  With ``date_from`` requests
-    are days, and a day without landed pages has no transactions.
+    are days, and a day without landed pages has no transactions.  Pages are asked for in
+    order, so the next ones are read along with each.
     """
 
+    AHEAD = 64
+
     def __init__(self, path: str, request_column: str = "run_id"):
         self.path = path
         self.request_column = request_column
+        self._stored = None
+        self._bodies: dict[tuple[str, int], str] = {}
 
-    def __call__(self, request: str, page: int, page_size: int, headers: dict) -> str:
+    def _read_from(self, request: str, page: int) -> None:
         import pyarrow.dataset as ds
 
-        table = ds.dataset(self.path).to_table(
-            columns=["body"], filter=(ds.field(self.request_column) == request) & (ds.field("page") == page)
-        )
-        if table.num_rows:
-            return table.column("body")[0].as_py()
+        if self._stored is None:
+            self._stored = ds.dataset(self.path)
+        number = ds.field("page")
+        wanted = (ds.field(self.request_column) == request) & (number >= page) & (number < page + self.AHEAD)
+        found = self._stored.to_table(columns=["page", "body"], filter=wanted)
+        self._bodies = {}
+        for n, body in zip(found.column("page").to_pylist(), found.column("body").to_pylist(), strict=True):
+            self._bodies.setdefault((request, n), body)
+
+    def __call__(self, request: str, page: int, page_size: int, headers: dict) -> str:
+        if (request, page) not in self._bodies:
+            self._read_from(request, page)
+        if (request, page) in self._bodies:
+            return self._bodies[request, page]
         if self.request_column == "date_from" and page == 1:
             return '{"data": []}'
         raise PageFetchError(f"{request} page {page}: not found")

@@ -1,9 +1,10 @@
+import datetime as dt
 import json
 import pathlib
 
 import pytest
 
-from ledgerloom.sources.rest import PageFetchError, paged_source, read_request
+from ledgerloom.sources.rest import LandedPageFetcher, PageFetchError, paged_source, read_request, store_pages
 from ledgerloom.streaming.api_days import start_day_stream
 
 
@@ -90,3 +91,32 @@ def test_restarted_stream_goes_on_after_the_last_committed_day(spark, tmp_path):
         assert {r.day: r["count"] for r in rows} == {f"2024-01-0{d}": d for d in range(1, days + 1)}
     calls = {p.name: len(p.read_text()) for p in pathlib.Path(asked).iterdir()}
     assert calls == {f"2024-01-0{d}-{p}": 1 for d, p in ((1, 1), (2, 1), (3, 1), (3, 2), (4, 1), (4, 2))}
+
+
+def _land_pages(spark, root, days, count):
+    """Made-up landed responses: ``count`` pages of one transaction for each day, the last pages landed first."""
+    landed = dt.datetime(2024, 3, 1)
+    rows = [
+        (f"{day}/{page}", f"run-{day}", day, day, page, 1, landed, 200, json.dumps({
+            "data": [{"transaction_id": f"{day}/{page}", "transaction_timestamp": f"{day}T{page % 24:02d}:00:00Z"}],
+            "links": {"next": None if page == count else "more"}}))
+        for page in range(count, 0, -1) for day in days
+    ]
+    schema = ("fetch_id string, run_id string, date_from string, date_to string, page int, page_size int, "
+              "fetched_at timestamp, http_status int, body string")
+    spark.createDataFrame(rows, schema).write.parquet(f"{root}/api_pages.parquet")
+
+
+def test_pages_of_a_request_are_read_in_few_passes(spark, tmp_path):
+    _land_pages(spark, tmp_path, ["2024-02-01", "2024-02-02"], 150)
+    store_pages(spark.read.parquet(f"{tmp_path}/api_pages.parquet"), f"{tmp_path}/served")
+    passes = []
+
+    class Counting(LandedPageFetcher):
+        def _read_from(self, request, page):
+            passes.append(page)
+            super()._read_from(request, page)
+
+    rows = list(read_request(Counting(f"{tmp_path}/served"), "run-2024-02-02", 1, {}))
+    assert [r[1] for r in rows] == [f"2024-02-02/{page}" for page in range(1, 151)]
+    assert passes == [1, 65, 129]

@@ -4,6 +4,7 @@ import pathlib
 
 import pytest
 
+from ledgerloom.jobs import sources
 from ledgerloom.sources.rest import LandedPageFetcher, PageFetchError, paged_source, read_request, store_pages
 from ledgerloom.streaming.api_days import start_day_stream
 
@@ -120,3 +121,10 @@ def test_pages_of_a_request_are_read_in_few_passes(spark, tmp_path):
     rows = list(read_request(Counting(f"{tmp_path}/served"), "run-2024-02-02", 1, {}))
     assert [r[1] for r in rows] == [f"2024-02-02/{page}" for page in range(1, 151)]
     assert passes == [1, 65, 129]
+
+
+def test_incremental_scan_follows_runs_from_the_watermark_day(spark, tmp_path):
+    _land_pages(spark, tmp_path, ["2024-02-14", "2024-02-15", "2024-02-16"], 70)
+    rows = sources.api_incremental_scan(spark, str(tmp_path)).collect()
+    late = [f"2024-02-15/{page}" for page in range(1, 71) if page % 24 > 12]
+    assert sorted(r.transaction_id for r in rows) == sorted(late + [f"2024-02-16/{page}" for page in range(1, 71)])

@@ -128,3 +128,9 @@ def test_incremental_scan_follows_runs_from_the_watermark_day(spark, tmp_path):
     rows = sources.api_incremental_scan(spark, str(tmp_path)).collect()
     late = [f"2024-02-15/{page}" for page in range(1, 71) if page % 24 > 12]
     assert sorted(r.transaction_id for r in rows) == sorted(late + [f"2024-02-16/{page}" for page in range(1, 71)])
+
+
+def test_backfill_scan_reads_the_runs_of_its_dates_only(spark, tmp_path):
+    _land_pages(spark, tmp_path, ["2024-01-31", "2024-02-01", "2024-02-29", "2024-03-01"], 70)
+    rows = sources.api_backfill_scan(spark, str(tmp_path)).collect()
+    assert sorted(r.transaction_id for r in rows) == sorted(f"2024-02-{day}/{page}" for day in ("01", "29") for page in range(1, 71))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.jobs import sql_fragments as sqlf
 from ledgerloom.jobs.context import Warehouse
 from ledgerloom.session import checkpoint_dir, scratch_path
-from ledgerloom.sources.rest import LandedPageFetcher, paged_source
+from ledgerloom.sources.rest import LandedPageFetcher, paged_source, store_pages
 from ledgerloom.streaming.api_days import start_day_stream
 from ledgerloom.streaming.api_pages import bronze_rows, start_api_stream
 from ledgerloom.streaming.silver import STATE_COLUMNS, start_silver_stream
@@ -62,8 +62,11 @@ FROM ({sqlf.api_rows()})"""
 
 def api_days_stream(spark: SparkSession, root: str) -> DataFrame:
     """Transactions of every day that the landed API responses span, requested day by day as a stream."""
-    span = Warehouse(spark, root).raw("api_pages").agg(F.min("date_from"), F.max("date_from")).first()
-    source = paged_source(LandedPageFetcher(f"{root.rstrip('/')}/api_pages.parquet", "date_from"), "ledgerloom_api_days")
+    pages = Warehouse(spark, root).raw("api_pages")
+    span = pages.agg(F.min("date_from"), F.max("date_from")).first()
+    served = scratch_path(spark, "api-pages")
+    store_pages(pages, served, "date_from")
+    source = paged_source(LandedPageFetcher(served, "date_from"), "ledgerloom_api_days")
     spark.dataSource.register(source)
     path = scratch_path(spark, "api-days")
     first, last = span if span[0] else ("1970-01-01", "1970-01-01")

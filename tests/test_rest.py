@@ -4,7 +4,7 @@ import pathlib
 
 import pytest
 
-from ledgerloom.jobs import sources
+from ledgerloom.jobs import sources, streams
 from ledgerloom.sources.rest import LandedPageFetcher, PageFetchError, paged_source, read_request, store_pages
 from ledgerloom.streaming.api_days import start_day_stream
 
@@ -134,3 +134,10 @@ def test_backfill_scan_reads_the_runs_of_its_dates_only(spark, tmp_path):
     _land_pages(spark, tmp_path, ["2024-01-31", "2024-02-01", "2024-02-29", "2024-03-01"], 70)
     rows = sources.api_backfill_scan(spark, str(tmp_path)).collect()
     assert sorted(r.transaction_id for r in rows) == sorted(f"2024-02-{day}/{page}" for day in ("01", "29") for page in range(1, 71))
+
+
+def test_day_stream_lands_every_page_of_each_day(spark, tmp_path):
+    _land_pages(spark, tmp_path, ["2024-02-01", "2024-02-03"], 70)
+    rows = streams.api_days_stream(spark, str(tmp_path)).collect()
+    assert sorted((r.day, r.transaction_id) for r in rows) == sorted(
+        (day, f"{day}/{page}") for day in ("2024-02-01", "2024-02-03") for page in range(1, 71))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import day_date
@@ -68,48 +68,71 @@ def daily_balances(history: DataFrame, first: dt.date, last: dt.date) -> DataFra
     )
 
 
-def _first_seen(rows: DataFrame, key: str) -> DataFrame:
-    """Is this the first time that the wallet uses ``key``?  NULL where the key is."""
-    used = rows.where(F.col(key).isNotNull()).groupBy("wallet_id", key)
+def _first_seen(rows: DataFrame, transactions: DataFrame, key: str) -> DataFrame:
+    """Is this the first of the ``transactions`` in which the wallet uses ``key``?  NULL where the key is."""
+    used = transactions.where(F.col(key).isNotNull()).groupBy("wallet_id", key)
     first = used.agg(F.min("transaction_timestamp").alias("_first"))
     name, is_new = f"new_{key.removesuffix('_id')}", F.col("_first") == F.col("transaction_timestamp")
     return rows.join(first, ["wallet_id", key], "left").withColumn(name, is_new).drop("_first")
 
 
+def _window_changes(rows: DataFrame) -> DataFrame:
+    """What each row adds to its group's running totals, and when it leaves the hour's or the day's window.
+
+    ``rows`` have the group's ``_day``, which is their own or, if ``_later`` is 1, the next one.
+    The change at which a row of the group's own day comes in carries the whole row.
+    """
+    at, amount = F.unix_micros("transaction_timestamp"), F.coalesce("amount", F.lit(0))
+    own_day = F.col("_later") == 0
+    leaves_hour = day_date(F.timestamp_micros(at + HOUR)) == F.col("_day")
+
+    def change(when: Column, hour: Column, day: int) -> Column:
+        return F.struct(when.alias("_at"), hour.alias("_hour"), F.lit(day).alias("_whole"), (amount * day).alias("_amount"))
+
+    comes = change(at, (own_day | leaves_hour).cast("int"), 1)
+    goes = [F.when(leaves_hour, change(at + HOUR, F.lit(-1), 0)), F.when(~own_day, change(at + 24 * HOUR, F.lit(0), -1))]
+    return rows.select(
+        "wallet_id", "_day", "currency", F.struct(*rows.columns).alias("_row"), F.explode(F.array_compact(F.array(comes, *goes))).alias("_change")
+    ).select(
+        "wallet_id", "_day", "currency", F.when((F.col("_row._later") == 0) & (F.col("_change._whole") == 1), F.col("_row")).alias("_row"), "_change.*"
+    )
+
+
 def fraud_features(transactions: DataFrame) -> DataFrame:
     """Each staged transaction with what its wallet did strictly before it.
 
     A wallet with a large share of all transactions is spread over its days: every row
-    also joins the next day's group, where it only serves as the past 24 hours.
+    also joins the next day's group, where it only serves as the past 24 hours.  Counts and
+    sums are running totals that rows enter and leave, so their cost does not depend on how
+    many transactions a window holds.
     """
     measures = ("amount", "currency", "merchant_id", "device_id", "fraud_flag")
     columns = ("transaction_id", "wallet_id", "transaction_timestamp", *measures)
     rows = transactions.select(*columns)
     timed = F.col("wallet_id").isNotNull() & F.col("transaction_timestamp").isNotNull()
-    spread = rows.where(timed).select(
-        "*",
-        F.unix_micros("transaction_timestamp").alias("_t"),
-        F.explode(F.array(F.lit(0), F.lit(1))).alias("_later"),
-    )
+    spread = rows.where(timed).select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("_later"))
     spread = spread.withColumn("_day", F.date_add(day_date("transaction_timestamp"), F.col("_later")))
-    group = Window.partitionBy("wallet_id", "_day").orderBy("_t")
-    same_currency = Window.partitionBy("wallet_id", "_day", "currency").orderBy("_t")
-    recent = spread.repartition("wallet_id", "_day").select(
-        *columns,
-        "_later",
-        "_day",
-        F.max("transaction_timestamp").over(group.rangeBetween(Window.unboundedPreceding, -1)).alias("_recent"),
-        F.count(F.lit(1)).over(group.rangeBetween(-HOUR, -1)).alias("count_1h"),
-        F.count(F.lit(1)).over(group.rangeBetween(-24 * HOUR, -1)).alias("count_24h"),
-        F.coalesce(F.sum("amount").over(same_currency.rangeBetween(-24 * HOUR, -1)), F.lit(0)).alias("amount_24h"),
+    # In the next day's group a row only counts, so the rest of it stays behind.
+    own = ("transaction_id", "merchant_id", "device_id", "fraud_flag")
+    spread = spread.withColumns({c: F.when(F.col("_later") == 0, F.col(c)) for c in own})
+    changes = _window_changes(spread.repartition("wallet_id", "_day"))
+    group = Window.partitionBy("wallet_id", "_day").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    same_currency = Window.partitionBy("wallet_id", "_day", "currency").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    came = F.when(F.col("_whole") == 1, F.timestamp_micros("_at"))
+    recent = changes.select(
+        "_row",
+        F.max(came).over(group).alias("_recent"),
+        *[F.coalesce(F.sum(c).over(group), F.lit(0)).alias(n) for c, n in (("_hour", "count_1h"), ("_whole", "count_24h"))],
+        F.coalesce(F.sum("_amount").over(same_currency), F.lit(0)).alias("amount_24h"),
     )
+    recent = recent.where("_row is not null").select("_row.*", "_recent", "count_1h", "count_24h", "amount_24h")
     days = rows.where(timed).groupBy("wallet_id", day_date("transaction_timestamp").alias("_day"))
     days = days.agg(F.max("transaction_timestamp").alias("_last"))
     earlier = F.lag("_last").over(Window.partitionBy("wallet_id").orderBy("_day"))
     days = days.select("wallet_id", "_day", earlier.alias("_earlier"))
-    found = recent.where("_later = 0").join(days, ["wallet_id", "_day"])
+    found = recent.join(days, ["wallet_id", "_day"])
     found = found.withColumn("previous_transaction_at", F.coalesce("_recent", "_earlier"))
-    found = _first_seen(_first_seen(found, "merchant_id"), "device_id")
+    found = _first_seen(_first_seen(found, rows.where(timed), "merchant_id"), rows.where(timed), "device_id")
     return found.unionByName(rows.where(~timed), allowMissingColumns=True).select(
         "transaction_id",
         "wallet_id",

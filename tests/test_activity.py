@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import re
 
 import duckdb
 import pytest
@@ -77,3 +78,11 @@ def test_features_look_only_at_the_past(spark):
     }
     earlier = features(table.where("transaction_id < '4'"))
     assert earlier == {k: found[k] for k in "123"}
+
+
+def test_feature_windows_are_running_totals(spark):
+    """A window that slides row by row adds up its content anew for each row of a busy wallet."""
+    names = "transaction_id string, wallet_id string, transaction_timestamp timestamp, amount decimal(18,2), currency string, merchant_id string, device_id string, fraud_flag boolean"
+    plan = activity.fraud_features(spark.createDataFrame([], names))._jdf.queryExecution().optimizedPlan().toString()
+    frames = set(re.findall(r"specifiedwindowframe\(RangeFrame, ([^,]+), [^)]*\)", plan))
+    assert frames == {"unboundedpreceding$()"}

@@ -1,6 +1,8 @@
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from ledgerloom.operators.asof import point_in_time_join
 
 D = dt.datetime
@@ -41,3 +43,32 @@ def test_no_nested_loop_or_python_in_plan(spark):
     e = spark.createDataFrame([("e", "m", D(2024, 1, 6))], "id string, k string, t timestamp")
     plan = point_in_time_join(e, v, "k", "t", "k", {"sk": "sk"})._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Python" not in plan
+
+def test_events_of_a_hot_key_are_shuffled_once_and_split(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        v = spark.range(80).select(F.when(F.col("id") < 40, "hot").otherwise("unused").alias("k"), F.timestamp_seconds(F.col("id") * 1000).alias("valid_from"),
+                                   F.timestamp_seconds(F.col("id") * 1000 + 1000).alias("valid_to"), F.col("id").cast("string").alias("sk"))
+        e = spark.range(0, 40000, 1, 8).select("id", F.when(F.col("id") % 50 > 0, "hot").otherwise(F.col("id").cast("string")).alias("k"),
+                                               F.timestamp_seconds("id").alias("t"))
+        found = point_in_time_join(e, v, "k", "t", "k", {"sk": "sk"})
+        rows = found.collect()
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert all(r.sk == (str(r.id // 1000) if r.k == "hot" else None) for r in rows) and len(rows) == 40000
+    assert "skew=true" in plan and plan.split("Initial Plan")[0].count("Range (0, 40000") == 1
+
+def test_a_version_without_duration_hides_no_other(spark):
+    times = [D(2024, 1, 1) + dt.timedelta(days=i) for i in range(16)]
+    versions = [("m", a, b, f"v{i}") for i, (a, b) in enumerate(zip(times, times[1:]))]
+    versions += [("m", times[-1], None, "last"), ("m", times[-1], times[-1], "none")]
+    v = spark.createDataFrame(versions, VSCHEMA)
+    e = spark.createDataFrame([("m", D(2024, 2, 1)), ("m", D(2024, 1, 3))], "k string, t timestamp")
+    assert {r.sk for r in point_in_time_join(e, v, "k", "t", "k", {"sk": "sk"}).collect()} == {"last", "v2"}

@@ -39,7 +39,7 @@ def transactions_to_silver_stream(spark: SparkSession, root: str) -> DataFrame:
     path = _table(root, "raw_transactions")
     table, qtable = _names(spark, "silver", "transactions_latest", "transactions_quarantine")
     q = start_silver_stream(spark, path, table, qtable, scratch_path(spark, "silver-stream"),
-                            wh.raw("raw_transactions").schema)
+                            wh.raw("raw_transactions").schema, max_files_per_trigger=None)
     q.awaitTermination()
     return spark.table(table).select(*[c for c in STATE_COLUMNS if c != "transaction_date"])
 

@@ -47,9 +47,13 @@ def merge_latest(spark: SparkSession, table: str, batch: DataFrame) -> None:
 
 
 def start_silver_stream(spark: SparkSession, landed_path: str, table: str, quarantine_table: str,
-                        checkpoint: str, schema, max_files_per_trigger: int = 1,
+                        checkpoint: str, schema, max_files_per_trigger: int | None = 1,
                         file_glob: str | None = None):
-    """Start the stream with ``availableNow``; returns the streaming query."""
+    """Start the stream with ``availableNow``; returns the streaming query.
+
+    Without ``max_files_per_trigger`` all that has landed since the last run is merged at
+    once.  Every further micro-batch rewrites the days that it shares with earlier ones.
+    """
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         clean, rejected = split_quarantined(batch, ["transaction_id"])
@@ -68,7 +72,9 @@ def start_silver_stream(spark: SparkSession, landed_path: str, table: str, quara
             session.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
         merge_latest(spark, table, type_transactions(clean))
 
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     stream = reader.parquet(landed_path)

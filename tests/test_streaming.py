@@ -67,3 +67,19 @@ def test_silver_stream_equals_silver_view(spark, data_dir, tmp_path):
     batch = stg_transactions(spark.read.parquet(os.path.join(folder, "*"))).select(*cols)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_a_backlog_is_merged_in_one_micro_batch(spark, tmp_path):
+    columns = [*TRANSACTION_COLUMNS, "_ingested_at", "source_system", "batch_id"]
+    times = "timestamp'2024-01-02' + make_interval(0, 0, 0, 0, 0, 0, id) AS _ingested_at"
+    rows = spark.range(40).selectExpr("id", times, "'postgres' AS source_system", "'run' AS batch_id", *[
+        {"transaction_id": "cast(id % 10 AS string) AS transaction_id", "amount": "cast(id AS string) AS amount"}.get(c, f"cast(NULL AS string) AS {c}")
+        for c in TRANSACTION_COLUMNS]).select(*columns)
+    rows.repartition(4).write.parquet(f"{tmp_path}/landed")
+    spark.sql("CREATE DATABASE IF NOT EXISTS t_stream3")
+    q = start_silver_stream(spark, f"{tmp_path}/landed", "t_stream3.latest", "t_stream3.quarantine", f"{tmp_path}/ckpt", rows.schema,
+                            max_files_per_trigger=None)
+    q.awaitTermination()
+    assert [p["batchId"] for p in q.recentProgress if p["numInputRows"]] == [0]
+    found = {r.transaction_id: int(r.amount) for r in spark.table("t_stream3.latest").collect()}
+    assert found == {str(i): 30 + i for i in range(10)}

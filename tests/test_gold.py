@@ -83,3 +83,13 @@ def test_lookback_keeps_rows_inside_window_only(spark):
     assert got == ["late_in", "new"]
     empty = target.where(F.lit(False))
     assert lookback_slice(source, empty, "transaction_timestamp").count() == 3
+
+
+def test_fact_gathered_by_date_keeps_its_rows(spark):
+    digest = F.md5(F.col("id").cast("string"))
+    fact = spark.range(50).select(
+        "id", digest.alias("wallet_sk"), F.when(F.col("id") % 2 > 0, digest).alias("customer_sk"),
+        F.lit(None).cast("string").alias("merchant_sk"), F.date_add(F.lit("2024-01-01"), (F.col("id") % 3).cast("int")).alias("transaction_date"))
+    gathered = gold.gathered_by_date(fact)
+    assert gathered.schema.names == fact.schema.names
+    assert {tuple(r) for r in gathered.collect()} == {tuple(r) for r in fact.collect()}

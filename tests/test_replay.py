@@ -154,3 +154,13 @@ def test_last_writes_equal_a_replay_of_small_tables(spark):
         table = spark.createDataFrame([(i, r, t) for (i, r), t in states.items()], "transaction_id int, _seq int, s long")
         last = last_writes(spark, table.select("transaction_id", "_seq", F.timestamp_seconds("s").alias("ts")), runs, "ts")
         assert {r["transaction_id"]: (r["_state_seq"], r["_last_run"]) for r in last.collect()} == fact
+
+
+def test_stored_states_are_replayed_without_another_shuffle(spark):
+    """States bucketed by id keep all their columns; ids and times are made up."""
+    rows = [(f"t{i}", run, dt.datetime(2024, 1, 1 + run + i % 3), f"s{i}") for i in range(30) for run in (1, 1 + i % 4) if run != 1 or i % 4]
+    states = spark.createDataFrame(rows, "transaction_id string, _seq int, ts timestamp, status string")
+    states.write.bucketBy(4, "transaction_id").mode("overwrite").saveAsTable("replayed_states")
+    last = last_writes(spark, spark.table("replayed_states"), 4, "ts")
+    assert {(r.transaction_id, r.status) for r in last.collect()} == {(r[0], r[3]) for r in rows}
+    assert "Exchange" not in last._jdf.queryExecution().executedPlan().toString()

@@ -26,6 +26,13 @@ def test_zorder_keeps_rows_and_clusters(spark):
     assert len(spans) > 1 and min(r.span for r in spans) < 4000
 
 
+def test_zorder_moves_digests_as_bytes_and_gives_them_back(spark):
+    df = spark.range(300).select("id", F.when(F.col("id") % 7 > 0, F.md5(F.col("id").cast("string"))).alias("key"))
+    out = zorder_rewrite(df, ["key"], files=4, digests=["key"])
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, df.collect()))
+    assert "unhex(key" in out._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_csv_reads_types_and_fails_on_bad_files(spark, tmp_path):
     good = tmp_path / "good.csv"
     good.write_text("merchant_id,merchant_rating,joined_date\nm1,4.5,3/7/2024\nm2,,NA\n")

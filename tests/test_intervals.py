@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.asof import point_in_time_join
+from ledgerloom.operators.asof import point_in_time_join, version_runs
 from ledgerloom.operators.intervals import chained_windows
 
 END = 1000
@@ -54,3 +54,27 @@ def test_one_lookup_equals_two(spark):
         owner = at(customers, version[2], hour) if version else None
         want.append((wallet, hour, version and version[0], owner and owner[0]))
     assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+
+
+def test_cut_windows_are_packed_without_another_sort(spark):
+    windows = _windows(spark, [("w#0", "w", "c", 0, 5)], "wallet_sk string, wallet_id string, customer_id string")
+    owners = _windows(spark, [("c#0", "c", 0, 9)], "customer_sk string, customer_id string")
+    cut = chained_windows(windows, owners, "wallet_id", "customer_id").selectExpr(
+        "wallet_id _k", "valid_from _vf", "valid_to _vt", "inner.customer_sk")
+
+    def sorts(df):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        return plan.count("Sort [") + plan.count("ObjectHashAggregate(")
+
+    assert sorts(version_runs(cut)) == sorts(cut)
+
+
+def test_gap_before_the_next_owner(spark):
+    windows = _windows(spark, [("w#0", "w", "c1", 0, 5), ("w#1", "w", "c1", 5, 5), ("w#2", "w", "c2", 8, 12)],
+                       "wallet_sk string, wallet_id string, customer_id string")
+    owners = _windows(spark, [("c1#0", "c1", 0, 3), ("c1#1", "c1", 3, 7), ("c1#2", "c1", 7, 99), ("c2#0", "c2", 9, 99)],
+                      "customer_sk string, customer_id string")
+    cut = chained_windows(windows, owners, "wallet_id", "customer_id").selectExpr(
+        "unix_seconds(valid_from) div 3600", "unix_seconds(valid_to) div 3600", "outer.wallet_sk", "inner.customer_sk")
+    assert sorted(map(tuple, cut.where("valid_from < valid_to").collect())) == [
+        (0, 3, "w#0", "c1#0"), (3, 5, "w#0", "c1#1"), (8, 9, "w#2", None), (9, 12, "w#2", "c2#0")]
